@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 _LSN_TEXT = r"^([0-9A-Fa-f]{1,8})/([0-9A-Fa-f]{1,8})$"
 _TWO_POW_32 = 4294967296
-_TWO_POW_63 = 9223372036854775808
+_TWO_POW_63 = "9223372036854775808"
 
 
 def parse_lsn(c: str | Column) -> Column:
