@@ -10,6 +10,11 @@ send each group to one task; instead rows are range-partitioned on
 number is its position inside its partition plus the count of the group's rows
 in earlier partitions. Only that per-partition count table (one row per group
 and partition) is joined back.
+
+The position comes from ``monotonically_increasing_id``, whose value depends
+on the partition layout, so the numbered rows are checkpointed once to the
+shared checkpoint folder: the counts and the rows joined to them are then read
+from the same materialised copy, and a lost executor cannot renumber them.
 """
 
 from __future__ import annotations
@@ -18,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from mirrorfold.session import ensure_checkpoint_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -58,6 +65,8 @@ def rank_in_order(df: DataFrame, order: list[str], groups: list[str] | None = No
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = (ranged.withColumn("_part", F.shiftright("_mid", 33))
               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
     stats = (ranged.groupBy(*groups, "_part")
              .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos")))
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(

@@ -38,3 +38,16 @@ def events_by_property(spark: SparkSession, data_dir: str, key: str = DEFAULT_KE
     events, _ = loaded_events(spark, data_dir, as_of)
     return (E.events_by_property(events.where(~F.col("id_generated")), key, value)
             .select(*E.EVENT_COLUMNS))
+
+
+#: Rule violations of the raw event feed, in DuckDB SQL over ``app_events``.
+EVENT_CONTRACT_VIOLATIONS_SQL = """
+SELECT 'event_id_null' AS rule, count(*) FILTER (WHERE event_id IS NULL) AS violations FROM app_events
+UNION ALL SELECT 'event_id_duplicate', count(event_id) - count(DISTINCT event_id) FROM app_events
+UNION ALL SELECT 'event_time_null', count(*) FILTER (WHERE event_time IS NULL) FROM app_events
+UNION ALL SELECT 'user_id_null', count(*) FILTER (WHERE user_id IS NULL) FROM app_events
+UNION ALL SELECT 'event_type_null', count(*) FILTER (WHERE event_type IS NULL) FROM app_events
+UNION ALL SELECT 'event_type_too_long', count(*) FILTER (WHERE length(event_type) > 100) FROM app_events
+UNION ALL SELECT 'properties_invalid_json',
+  count(*) FILTER (WHERE properties IS NOT NULL AND NOT json_valid(properties)) FROM app_events
+"""

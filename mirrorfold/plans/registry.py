@@ -60,3 +60,28 @@ def duplicate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 def egress_startup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table at start: resume from its position or begin with a full export."""
     return R.egress_startup(mirror_tables(spark, data_dir), file_log(spark, data_dir))
+
+
+#: Paths registered more than once, in DuckDB SQL over ``file_log``.
+DUPLICATE_REGISTRATIONS_SQL = """
+SELECT file_path, count(*) AS registrations, min(id) AS first_id, max(id) AS last_id,
+       (min(table_name) = max(table_name) AND min(batch_timestamp) = max(batch_timestamp)
+        AND min(file_type) = max(file_type) AND min(end_lsn) = max(end_lsn)
+        AND min(row_count) = max(row_count) AND min(has_ddl::INT) = max(has_ddl::INT)) AS same_content
+FROM file_log
+GROUP BY file_path
+HAVING count(*) > 1
+"""
+
+#: Hourly egress metrics per table, in DuckDB SQL over ``file_log``.
+EGRESS_METRICS_SQL = """
+SELECT table_name, date_trunc('hour', batch_timestamp) AS hour, count(*) AS files,
+       count(DISTINCT regexp_replace(file_path, '/[^/]*$', '')) AS folders,
+       coalesce(sum(row_count) FILTER (WHERE file_type = 'streaming'), 0) AS streaming_rows,
+       coalesce(sum(row_count) FILTER (WHERE file_type = 'full_reload'), 0) AS reload_rows,
+       count(*) FILTER (WHERE file_type = 'ddl') AS ddl_files,
+       max(row_count) FILTER (WHERE file_type = 'streaming') AS max_batch_rows,
+       max(created_at) AS last_created
+FROM file_log
+GROUP BY table_name, date_trunc('hour', batch_timestamp)
+"""

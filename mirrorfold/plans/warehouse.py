@@ -146,3 +146,40 @@ def cached_person_parquet(spark: SparkSession, data_dir: str, path: str | None =
         digest = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
         path = f"{output_root(spark)}/cache/person_records/{digest}"
     return files.cached_parquet(spark, path, lambda: raw_person_rows(spark, data_dir)[0])
+
+
+#: Rule violations of the raw person file, in DuckDB SQL over ``person_records``.
+PERSON_CONTRACT_VIOLATIONS_SQL = r"""
+WITH p AS (
+  SELECT *, regexp_replace(dob, '^[\t\n\x0B\f\r\x{85}\pZ]+|[\t\n\x0B\f\r\x{85}\pZ]+$', '', 'g') AS dob_trimmed
+  FROM person_records
+)
+SELECT 'unique_id_null' AS rule, count(*) FILTER (WHERE unique_id IS NULL) AS violations FROM p
+UNION ALL SELECT 'unique_id_duplicate', count(unique_id) - count(DISTINCT unique_id) FROM p
+UNION ALL SELECT 'first_name_too_long', count(*) FILTER (WHERE length(first_name) > 100) FROM p
+UNION ALL SELECT 'surname_too_long', count(*) FILTER (WHERE length(surname) > 100) FROM p
+UNION ALL SELECT 'city_too_long', count(*) FILTER (WHERE length(city) > 100) FROM p
+UNION ALL SELECT 'email_too_long', count(*) FILTER (WHERE length(email) > 200) FROM p
+UNION ALL SELECT 'dob_invalid', count(*) FILTER (
+  WHERE dob IS NOT NULL AND dob <> ''
+    AND NOT coalesce(regexp_full_match(dob_trimmed, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     AND try_strptime(dob_trimmed, '%Y-%m-%d') IS NOT NULL, false)) FROM p
+"""
+
+
+def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    parts = [f"SELECT '{table}' AS table_name, {i} AS position, '{c}' AS column_name, '{t}' AS data_type, "
+             f"count(*) AS row_count, count(*) - count(\"{c}\") AS null_count, "
+             f"count(DISTINCT \"{c}\") AS distinct_count FROM {table}"
+             for i, (c, t) in enumerate(columns, start=1)]
+    return "\nUNION ALL ".join(parts)
+
+
+#: Column profile of both person sources, in DuckDB SQL.
+PROFILE_PERSON_SOURCES_SQL = (
+    _profile_sql("person_records", [("unique_id", "bigint"), ("first_name", "string"), ("surname", "string"),
+                                    ("dob", "string"), ("city", "string"), ("email", "string"),
+                                    ("cluster", "bigint")])
+    + "\nUNION ALL "
+    + _profile_sql("person_history", [(c, "string") for c in ["unique_id", "full_name", "first_name", "surname",
+                                                              "dob", "birth_place", "postcode_fake", "occupation"]]))
