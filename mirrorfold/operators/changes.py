@@ -147,13 +147,15 @@ def cap_batches(changes: DataFrame, max_rows: int = MAX_BATCH_ROWS,
 def out_of_order(changes: DataFrame) -> DataFrame:
     """Flag changes that arrived before some change of the same table with a smaller LSN.
 
-    For each change, the smallest LSN among its table's changes that arrived
-    strictly later is found with a range frame over arrival time; the change
-    is out of order when that LSN is smaller than its own.
+    Rows are visited from the latest arrival backwards; a running minimum of
+    the LSN over strictly later arrivals (a range frame ending one microsecond
+    after the row) is compared with the row's own LSN. The frame only grows,
+    so each table is one linear pass.
     """
-    later = (Window.partitionBy("table_name").orderBy(F.unix_micros("received_at"))
-             .rangeBetween(1, Window.unboundedFollowing))
-    return changes.withColumn("out_of_order", F.coalesce(F.min("lsn").over(later) < F.col("lsn"), F.lit(False)))
+    later_first = (Window.partitionBy("table_name").orderBy(-F.unix_micros("received_at"))
+                   .rangeBetween(Window.unboundedPreceding, -1))
+    return changes.withColumn("out_of_order",
+                              F.coalesce(F.min("lsn").over(later_first) < F.col("lsn"), F.lit(False)))
 
 
 # --------------------------------------------------------------------------- DDL

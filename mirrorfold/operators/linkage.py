@@ -132,47 +132,75 @@ def block_pairs(records: DataFrame, rule, columns: list[str] | None = None,
             .drop(*keys))
 
 
+def stack_rules(records: DataFrame, rules=BLOCKING_RULES) -> DataFrame:
+    """One row per (record, rule it can block on), keyed by ``_rule`` and ``_key``.
+
+    ``_key`` is the array of the rule's values; a record with a NULL in a rule
+    column has no row for that rule. Stacking lets every rule share one
+    aggregation and one join instead of one of each per rule.
+    """
+    entries = []
+    for k, rule in enumerate(rules):
+        entries.append(F.when(_both_present(rule), F.struct(
+            F.lit(k).alias("rule"), F.array(*[F.col(c).cast("string") for c in rule]).alias("key"))))
+    stacked = records.select("*", F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("_b"))
+    return stacked.select(*records.columns, F.col("_b.rule").alias("_rule"), F.col("_b.key").alias("_key"))
+
+
+def stacked_block_sizes(stacked: DataFrame) -> DataFrame:
+    return stacked.groupBy("_rule", "_key").agg(F.count(F.lit(1)).alias("block_rows"))
+
+
 def candidate_pairs(records: DataFrame, rules=BLOCKING_RULES,
                     salt_rows: int = SALT_BLOCK_ROWS) -> DataFrame:
     """Pairs agreeing on at least one rule, with ``match_key`` = first such rule.
 
-    One equi-join per rule (an ``OR`` of rules would become a nested-loop join);
-    a pair found by an earlier rule is dropped from later ones, so the union
-    needs no de-duplication shuffle. Carries both records' columns.
+    All rules run as one equi-join on (rule, rule values) over the stacked
+    records (an ``OR`` of rules would become a nested-loop join). A pair that
+    also agrees on an earlier rule is dropped inside the join, so each pair
+    appears once without a de-duplication shuffle. Blocks larger than
+    ``salt_rows`` are sliced as in :func:`block_pairs`. Carries both records'
+    columns.
     """
-    out = None
-    for k, rule in enumerate(rules):
-        pairs = block_pairs(records, rule, salt_rows=salt_rows)
-        for earlier in rules[:k]:
-            pairs = pairs.where(~_agree(earlier))
-        pairs = pairs.withColumn("match_key", F.lit(k))
-        out = pairs if out is None else out.unionByName(pairs)
-    return out
+    columns = records.columns
+    stacked = stack_rules(records, rules)
+    hot = (stacked_block_sizes(stacked).where(F.col("block_rows") > salt_rows)
+           .select("_rule", "_key", F.ceil(F.col("block_rows") / salt_rows).cast("int").alias("_fan")))
+    keyed = (stacked.join(hot, on=["_rule", "_key"], how="left")
+             .withColumn("_fan", F.coalesce("_fan", F.lit(1))))
+    left = keyed.select(*[F.col(c).alias(f"{c}_l") for c in columns], "_rule", "_key",
+                        F.pmod(F.xxhash64(F.col(ID)), F.col("_fan")).cast("int").alias("_slice"))
+    right = keyed.select(*[F.col(c).alias(f"{c}_r") for c in columns], "_rule", "_key",
+                         F.explode(F.sequence(F.lit(0), F.col("_fan") - 1)).alias("_slice"))
+    first_rule = F.lit(True)
+    for j, earlier in enumerate(rules):
+        first_rule = first_rule & ((F.col("_rule") <= j) | ~_agree(earlier))
+    return (left.join(right, on=["_rule", "_key", "_slice"])
+            .where((F.col(f"{ID}_l") < F.col(f"{ID}_r")) & first_rule)
+            .select(*[f"{c}_l" for c in columns], *[f"{c}_r" for c in columns],
+                    F.col("_rule").alias("match_key")))
 
 
 def blocking_rule_counts(records: DataFrame, candidates: DataFrame, rules=BLOCKING_RULES) -> DataFrame:
     """Per rule: pairs it makes, pairs new to it, blocks of 2+ records, largest block.
 
     Pair counts come from block sizes (``n * (n - 1) / 2`` per block), so sizing
-    a rule never materialises its pairs.
+    a rule never materialises its pairs; all rules share one aggregation.
     """
     new_pairs = candidates.groupBy("match_key").agg(F.count(F.lit(1)).alias("new_pairs"))
-    parts = []
-    for k, rule in enumerate(rules):
-        sizes = block_sizes(records, rule)
-        parts.append(sizes.agg(
-            F.coalesce(F.sum(_pairs_in_block()), F.lit(0)).cast("bigint").alias("pairs"),
-            F.count_if(F.col("block_rows") >= 2).alias("blocks"),
-            F.max("block_rows").cast("bigint").alias("largest_block"))
-            .select(F.lit(k).alias("match_key"), F.lit(rule_name(rule)).alias("rule"),
-                    "pairs", "blocks", "largest_block"))
-    sized = parts[0]
-    for p in parts[1:]:
-        sized = sized.unionByName(p)
-    return (sized.join(new_pairs, on="match_key", how="left")
-            .select("match_key", "rule", "pairs",
+    sized = (stacked_block_sizes(stack_rules(records, rules)).groupBy("_rule").agg(
+        F.sum(_pairs_in_block()).cast("bigint").alias("pairs"),
+        F.count_if(F.col("block_rows") >= 2).alias("blocks"),
+        F.max("block_rows").cast("bigint").alias("largest_block")))
+    names = records.sparkSession.createDataFrame(
+        [(k, rule_name(rule)) for k, rule in enumerate(rules)], "match_key int, rule string")
+    return (names.join(sized.withColumnRenamed("_rule", "match_key"), on="match_key", how="left")
+            .join(new_pairs, on="match_key", how="left")
+            .select("match_key", "rule",
+                    F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
                     F.coalesce("new_pairs", F.lit(0)).cast("bigint").alias("new_pairs"),
-                    "blocks", "largest_block"))
+                    F.coalesce("blocks", F.lit(0)).cast("bigint").alias("blocks"),
+                    "largest_block"))
 
 
 # --------------------------------------------------------------------------- comparison

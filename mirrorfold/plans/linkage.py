@@ -337,29 +337,62 @@ def dim_person_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_dim_person(spark, data_dir, clusters=clusters)
 
 
-def check_resolution_quality(clusters: DataFrame, records: DataFrame, candidates: DataFrame,
-                             min_precision: float = 0.9, min_recall: float = 0.6) -> dict:
-    """Pairwise precision and recall of clusters against a label column.
+def _pairs_within(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Unordered pairs of rows sharing ``keys``, counted from group sizes."""
+    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.coalesce(F.sum(F.expr("n * (n - 1) div 2")), F.lit(0)).cast("bigint").alias("pairs")))
+
 
-    Recall counts only true pairs that are candidates (blocking caps it).
-    Records with a NULL label are ignored.
+def quality_against_labels(clusters: DataFrame, records: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row: pairwise precision of clusters, and recall over labelled candidate pairs.
+
+    Pairs inside a cluster count as predicted; those sharing the ``cluster``
+    label are true. Recall counts only true pairs that are candidates, since
+    blocking caps what any threshold can find. Records with a NULL label are
+    ignored. All counts come from group sizes and joins; nothing is collected.
     """
     lab = records.where(F.col("cluster").isNotNull()).select("unique_id", "cluster")
     c = clusters.join(lab, on="unique_id")
-    sizes = c.groupBy("cluster_id", "cluster").agg(F.count(F.lit(1)).alias("n"))
-    tp = sizes.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
-    pred = c.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n")).agg(
-        F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
-    cl = _pairs_with_labels(candidates.select("unique_id_l", "unique_id_r"), records)
-    true_cands = cl.where(F.col("cluster_l") == F.col("cluster_r")).select("unique_id_l", "unique_id_r")
+    predicted = _pairs_within(c, ["cluster_id"]).select(F.col("pairs").alias("predicted_pairs"))
+    correct = _pairs_within(c, ["cluster_id", "cluster"]).select(F.col("pairs").alias("true_positive_pairs"))
     cid = clusters.select("unique_id", "cluster_id")
+    true_cands = (_pairs_with_labels(candidates.select("unique_id_l", "unique_id_r"), records)
+                  .where(F.col("cluster_l") == F.col("cluster_r")))
     found = (true_cands.join(cid.withColumnRenamed("unique_id", "unique_id_l")
                              .withColumnRenamed("cluster_id", "c_l"), on="unique_id_l")
              .join(cid.withColumnRenamed("unique_id", "unique_id_r")
-                   .withColumnRenamed("cluster_id", "c_r"), on="unique_id_r"))
-    n_true = true_cands.count()
-    n_found = found.where(F.col("c_l") == F.col("c_r")).count()
-    result = {"precision": tp / pred if pred else None, "recall": n_found / n_true if n_true else None}
+                   .withColumnRenamed("cluster_id", "c_r"), on="unique_id_r")
+             .agg(F.count(F.lit(1)).alias("true_candidate_pairs"),
+                  F.count_if(F.col("c_l") == F.col("c_r")).alias("found_pairs")))
+    cols = ["predicted_pairs", "true_positive_pairs", "true_candidate_pairs", "found_pairs"]
+    parts = [predicted, correct, found]
+    wide = None
+    for part in parts:
+        filled = part.select(*[(F.col(x) if x in part.columns else F.lit(None).cast("bigint")).alias(x)
+                               for x in cols])
+        wide = filled if wide is None else wide.unionByName(filled)
+    wide = wide.agg(*[F.max(x).alias(x) for x in cols])
+    return wide.select(
+        *cols,
+        F.when(F.col("predicted_pairs") > 0, F.col("true_positive_pairs") / F.col("predicted_pairs"))
+        .cast("double").alias("precision"),
+        F.when(F.col("true_candidate_pairs") > 0, F.col("found_pairs") / F.col("true_candidate_pairs"))
+        .cast("double").alias("recall"))
+
+
+def resolution_quality(spark: SparkSession, data_dir: str, threshold: float = CLUSTER_THRESHOLD) -> DataFrame:
+    """Precision and recall of resolved entities against the person file's cluster label."""
+    records = person_records(spark, data_dir, label=True)
+    clusters = cluster_records(spark, data_dir, threshold)
+    return (quality_against_labels(clusters, records, L.candidate_pairs(records))
+            .select(F.lit(float(threshold)).alias("threshold"), "*"))
+
+
+def check_resolution_quality(clusters: DataFrame, records: DataFrame, candidates: DataFrame,
+                             min_precision: float = 0.9, min_recall: float = 0.6) -> dict:
+    """Evaluate :func:`quality_against_labels` and fail below the given bounds."""
+    row = quality_against_labels(clusters, records, candidates).first()
+    result = {"precision": row["precision"], "recall": row["recall"]}
     fail_if(result["precision"] is not None and result["precision"] < min_precision,
             f"pairwise precision {result['precision']:.3f} below {min_precision}")
     fail_if(result["recall"] is not None and result["recall"] < min_recall,
