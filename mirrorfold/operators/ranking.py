@@ -4,12 +4,12 @@
 shuffle: a key holding a third of all rows costs one partial row per input
 partition, not a third of the data in one task.
 
-``rank_in_order`` numbers rows 1, 2, ... within groups. A window function would
-send each group to one task; instead rows are range-partitioned on
-(group, order), which splits a large group across many tasks, and each row's
-number is its position inside its partition plus the count of the group's rows
-in earlier partitions. Only that per-partition count table (one row per group
-and partition) is joined back.
+``rank_in_order`` numbers rows 1, 2, ... within groups. Groups up to a size
+bound (counted first, map-side) use a window function; a group above it would
+be one huge task, so its rows are range-partitioned on (group, order), which
+splits it across many tasks, and each row's number is its position inside its
+partition plus the count of the group's rows in earlier partitions. Only that
+per-partition count table (one row per group and partition) is joined back.
 
 The position comes from ``monotonically_increasing_id``, whose value depends
 on the partition layout, so the numbered rows are checkpointed once to the
@@ -49,14 +49,39 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str | Column]) ->
             .select(*df.columns))
 
 
+#: Largest group numbered by a plain window function (one task per group).
+WINDOW_MAX_ROWS = 2_000_000
+
+
 def rank_in_order(df: DataFrame, order: list[str], groups: list[str] | None = None,
-                  name: str = "rank", num_partitions: int | None = None) -> DataFrame:
+                  name: str = "rank", num_partitions: int | None = None,
+                  window_max_rows: int = WINDOW_MAX_ROWS) -> DataFrame:
     """Add ``name`` = 1, 2, ... in ``order`` within each group of ``groups``.
 
     ``order`` must be a total order within a group (unique), which makes the
     numbering deterministic and safe to recompute after a lost task.
     """
     groups = list(groups or [])
+    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_group_rows"))
+    big = sizes.where(F.col("_group_rows") > window_max_rows).drop("_group_rows")
+    numbered = F.row_number().over(Window.partitionBy(*groups).orderBy(*order)).alias(name)
+    if big.limit(1).count() == 0:
+        return df.select("*", numbered)
+    if not groups:
+        return _rank_by_ranges(df, order, groups, name, num_partitions)
+    keys = [F.col(g).eqNullSafe(F.col(f"_b{i}")) for i, g in enumerate(groups)]
+    cond = keys[0]
+    for k in keys[1:]:
+        cond = cond & k
+    # At most rows / window_max_rows groups exceed the bound, so the list is small.
+    big = F.broadcast(big.select(*[F.col(g).alias(f"_b{i}") for i, g in enumerate(groups)]))
+    small = df.join(big, on=cond, how="left_anti").select("*", numbered)
+    large = df.join(big, on=cond, how="left_semi")
+    return small.unionByName(_rank_by_ranges(large, order, groups, name, num_partitions))
+
+
+def _rank_by_ranges(df: DataFrame, order: list[str], groups: list[str], name: str,
+                    num_partitions: int | None) -> DataFrame:
     keys = groups + list(order)
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
