@@ -40,6 +40,7 @@ MIN_MATCH_WEIGHT = -10.0
 U_SAMPLE_PAIRS = 300_000
 
 _MODELS: dict = {}
+_U_ROWS: dict = {}
 
 
 def person_records(spark: SparkSession, data_dir: str, label: bool = False) -> DataFrame:
@@ -82,10 +83,20 @@ def estimate_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.estimate_prior(person_records(spark, data_dir))
 
 
+def u_rows(spark: SparkSession, data_dir: str, sample_pairs: int = U_SAMPLE_PAIRS,
+           records: DataFrame | None = None) -> list:
+    """The u table (one row per column and level), computed once per session and folder."""
+    key = (spark.sparkContext.applicationId, data_dir, sample_pairs)
+    if key not in _U_ROWS:
+        records = records if records is not None else person_records(spark, data_dir)
+        _U_ROWS[key] = L.estimate_u(records, target_pairs=sample_pairs).collect()
+    return _U_ROWS[key]
+
+
 def estimate_u_probabilities(spark: SparkSession, data_dir: str,
                              sample_pairs: int = U_SAMPLE_PAIRS) -> DataFrame:
     """u per comparison level, from exact value frequencies and random pairs."""
-    return L.estimate_u(person_records(spark, data_dir), target_pairs=sample_pairs)
+    return spark.createDataFrame(u_rows(spark, data_dir, sample_pairs), "column_name string, gamma int, u double")
 
 
 def candidate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +163,7 @@ def train_model(spark: SparkSession, data_dir: str, sample_pairs: int = U_SAMPLE
         return _MODELS[key]
     records = person_records(spark, data_dir).cache()
     prior = L.estimate_prior(records).first()["prior"]
-    u = L.u_from_frame(L.estimate_u(records, target_pairs=sample_pairs).collect())
+    u = L.u_from_frame(u_rows(spark, data_dir, sample_pairs, records))
     m = L.initial_m()
     learned: dict = {c: [] for c in L.LINK_COLUMNS}
     sessions = []

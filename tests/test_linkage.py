@@ -243,9 +243,13 @@ def test_resolution_quality_on_labels(spark, mid_dir):
     clusters = P.cluster_records(spark, mid_dir)
     q = P.check_resolution_quality(clusters, records, L.candidate_pairs(records))
     assert q["precision"] >= 0.9 and q["recall"] >= 0.6
-    higher = P.cluster_at_thresholds(spark, mid_dir, thresholds=(0.99, 0.5))
-    sizes = higher.groupBy("threshold", "cluster_id").count().groupBy("threshold").agg(F.max("count")).collect()
-    assert len(sizes) == 2
+    both = P.cluster_at_thresholds(spark, mid_dir, thresholds=(0.99, 0.5))
+    strict = both.where(F.col("threshold") == 0.99).select("unique_id", F.col("cluster_id").alias("hi"))
+    loose = both.where(F.col("threshold") == 0.5).select("unique_id", F.col("cluster_id").alias("lo"))
+    # A higher threshold only splits clusters: each strict cluster lies inside one loose cluster.
+    spread = strict.join(loose, "unique_id").groupBy("hi").agg(F.count_distinct("lo").alias("n"))
+    assert spread.where(F.col("n") > 1).count() == 0
+    assert strict.select("hi").distinct().count() >= loose.select("lo").distinct().count()
 
 
 def test_jaro_on_unicode_text():
