@@ -28,6 +28,19 @@ def with_audit_columns(df: DataFrame, as_of, names=("loaded_at",)) -> DataFrame:
     return df.select("*", *[ts.alias(n) for n in names])
 
 
+def load_keyed(df: DataFrame, key: str, order: list, existing: DataFrame | None = None) -> DataFrame:
+    """Rows to insert into a keyed table: the first row per key, conflicts ignored.
+
+    Without ``existing`` the target is truncated first, so every key's first
+    row (by ``order``) is kept; with it, keys already present are skipped, as
+    an insert that ignores key conflicts would.
+    """
+    first = first_per_key(df.where(F.col(key).isNotNull()), [key], order)
+    if existing is None:
+        return first
+    return first.join(existing.select(key), on=key, how="left_anti")
+
+
 def seed_person_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Load the raw person file: returns ``(loaded, quarantine)``.
 

@@ -143,3 +143,27 @@ def test_export_csv_round_trip_and_cache(spark, odd_dir, scratch_dir):
     first = W.cached_person_parquet(spark, odd_dir, path=path).count()
     second = W.cached_person_parquet(spark, "/nonexistent", path=path).count()
     assert first == second == loaded.count()
+
+
+def test_load_keyed_ignores_conflicts(spark):
+    rows = [(1, "a", 0), (1, "b", 1), (2, "c", 2), (3, "d", 3), (None, "e", 4)]
+    df = spark.createDataFrame(rows, "k long, v string, pos int")
+    first = {r.k: r.v for r in warehouse.load_keyed(df, "k", ["pos"]).collect()}
+    assert first == {1: "a", 2: "c", 3: "d"}
+    existing = spark.createDataFrame([(2,)], "k long")
+    assert {r.k for r in warehouse.load_keyed(df, "k", ["pos"], existing).collect()} == {1, 3}
+
+
+def test_read_typed_csv_by_header_name(spark, scratch_dir):
+    from pyspark.sql import types as T
+    from mirrorfold.sources.files import read_typed_csv
+    path = f"{scratch_dir}/people.csv"
+    with open(path, "w") as f:
+        f.write("name,unique_id\nann,1\nbo,2\n")
+    schema = T.StructType([T.StructField("unique_id", T.LongType()), T.StructField("name", T.StringType())])
+    assert [tuple(r) for r in read_typed_csv(spark, path, schema).collect()] == [(1, "ann"), (2, "bo")]
+    bad = f"{scratch_dir}/bad.csv"
+    with open(bad, "w") as f:
+        f.write("name,unique_id\nann,one\n")
+    with pytest.raises(Exception):
+        read_typed_csv(spark, bad, schema).collect()
