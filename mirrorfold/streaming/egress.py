@@ -113,14 +113,18 @@ class ChangeEgress:
         self._write(data, ddl, epoch)
         fresh.unpersist()
 
-    def _chunk_offsets(self) -> DataFrame:
-        reg = read_registry(self.spark, self.base).where(F.col("file_type") == "streaming")
+    def _earlier_registry(self, epoch: int) -> DataFrame:
+        """Registry rows of earlier epochs only, so a redone epoch never sees its own."""
+        return read_registry(self.spark, self.base).where(F.col("epoch") < epoch)
+
+    def _chunk_offsets(self, epoch: int) -> DataFrame:
+        reg = self._earlier_registry(epoch).where(F.col("file_type") == "streaming")
         return (reg.groupBy("table_name", "batch_timestamp")
                 .agg((F.max("chunk") + 1).alias("_offset")))
 
     def _write(self, data: DataFrame, ddl: DataFrame, epoch: int) -> None:
         capped = C.cap_batches(data, self.max_rows, self.seconds)
-        offsets = self._chunk_offsets()
+        offsets = self._chunk_offsets(epoch)
         capped = (capped.withColumn("batch_timestamp", to_utc_wall("batch_start"))
                   .join(offsets, on=["table_name", "batch_timestamp"], how="left")
                   .withColumn("chunk", F.col("chunk") + F.coalesce("_offset", F.lit(0)))
@@ -179,7 +183,7 @@ class ChangeEgress:
                  .withColumn("end_lsn_value", F.when(F.col("file_type") == "ddl", F.col("_ddl_lsn"))
                              .otherwise(F.col("end_lsn_value")))
                  .withColumn("row_count", F.coalesce("row_count", F.lit(0))))
-        first_id = int(read_registry(spark, self.base).agg(F.max("id")).first()[0] or 0)
+        first_id = int(self._earlier_registry(epoch).agg(F.max("id")).first()[0] or 0)
         order = Window.orderBy("table_name", "batch", "file_type", "chunk", "file_path")
         rows = files.select(
             (F.lit(first_id) + F.row_number().over(order)).alias("id"), "table_name",
