@@ -144,18 +144,35 @@ def cap_batches(changes: DataFrame, max_rows: int = MAX_BATCH_ROWS,
             .drop("_rank"))
 
 
-def out_of_order(changes: DataFrame) -> DataFrame:
+#: Width of the arrival-time buckets the out-of-order check is split into.
+ARRIVAL_BUCKET_SECONDS = 3600
+
+
+def out_of_order(changes: DataFrame, bucket_seconds: int = ARRIVAL_BUCKET_SECONDS) -> DataFrame:
     """Flag changes that arrived before some change of the same table with a smaller LSN.
 
-    Rows are visited from the latest arrival backwards; a running minimum of
-    the LSN over strictly later arrivals (a range frame ending one microsecond
-    after the row) is compared with the row's own LSN. The frame only grows,
-    so each table is one linear pass.
+    A change is out of order when the smallest LSN among its table's strictly
+    later arrivals is below its own. Each table is cut into arrival buckets:
+    within a bucket a running minimum over later arrivals is a window over
+    that bucket only, and the minimum over all later buckets comes from a
+    table of per-bucket minima (one row per table and bucket). A busy table
+    is thus spread over many tasks instead of one.
     """
-    later_first = (Window.partitionBy("table_name").orderBy(-F.unix_micros("received_at"))
-                   .rangeBetween(Window.unboundedPreceding, -1))
-    return changes.withColumn("out_of_order",
-                              F.coalesce(F.min("lsn").over(later_first) < F.col("lsn"), F.lit(False)))
+    micros = F.unix_micros("received_at")
+    keyed = changes.withColumn("_t", micros).withColumn(
+        "_bucket", F.floor(micros / (bucket_seconds * 1_000_000)))
+    later_in_bucket = (Window.partitionBy("table_name", "_bucket").orderBy(F.desc("_t"))
+                       .rangeBetween(Window.unboundedPreceding, -1))
+    keyed = keyed.withColumn("_local", F.min("lsn").over(later_in_bucket))
+    later_buckets = (Window.partitionBy("table_name").orderBy(F.desc("_bucket"))
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    suffix = (keyed.groupBy("table_name", "_bucket").agg(F.min("lsn").alias("_bucket_min"))
+              .withColumn("_later", F.min("_bucket_min").over(later_buckets))
+              .select("table_name", "_bucket", "_later"))
+    flagged = keyed.join(suffix, on=["table_name", "_bucket"], how="left")
+    smallest_later = F.least(F.col("_local"), F.col("_later"))
+    return (flagged.withColumn("out_of_order", F.coalesce(smallest_later < F.col("lsn"), F.lit(False)))
+            .drop("_t", "_bucket", "_local", "_later"))
 
 
 # --------------------------------------------------------------------------- DDL

@@ -243,3 +243,16 @@ def test_events_by_property(spark, small_dir, key, value):
             if r.user_id == r.user_id and r.event_type is not None and len(r.event_type) <= 100:
                 want.add(r.event_id)
     assert got == want
+
+
+@pytest.mark.parametrize("bucket", [1, 7, 3600])
+def test_out_of_order_matches_all_pairs(spark, bucket):
+    import random
+    rng = random.Random(bucket)
+    t0 = dt.datetime(2025, 3, 3, tzinfo=UTC)
+    rows = [(i, rng.choice(["a", "b"]), t0 + dt.timedelta(seconds=rng.randint(0, 40))) for i in range(300)]
+    df = spark.createDataFrame(rows, "lsn long, table_name string, received_at timestamp")
+    got = {r.lsn: r.out_of_order for r in C.out_of_order(df, bucket_seconds=bucket).collect()}
+    for lsn, table, ts in rows:
+        want = any(t == table and r > ts and other < lsn for other, t, r in rows)
+        assert got[lsn] == want
