@@ -55,13 +55,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "u
                .select(*by, F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
                .distinct())
     current = current.checkpoint() if checkpoint else current.cache()
+    current_edges = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current, by), by)
         nxt = nxt.checkpoint() if checkpoint else nxt.cache()
-        if current.count() == nxt.count() and nxt.exceptAll(current).isEmpty():
+        nxt_edges = nxt.count()
+        if nxt_edges == current_edges and nxt.exceptAll(current).isEmpty():
             current = nxt
             break
-        current = nxt
+        current, current_edges = nxt, nxt_edges
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = (current.select(*by, F.col("src").alias("v"), F.col("dst").alias("c"))
