@@ -22,7 +22,7 @@ from mirrorfold.operators import linkage as L
 from mirrorfold.operators.graph import connected_components
 from mirrorfold.plans.common import fail_if
 from mirrorfold.plans.warehouse import build_dim_person
-from mirrorfold.session import new_run_dir
+from mirrorfold.session import ensure_checkpoint_dir, new_run_dir
 from mirrorfold.sources import files, layers
 from mirrorfold.sources.tables import read_input
 
@@ -41,6 +41,7 @@ U_SAMPLE_PAIRS = 300_000
 
 _MODELS: dict = {}
 _U_ROWS: dict = {}
+_SCORED: dict = {}
 
 
 def person_records(spark: SparkSession, data_dir: str, label: bool = False) -> DataFrame:
@@ -202,11 +203,21 @@ def train_em(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- scoring
 
-def _scored(spark: SparkSession, data_dir: str, label: bool = False) -> DataFrame:
-    model, _ = train_model(spark, data_dir)
-    records = L.with_term_frequencies(person_records(spark, data_dir, label))
-    levelled = L.comparison_levels(L.candidate_pairs(records))
-    return L.score_pairs(levelled, model, MIN_MATCH_WEIGHT)
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored candidate pairs, written once per session and folder to the checkpoint folder.
+
+    Scoring is the costly part of every report and clustering job; keeping
+    one checkpointed copy lets them all read the same pairs, as clustering at
+    several thresholds reuses one set of edges.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _SCORED:
+        model, _ = train_model(spark, data_dir)
+        records = L.with_term_frequencies(person_records(spark, data_dir))
+        levelled = L.comparison_levels(L.candidate_pairs(records))
+        ensure_checkpoint_dir(spark)
+        _SCORED[key] = L.score_pairs(levelled, model, MIN_MATCH_WEIGHT).checkpoint(eager=True)
+    return _SCORED[key]
 
 
 SCORE_COLUMNS = (["unique_id_l", "unique_id_r", "match_key", "match_weight", "match_probability"]
