@@ -210,22 +210,29 @@ def seed_registry(spark: SparkSession, base: str, file_log: DataFrame) -> None:
 def run_change_egress(spark: SparkSession, source_dir: str, source_glob: str, tables: DataFrame,
                       base: str, positions: DataFrame | None = None,
                       max_rows: int = C.MAX_BATCH_ROWS, seconds: int = C.BATCH_SECONDS,
-                      max_files_per_trigger: int | None = None, timeout_s: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, timeout_s: int | None = None,
+                      processing_time: str | None = None) -> DataFrame:
     """Stream every change file under ``source_dir`` through the egress; return the registry.
 
-    Uses ``availableNow``: all data present at start is processed in one or
-    more micro-batches, then the query stops. The checkpoint lives under
-    ``base``, so running again resumes where the last run stopped.
+    By default uses ``availableNow``: all data present at start is processed
+    in one or more micro-batches, then the query stops. With
+    ``processing_time`` (for example ``'5 minutes'``) it runs continuously on
+    that interval until ``timeout_s`` passes or the query is stopped. The
+    checkpoint lives under ``base``, so running again resumes where the last
+    run stopped.
     """
     egress = ChangeEgress(spark, base, tables, positions, max_rows, seconds)
     reader = spark.readStream.schema(CHANGE_LOG_SCHEMA).option("pathGlobFilter", source_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
-    query = (stream.writeStream.foreachBatch(egress.process)
-             .option("checkpointLocation", f"{base.rstrip('/')}/_checkpoint")
-             .trigger(availableNow=True).start())
+    writer = (stream.writeStream.foreachBatch(egress.process)
+              .option("checkpointLocation", f"{base.rstrip('/')}/_checkpoint"))
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    query = writer.start()
     query.awaitTermination(timeout_s)
+    if processing_time and query.isActive:
+        query.stop()
     if query.exception() is not None:
         raise query.exception()
     return read_registry(spark, base)

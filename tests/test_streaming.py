@@ -99,3 +99,13 @@ def test_restart_resumes_each_table(spark, small_dir, scratch_dir):
         if r.t in pos:
             assert r.lo > pos[r.t]
     assert read_registry(spark, base).where(F.col("epoch") == -1).count() == fl.count()
+
+
+def test_processing_time_trigger_exports_the_same(spark, small_dir, scratch_dir):
+    tables = read_input(spark, small_dir, "mirror_tables")
+    once = S.as_result(S.run_change_egress(spark, small_dir, "change_log.parquet", tables, f"{scratch_dir}/a"))
+    timed = S.as_result(S.run_change_egress(spark, small_dir, "change_log.parquet", tables, f"{scratch_dir}/b",
+                                            processing_time="2 seconds", timeout_s=45))
+    key = ["table_name", "batch_timestamp", "file_type", "chunk", "end_lsn", "row_count", "has_ddl"]
+    assert once.select(*key).exceptAll(timed.select(*key)).isEmpty()
+    assert timed.select(*key).exceptAll(once.select(*key)).isEmpty()
