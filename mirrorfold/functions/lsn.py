@@ -30,3 +30,10 @@ def format_lsn(c: str | Column) -> Column:
     v = F.col(c) if isinstance(c, str) else c
     return F.concat(F.upper(F.hex(F.shiftright(v, 32))), F.lit("/"),
                     F.upper(F.hex(F.pmod(v, F.lit(_TWO_POW_32)))))
+
+
+def lsn_value_sql(column: str) -> str:
+    """DuckDB SQL for the numeric value of an ``HI/LO`` text column (NULL when malformed)."""
+    return (f"CASE WHEN regexp_full_match({column}, '[0-9A-Fa-f]{{1,8}}/[0-9A-Fa-f]{{1,8}}') "
+            f"THEN TRY_CAST('0x' || split_part({column}, '/', 1) AS UBIGINT) * 4294967296 "
+            f"+ TRY_CAST('0x' || split_part({column}, '/', 2) AS UBIGINT) END")

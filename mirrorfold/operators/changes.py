@@ -101,9 +101,17 @@ def select_changes(changes: DataFrame, tables: DataFrame,
                                     on="table_name", how="left_semi")
 
 
+def copy_order() -> list[Column]:
+    """Order among deliveries of one LSN: earliest arrival first; between copies
+    that arrived together, one with its row images before one without, then by
+    text, so the choice never depends on arrival order."""
+    return [F.col("received_at"), F.col("data").isNull(), F.col("data"),
+            F.col("old_data").isNull(), F.col("old_data"), F.col("commit_ts"), F.col("change_type")]
+
+
 def one_per_lsn(changes: DataFrame) -> DataFrame:
-    """One row per numeric LSN: the copy with the earliest arrival."""
-    return first_per_key(changes.where(F.col("lsn").isNotNull()), ["lsn"], ["received_at"])
+    """One row per numeric LSN: the copy with the earliest arrival (ties broken by content)."""
+    return first_per_key(changes.where(F.col("lsn").isNotNull()), ["lsn"], copy_order())
 
 
 def data_changes(selected: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mirrorfold.functions.lsn import parse_lsn
+from mirrorfold.functions.lsn import lsn_value_sql, parse_lsn
 from mirrorfold.functions.time import lag_seconds, utc_floor
 from mirrorfold.operators import changes as C
 from mirrorfold.operators.ranking import first_per_key
@@ -225,3 +225,41 @@ def resume_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return (changes.join(pos, on="table_name", how="left")
             .where(F.col("_position").isNull() | (F.col("lsn") > F.col("_position")))
             .select("lsn", "table_name", "change_type", "commit_ts", "received_at", "data", "old_data"))
+
+
+#: Data changes of published tables, one per LSN (earliest arrival), as a DuckDB CTE.
+_DATA_CHANGES_CTE = f"""
+WITH n AS (
+  SELECT {lsn_value_sql('lsn')} AS lsn, table_name, split_part(table_name, '.', 1) AS schema_name,
+         lower(change_type) AS change_type, commit_ts, received_at, data, old_data
+  FROM change_log WHERE position('.' IN table_name) > 0),
+pub AS (SELECT table_name FROM mirror_tables
+        WHERE published AND key_columns IS NOT NULL AND len(key_columns) > 0),
+sel AS (SELECT * FROM n
+        WHERE change_type IN ('insert', 'update', 'delete') AND schema_name IN ('public', 'analytics')
+          AND table_name IN (SELECT table_name FROM pub) AND table_name <> 'public.ddl_history'
+          AND lsn IS NOT NULL),
+one AS (SELECT lsn, table_name, change_type, commit_ts, received_at, data, old_data
+        FROM sel QUALIFY row_number() OVER (
+          PARTITION BY lsn ORDER BY received_at, data IS NULL, data, old_data IS NULL, old_data,
+                                    commit_ts, change_type) = 1)
+"""
+
+#: Five-minute arrival batches per table, in DuckDB SQL over ``change_log`` and ``mirror_tables``.
+BATCH_CHANGES_SQL = _DATA_CHANGES_CTE + """
+SELECT table_name, make_timestamp(epoch_us(received_at) // 300000000 * 300000000) AS batch_start,
+       count(*) AS change_count,
+       count(*) FILTER (WHERE change_type = 'insert') AS inserts,
+       count(*) FILTER (WHERE change_type = 'update') AS updates,
+       count(*) FILTER (WHERE change_type = 'delete') AS deletes,
+       min(lsn) AS first_lsn, max(lsn) AS last_lsn
+FROM one GROUP BY 1, 2
+"""
+
+#: Changes past each table's registered position, in DuckDB SQL (adds ``file_log``).
+RESUME_CHANGES_SQL = _DATA_CHANGES_CTE + f"""
+, pos AS (SELECT table_name, max({lsn_value_sql('end_lsn')}) AS position FROM file_log GROUP BY table_name)
+SELECT lsn, one.table_name, change_type, commit_ts, received_at, data, old_data
+FROM one LEFT JOIN pos ON one.table_name = pos.table_name
+WHERE pos.position IS NULL OR one.lsn > pos.position
+"""

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mirrorfold.functions.lsn import lsn_value_sql
 from mirrorfold.operators import registry as R
 from mirrorfold.plans.changes import mirror_tables, reloads
 from mirrorfold.sources import layers
@@ -85,3 +86,35 @@ SELECT table_name, date_trunc('hour', batch_timestamp) AS hour, count(*) AS file
 FROM file_log
 GROUP BY table_name, date_trunc('hour', batch_timestamp)
 """
+
+#: Files of the default table past the default position, in DuckDB SQL over ``file_log``.
+FILES_SINCE_SQL = f"""
+SELECT row_number() OVER (ORDER BY v, id) AS seq, id, file_path, file_type, v AS end_lsn, row_count,
+       batch_timestamp
+FROM (SELECT *, {lsn_value_sql('end_lsn')} AS v FROM file_log WHERE table_name = '{DEFAULT_FILES_TABLE}')
+WHERE v > {DEFAULT_FILES_POSITION}
+"""
+
+#: Registry rows kept at the default clock and retention, in DuckDB SQL over ``file_log``.
+EXPIRE_REGISTRY_SQL = f"""
+WITH f AS (SELECT *, {lsn_value_sql('end_lsn')} AS v FROM file_log),
+     m AS (SELECT table_name, max(v) AS mv FROM f GROUP BY table_name)
+SELECT id, table_name, batch_timestamp, file_path, file_type, end_lsn, row_count, has_ddl, created_at
+FROM f JOIN m USING (table_name)
+WHERE created_at >= TIMESTAMP '{DEFAULT_EXPIRY_NOW:%Y-%m-%d %H:%M:%S}' - INTERVAL {R.RETENTION_DAYS} DAY
+   OR v = mv
+"""
+
+#: Start-up decision per mirrored table, in DuckDB SQL over ``mirror_tables`` and ``file_log``.
+EGRESS_STARTUP_SQL = f"""
+WITH t AS (SELECT table_name, est_rows FROM mirror_tables
+           WHERE published AND key_columns IS NOT NULL AND len(key_columns) > 0
+             AND table_name <> 'public.ddl_history'),
+     p AS (SELECT table_name, max({lsn_value_sql('end_lsn')}) AS pos FROM file_log GROUP BY table_name)
+SELECT t.table_name,
+       CASE WHEN p.table_name IS NOT NULL THEN 'resume' ELSE 'full_export' END AS action,
+       p.pos AS start_lsn,
+       CASE WHEN p.table_name IS NULL THEN row_number() OVER (
+         PARTITION BY p.table_name IS NULL ORDER BY t.est_rows, t.table_name) END AS export_rank
+FROM t LEFT JOIN p ON t.table_name = p.table_name
+"""

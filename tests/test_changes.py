@@ -42,12 +42,19 @@ def python_data_changes(d):
         if r.table_name == C.DDL_TABLE:
             continue
         lsn = _lsn(r.lsn)
-        if lsn not in rows or r.received_at < rows[lsn]["received_at"]:
-            rows[lsn] = {"lsn": lsn, "table_name": r.table_name, "change_type": ct, "received_at": r.received_at,
-                         "data": r.data, "old_data": r.old_data}
+        row = {"lsn": lsn, "table_name": r.table_name, "change_type": ct, "received_at": r.received_at,
+               "data": r.data, "old_data": r.old_data}
+        if lsn not in rows or _copy_key(row) < _copy_key(rows[lsn]):
+            rows[lsn] = row
     return rows
 
 
+def _copy_key(row):
+    # Earliest arrival, then copies that carry their row images, then by text.
+    return (row["received_at"], row["data"] is None, row["data"] or "",
+            row["old_data"] is None, row["old_data"] or "")
+
+
 def test_normalize_keeps_every_row_and_orders_lsn(spark, odd_dir):
     norm = PC.normalize_changes(spark, odd_dir)
     raw = pd.read_parquet(f"{odd_dir}/change_log.parquet")

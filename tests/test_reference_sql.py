@@ -8,6 +8,7 @@ import math
 import duckdb
 import pytest
 
+from mirrorfold.plans import changes as PC
 from mirrorfold.plans import events as PE
 from mirrorfold.plans import registry as PR
 from mirrorfold.plans import warehouse as PW
@@ -18,8 +19,13 @@ CASES = [
     (PR.duplicate_registrations, PR.DUPLICATE_REGISTRATIONS_SQL),
     (PR.egress_metrics, PR.EGRESS_METRICS_SQL),
     (PE.event_contract_violations, PE.EVENT_CONTRACT_VIOLATIONS_SQL),
+    (PR.files_since, PR.FILES_SINCE_SQL),
+    (PR.expire_registry, PR.EXPIRE_REGISTRY_SQL),
+    (PR.egress_startup, PR.EGRESS_STARTUP_SQL),
+    (PC.batch_changes, PC.BATCH_CHANGES_SQL),
+    (PC.resume_changes, PC.RESUME_CHANGES_SQL),
 ]
-TABLES = ["person_records", "person_history", "file_log", "app_events"]
+TABLES = ["person_records", "person_history", "file_log", "app_events", "change_log", "mirror_tables"]
 
 
 def _norm(v):
