@@ -263,3 +263,28 @@ SELECT lsn, one.table_name, change_type, commit_ts, received_at, data, old_data
 FROM one LEFT JOIN pos ON one.table_name = pos.table_name
 WHERE pos.position IS NULL OR one.lsn > pos.position
 """
+
+#: Live rows after applying every change by key, as a DuckDB CTE over the data changes.
+_LIVE_ROWS_CTE = _DATA_CHANGES_CTE + """
+, ids AS (SELECT *,
+            TRY_CAST(CASE WHEN json_valid(data) THEN json_extract_string(data, '$.id') END AS BIGINT) AS new_id,
+            TRY_CAST(CASE WHEN json_valid(old_data) THEN json_extract_string(old_data, '$.id') END AS BIGINT)
+              AS old_id
+          FROM one),
+ev AS (SELECT table_name, new_id AS id, lsn, 'set' AS kind, data FROM ids
+       WHERE change_type IN ('insert', 'update') AND new_id IS NOT NULL
+       UNION ALL
+       SELECT table_name, old_id AS id, lsn, 'remove' AS kind, NULL AS data FROM ids
+       WHERE (change_type = 'update' AND old_id <> new_id) OR (change_type = 'delete' AND old_id IS NOT NULL)),
+live AS (SELECT * FROM ev QUALIFY row_number() OVER (PARTITION BY table_name, id ORDER BY lsn DESC) = 1)
+"""
+
+#: Current rows of every mirrored table, in DuckDB SQL over ``change_log`` and ``mirror_tables``.
+APPLY_CHANGES_SQL = _LIVE_ROWS_CTE + """
+SELECT table_name, id, lsn, data FROM live WHERE kind = 'set'
+"""
+
+#: Live rows per mirrored table, in DuckDB SQL over ``change_log`` and ``mirror_tables``.
+LIVE_ROW_COUNTS_SQL = _LIVE_ROWS_CTE + """
+SELECT table_name, count(*) AS live_rows, max(lsn) AS max_lsn FROM live WHERE kind = 'set' GROUP BY table_name
+"""

@@ -24,6 +24,8 @@ CASES = [
     (PR.egress_startup, PR.EGRESS_STARTUP_SQL),
     (PC.batch_changes, PC.BATCH_CHANGES_SQL),
     (PC.resume_changes, PC.RESUME_CHANGES_SQL),
+    (PC.apply_changes, PC.APPLY_CHANGES_SQL),
+    (PC.live_row_counts, PC.LIVE_ROW_COUNTS_SQL),
 ]
 TABLES = ["person_records", "person_history", "file_log", "app_events", "change_log", "mirror_tables"]
 
