@@ -288,3 +288,33 @@ SELECT table_name, id, lsn, data FROM live WHERE kind = 'set'
 LIVE_ROW_COUNTS_SQL = _LIVE_ROWS_CTE + """
 SELECT table_name, count(*) AS live_rows, max(lsn) AS max_lsn FROM live WHERE kind = 'set' GROUP BY table_name
 """
+
+_ENVELOPE_SQL = f"""
+SELECT {lsn_value_sql('lsn')} AS lsn, table_name,
+       CASE WHEN position('.' IN table_name) > 0 THEN split_part(table_name, '.', 1) END AS schema_name,
+       CASE WHEN position('.' IN table_name) > 0 THEN substr(table_name, position('.' IN table_name) + 1) END
+         AS "table",
+       lower(change_type) AS change_type, commit_ts, received_at, data, old_data
+FROM change_log
+"""
+
+#: Every delivered change in one envelope, in DuckDB SQL over ``change_log``.
+NORMALIZE_CHANGES_SQL = _ENVELOPE_SQL
+
+#: Changes the egress exports, in DuckDB SQL over ``change_log`` and ``mirror_tables``.
+SELECT_CHANGES_SQL = f"""
+WITH n AS ({_ENVELOPE_SQL})
+SELECT * FROM n
+WHERE change_type IN ('insert', 'update', 'delete') AND schema_name IN ('public', 'analytics')
+  AND table_name IN (SELECT table_name FROM mirror_tables
+                     WHERE published AND key_columns IS NOT NULL AND len(key_columns) > 0)
+"""
+
+#: Chunk and position of each change with batches capped at the default size, in DuckDB SQL.
+CAP_BATCHES_SQL = _DATA_CHANGES_CTE + f"""
+SELECT lsn, table_name, batch_start,
+       ((rn - 1) // {C.MAX_BATCH_ROWS})::INTEGER AS chunk, ((rn - 1) % {C.MAX_BATCH_ROWS} + 1)::INTEGER AS position
+FROM (SELECT lsn, table_name, make_timestamp(epoch_us(received_at) // 300000000 * 300000000) AS batch_start,
+             row_number() OVER (PARTITION BY table_name, epoch_us(received_at) // 300000000 ORDER BY lsn) AS rn
+      FROM one)
+"""

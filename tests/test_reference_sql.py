@@ -26,6 +26,9 @@ CASES = [
     (PC.resume_changes, PC.RESUME_CHANGES_SQL),
     (PC.apply_changes, PC.APPLY_CHANGES_SQL),
     (PC.live_row_counts, PC.LIVE_ROW_COUNTS_SQL),
+    (PC.normalize_changes, PC.NORMALIZE_CHANGES_SQL),
+    (PC.select_changes, PC.SELECT_CHANGES_SQL),
+    (PC.cap_batches, PC.CAP_BATCHES_SQL),
 ]
 TABLES = ["person_records", "person_history", "file_log", "app_events", "change_log", "mirror_tables"]
 
