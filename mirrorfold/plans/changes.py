@@ -318,3 +318,77 @@ FROM (SELECT lsn, table_name, make_timestamp(epoch_us(received_at) // 300000000
              row_number() OVER (PARTITION BY table_name, epoch_us(received_at) // 300000000 ORDER BY lsn) AS rn
       FROM one)
 """
+
+#: Captured DDL, one per LSN, as a DuckDB CTE named ``d`` over the selected changes.
+_SPLIT_DDL_CTE = f"""
+WITH n AS ({_ENVELOPE_SQL}),
+sel AS (SELECT * FROM n
+        WHERE change_type = 'insert' AND table_name = 'public.ddl_history' AND lsn IS NOT NULL
+          AND table_name IN (SELECT table_name FROM mirror_tables
+                             WHERE published AND key_columns IS NOT NULL AND len(key_columns) > 0)
+        QUALIFY row_number() OVER (
+          PARTITION BY lsn ORDER BY received_at, data IS NULL, data, old_data IS NULL, old_data,
+                                    commit_ts, change_type) = 1),
+j AS (SELECT lsn, received_at, commit_ts, CASE WHEN json_valid(data) THEN data END AS doc FROM sel),
+d AS (SELECT lsn, TRY_CAST(json_extract_string(doc, '$.id') AS BIGINT) AS ddl_id,
+             try_strptime(json_extract_string(doc, '$.event_time'), '%Y-%m-%d %H:%M:%S.%f') AS event_time,
+             received_at, json_extract_string(doc, '$.object_identity') AS target_table,
+             json_extract_string(doc, '$.schema_name') AS schema_name,
+             json_extract_string(doc, '$.object_type') AS object_type,
+             json_extract_string(doc, '$.command_tag') AS command_tag,
+             json_extract_string(doc, '$.ddl_command') AS ddl_command, commit_ts
+      FROM j),
+dd AS (SELECT * FROM d
+       WHERE schema_name IS NULL
+          OR NOT (schema_name IN ('pg_catalog', 'information_schema', 'pg_toast')
+                  OR starts_with(schema_name, 'pg_temp')))
+"""
+
+#: Captured DDL per command with its target table, in DuckDB SQL.
+SPLIT_DDL_SQL = _SPLIT_DDL_CTE + """
+SELECT lsn, ddl_id, event_time, received_at, target_table, schema_name, object_type, command_tag, ddl_command
+FROM dd
+"""
+
+#: One ordered DDL text per table and five-minute batch, in DuckDB SQL.
+DDL_LOG_SQL = _SPLIT_DDL_CTE + """
+SELECT target_table, make_timestamp(epoch_us(received_at) // 300000000 * 300000000) AS batch_start,
+       count(*) AS ddl_count, max(lsn) AS last_lsn, string_agg(ddl_command, chr(10) ORDER BY lsn) AS ddl_text
+FROM dd WHERE target_table IS NOT NULL
+GROUP BY 1, 2
+"""
+
+_MARKERS_CTE = _SPLIT_DDL_CTE + r"""
+, c AS (SELECT lsn, commit_ts, target_table,
+               replace(regexp_extract(ddl_command, '(?is)^\s*COMMENT\s+ON\s+TABLE\s+.+?\s+IS\s+''(.*)''\s*;?\s*$', 1),
+                       '''''', '''') AS comment,
+               regexp_matches(ddl_command, '(?is)^\s*COMMENT\s+ON\s+TABLE\s+.+?\s+IS\s+''(.*)''\s*;?\s*$')
+                 AS is_comment
+        FROM dd),
+b AS (SELECT lsn, commit_ts, target_table, substr(comment, 12) AS body FROM c
+      WHERE is_comment AND starts_with(comment, 'CDC_RELOAD:')),
+m AS (SELECT lsn, json_extract_string(body, '$.action') AS action,
+             json_extract_string(body, '$.export_id') AS export_id,
+             coalesce(json_extract_string(body, '$.table_name'), target_table) AS table_name,
+             TRY_CAST(json_extract_string(body, '$.timestamp') AS TIMESTAMPTZ) AS marker_ts,
+             TRY_CAST(json_extract_string(body, '$.rows_exported') AS BIGINT) AS rows_exported, commit_ts
+      FROM b WHERE json_valid(body)),
+mk AS (SELECT * FROM m WHERE action IN ('EXPORT_START', 'EXPORT_END'))
+"""
+
+#: Reload START and END markers from table comments, in DuckDB SQL.
+RELOAD_MARKERS_SQL = _MARKERS_CTE + """
+SELECT lsn, action, export_id, table_name, marker_ts, rows_exported FROM mk
+"""
+
+#: Reload ranges per table and export id, in DuckDB SQL.
+RELOAD_OPERATIONS_SQL = _MARKERS_CTE + """
+, s AS (SELECT table_name, export_id, min(lsn) AS start_marker_lsn, arg_min(commit_ts, lsn) AS created_at
+        FROM mk WHERE action = 'EXPORT_START' GROUP BY table_name, export_id)
+SELECT s.export_id, s.table_name, s.start_marker_lsn, min(e.lsn) AS end_marker_lsn,
+       CASE WHEN min(e.lsn) IS NOT NULL THEN 'completed' ELSE 'active' END AS status, s.created_at
+FROM s LEFT JOIN mk e
+  ON e.action = 'EXPORT_END' AND e.table_name = s.table_name AND e.export_id = s.export_id
+ AND e.lsn > s.start_marker_lsn
+GROUP BY s.export_id, s.table_name, s.start_marker_lsn, s.created_at
+"""

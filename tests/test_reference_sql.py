@@ -29,6 +29,10 @@ CASES = [
     (PC.normalize_changes, PC.NORMALIZE_CHANGES_SQL),
     (PC.select_changes, PC.SELECT_CHANGES_SQL),
     (PC.cap_batches, PC.CAP_BATCHES_SQL),
+    (PC.split_ddl, PC.SPLIT_DDL_SQL),
+    (PC.ddl_log, PC.DDL_LOG_SQL),
+    (PC.reload_markers, PC.RELOAD_MARKERS_SQL),
+    (PC.reload_operations, PC.RELOAD_OPERATIONS_SQL),
 ]
 TABLES = ["person_records", "person_history", "file_log", "app_events", "change_log", "mirror_tables"]
 
