@@ -392,3 +392,26 @@ FROM s LEFT JOIN mk e
  AND e.lsn > s.start_marker_lsn
 GROUP BY s.export_id, s.table_name, s.start_marker_lsn, s.created_at
 """
+
+
+def _json_text_sql(doc: str, field: str) -> str:
+    return f"CASE WHEN json_valid({doc}) THEN json_extract_string({doc}, '$.{field}') END"
+
+
+#: public.users change images as typed rows of the newest schema, in DuckDB SQL.
+TYPED_USER_CHANGES_SQL = _DATA_CHANGES_CTE + f"""
+SELECT lsn, change_type,
+       CASE WHEN change_type = 'delete' THEN TRY_CAST({_json_text_sql('old_data', 'id')} AS BIGINT)
+            ELSE TRY_CAST({_json_text_sql('data', 'id')} AS BIGINT) END AS id,
+       CASE WHEN change_type = 'update' THEN TRY_CAST({_json_text_sql('old_data', 'id')} AS BIGINT) END AS old_id,
+       CASE WHEN change_type <> 'delete' THEN {_json_text_sql('data', 'email')} END AS email,
+       CASE WHEN change_type <> 'delete' THEN {_json_text_sql('data', 'name')} END AS name,
+       CASE WHEN change_type <> 'delete'
+            THEN try_strptime({_json_text_sql('data', 'created_at')}, '%Y-%m-%d %H:%M:%S.%f') END AS created_at,
+       CASE WHEN change_type <> 'delete'
+            THEN try_strptime({_json_text_sql('data', 'updated_at')}, '%Y-%m-%d %H:%M:%S.%f') END AS updated_at,
+       CASE WHEN change_type <> 'delete' THEN TRY_CAST({_json_text_sql('data', 'is_active')} AS BOOLEAN) END
+         AS is_active,
+       CASE WHEN change_type <> 'delete' THEN {_json_text_sql('data', 'phone')} END AS phone
+FROM one WHERE table_name = '{USERS}'
+"""

@@ -33,6 +33,7 @@ CASES = [
     (PC.ddl_log, PC.DDL_LOG_SQL),
     (PC.reload_markers, PC.RELOAD_MARKERS_SQL),
     (PC.reload_operations, PC.RELOAD_OPERATIONS_SQL),
+    (PC.typed_user_changes, PC.TYPED_USER_CHANGES_SQL),
 ]
 TABLES = ["person_records", "person_history", "file_log", "app_events", "change_log", "mirror_tables"]
 
