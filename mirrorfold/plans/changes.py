@@ -229,18 +229,18 @@ def resume_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 #: Data changes of published tables, one per LSN (earliest arrival), as a DuckDB CTE.
 _DATA_CHANGES_CTE = f"""
-WITH n AS (
+WITH dn AS (
   SELECT {lsn_value_sql('lsn')} AS lsn, table_name, split_part(table_name, '.', 1) AS schema_name,
          lower(change_type) AS change_type, commit_ts, received_at, data, old_data
   FROM change_log WHERE position('.' IN table_name) > 0),
-pub AS (SELECT table_name FROM mirror_tables
+dpub AS (SELECT table_name FROM mirror_tables
         WHERE published AND key_columns IS NOT NULL AND len(key_columns) > 0),
-sel AS (SELECT * FROM n
+dsel AS (SELECT * FROM dn
         WHERE change_type IN ('insert', 'update', 'delete') AND schema_name IN ('public', 'analytics')
-          AND table_name IN (SELECT table_name FROM pub) AND table_name <> 'public.ddl_history'
+          AND table_name IN (SELECT table_name FROM dpub) AND table_name <> 'public.ddl_history'
           AND lsn IS NOT NULL),
 one AS (SELECT lsn, table_name, change_type, commit_ts, received_at, data, old_data
-        FROM sel QUALIFY row_number() OVER (
+        FROM dsel QUALIFY row_number() OVER (
           PARTITION BY lsn ORDER BY received_at, data IS NULL, data, old_data IS NULL, old_data,
                                     commit_ts, change_type) = 1)
 """
@@ -415,3 +415,38 @@ SELECT lsn, change_type,
        CASE WHEN change_type <> 'delete' THEN {_json_text_sql('data', 'phone')} END AS phone
 FROM one WHERE table_name = '{USERS}'
 """
+
+#: Reload ranges as a DuckDB CTE ``ops`` (markers first), for the jobs built on them.
+RELOAD_RANGES_CTE = _MARKERS_CTE + """
+, s AS (SELECT table_name, export_id, min(lsn) AS start_marker_lsn, arg_min(commit_ts, lsn) AS created_at
+        FROM mk WHERE action = 'EXPORT_START' GROUP BY table_name, export_id),
+ops AS (SELECT s.export_id, s.table_name, s.start_marker_lsn, min(e.lsn) AS end_marker_lsn,
+               CASE WHEN min(e.lsn) IS NOT NULL THEN 'completed' ELSE 'active' END AS status, s.created_at
+        FROM s LEFT JOIN mk e
+          ON e.action = 'EXPORT_END' AND e.table_name = s.table_name AND e.export_id = s.export_id
+         AND e.lsn > s.start_marker_lsn
+        GROUP BY s.export_id, s.table_name, s.start_marker_lsn, s.created_at)
+"""
+
+_DATA_AND_RELOADS_CTE = RELOAD_RANGES_CTE + ", " + _DATA_CHANGES_CTE.strip()[len("WITH "):] + """
+, inside AS (SELECT one.lsn, ops.table_name AS rt, ops.export_id AS rx, one.change_type
+             FROM one JOIN ops ON one.table_name = ops.table_name AND one.lsn > ops.start_marker_lsn
+              AND (ops.end_marker_lsn IS NULL OR one.lsn <= ops.end_marker_lsn))
+"""
+
+#: Data changes outside every reload range, in DuckDB SQL.
+RECONCILE_DELTAS_SQL = _DATA_AND_RELOADS_CTE + """
+SELECT lsn, table_name, change_type, commit_ts, data, old_data FROM one
+WHERE lsn NOT IN (SELECT lsn FROM inside)
+"""
+
+#: Changes inside each reload range by type, in DuckDB SQL.
+RELOAD_DELTA_COUNTS_SQL = _DATA_AND_RELOADS_CTE + """
+SELECT ops.table_name, ops.export_id, ops.status,
+       count(inside.lsn) AS changes,
+       count(inside.lsn) FILTER (WHERE inside.change_type = 'insert') AS inserts,
+       count(inside.lsn) FILTER (WHERE inside.change_type = 'update') AS updates,
+       count(inside.lsn) FILTER (WHERE inside.change_type = 'delete') AS deletes
+FROM ops LEFT JOIN inside ON inside.rt = ops.table_name AND inside.rx IS NOT DISTINCT FROM ops.export_id
+GROUP BY ops.table_name, ops.export_id, ops.status
+"""

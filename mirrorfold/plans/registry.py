@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mirrorfold.functions.lsn import lsn_value_sql
 from mirrorfold.operators import registry as R
-from mirrorfold.plans.changes import mirror_tables, reloads
+from mirrorfold.plans.changes import RELOAD_RANGES_CTE, mirror_tables, reloads
 from mirrorfold.sources import layers
 from mirrorfold.sources.tables import read_input
 
@@ -118,3 +118,34 @@ SELECT t.table_name,
          PARTITION BY p.table_name IS NULL ORDER BY t.est_rows, t.table_name) END AS export_rank
 FROM t LEFT JOIN p ON t.table_name = p.table_name
 """
+
+_TABLE_STATE_CTE = RELOAD_RANGES_CTE + f"""
+, t AS (SELECT table_name FROM mirror_tables
+        WHERE published AND key_columns IS NOT NULL AND len(key_columns) > 0
+          AND table_name <> 'public.ddl_history'),
+fl AS (SELECT table_name,
+              max(CASE WHEN file_type = 'streaming' THEN {lsn_value_sql('end_lsn')} END) AS last_streaming_lsn,
+              count(*) FILTER (WHERE file_type = 'full_reload') AS reload_files
+       FROM file_log GROUP BY table_name),
+act AS (SELECT table_name, arg_max(export_id, start_marker_lsn) AS reload_export_id,
+               max(start_marker_lsn) AS reload_start_lsn
+        FROM ops WHERE status = 'active' GROUP BY table_name),
+st AS (SELECT t.table_name,
+              CASE WHEN act.table_name IS NOT NULL THEN 'reloading'
+                   WHEN coalesce(fl.reload_files, 0) = 0 THEN 'pending_reload' ELSE 'streaming' END AS current_mode,
+              fl.last_streaming_lsn, act.reload_export_id, act.reload_start_lsn
+       FROM t LEFT JOIN fl ON t.table_name = fl.table_name LEFT JOIN act ON t.table_name = act.table_name)
+"""
+
+#: Mode and last streamed position per mirrored table, in DuckDB SQL (adds the change log).
+TABLE_STATE_SQL = _TABLE_STATE_CTE + """
+SELECT table_name, current_mode, last_streaming_lsn, reload_export_id, reload_start_lsn FROM st
+"""
+
+#: Initial-export progress per table, in DuckDB SQL.
+EXPORT_PROGRESS_SQL = _TABLE_STATE_CTE + """
+SELECT table_name, current_mode, count(*) OVER () AS total_tables,
+       sum(CASE WHEN current_mode = 'streaming' THEN 1 ELSE 0 END) OVER () AS streaming_tables,
+       current_mode = 'streaming' AS healthy
+FROM st
+"""

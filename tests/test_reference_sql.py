@@ -34,6 +34,10 @@ CASES = [
     (PC.reload_markers, PC.RELOAD_MARKERS_SQL),
     (PC.reload_operations, PC.RELOAD_OPERATIONS_SQL),
     (PC.typed_user_changes, PC.TYPED_USER_CHANGES_SQL),
+    (PC.reconcile_deltas, PC.RECONCILE_DELTAS_SQL),
+    (PC.reload_delta_counts, PC.RELOAD_DELTA_COUNTS_SQL),
+    (PR.table_state, PR.TABLE_STATE_SQL),
+    (PR.export_progress, PR.EXPORT_PROGRESS_SQL),
 ]
 TABLES = ["person_records", "person_history", "file_log", "app_events", "change_log", "mirror_tables"]
 
