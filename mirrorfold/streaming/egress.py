@@ -31,7 +31,6 @@ from pyspark.sql import types as T
 
 from mirrorfold.functions.lsn import format_lsn, parse_lsn
 from mirrorfold.functions.time import to_utc_wall
-from mirrorfold.session import local_path
 from mirrorfold.operators import changes as C
 from mirrorfold.sources.egress_files import (REGISTRY_SCHEMA, append_registry, file_facts,
                                              read_registry, registry_path)

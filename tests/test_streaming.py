@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import shutil
 
-import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from mirrorfold.functions.time import to_utc_wall
 from mirrorfold.operators import changes as C
 from mirrorfold.plans import changes as PC
+from mirrorfold.session import local_path
 from mirrorfold.sources.egress_files import read_registry, registry_path
 from mirrorfold.sources.files import read_csv_exact
 from mirrorfold.sources.tables import read_input
@@ -20,7 +21,7 @@ from mirrorfold.streaming import egress as S
 
 def _split_source(src: str, out_dir: str, parts: int) -> None:
     table = pq.read_table(src)
-    order = pa.compute.sort_indices(table, sort_keys=[("received_at", "ascending")])
+    order = pc.sort_indices(table, sort_keys=[("received_at", "ascending")])
     table = table.take(order)
     os.makedirs(out_dir)
     size = -(-table.num_rows // parts)
@@ -56,7 +57,7 @@ def test_egress_epochs_replay_and_restart(spark, small_dir, scratch_dir):
     assert again.count() == added.count()
 
     # Losing an epoch's registration (a stop before it was written) redoes that epoch only.
-    shutil.rmtree(S.local_path(f"{registry_path(base)}/epoch=1"))
+    shutil.rmtree(local_path(f"{registry_path(base)}/epoch=1"))
     egress = S.ChangeEgress(spark, base, tables, max_rows=7)
     batch = spark.read.schema(S.CHANGE_LOG_SCHEMA).parquet(f"{src}/part-01.parquet")
     egress.process(batch, 1)
@@ -74,7 +75,7 @@ def test_egress_matches_batch_counts(spark, small_dir, scratch_dir):
                  .groupBy("table_name", "batch_timestamp").agg(F.sum("row_count").alias("n"),
                                                                F.max("end_lsn").alias("last")))
     batches = PC.batch_changes(spark, small_dir).select(
-        "table_name", S.to_utc_wall("batch_start").alias("batch_timestamp"),
+        "table_name", to_utc_wall("batch_start").alias("batch_timestamp"),
         F.col("change_count").alias("n"), F.col("last_lsn").alias("last"))
     assert streaming.exceptAll(batches).isEmpty() and batches.exceptAll(streaming).isEmpty()
     ddl = S.as_result(registry).where(F.col("file_type") == "ddl")
