@@ -450,3 +450,30 @@ SELECT ops.table_name, ops.export_id, ops.status,
 FROM ops LEFT JOIN inside ON inside.rt = ops.table_name AND inside.rx IS NOT DISTINCT FROM ops.export_id
 GROUP BY ops.table_name, ops.export_id, ops.status
 """
+
+#: public.users as a consumer sees it, in DuckDB SQL over ``mirror_users``, ``change_log``
+#: and ``mirror_tables``: the snapshot at the latest completed reload plus later changes.
+CURRENT_USERS_SQL = _DATA_AND_RELOADS_CTE + f"""
+, start AS (SELECT coalesce(max(start_marker_lsn), -1) AS s FROM ops
+            WHERE table_name = '{USERS}' AND status = 'completed'),
+typed AS (SELECT lsn, change_type,
+                 TRY_CAST({_json_text_sql('data', 'id')} AS BIGINT) AS new_id,
+                 TRY_CAST({_json_text_sql('old_data', 'id')} AS BIGINT) AS old_id,
+                 {_json_text_sql('data', 'email')} AS email, {_json_text_sql('data', 'name')} AS name,
+                 try_strptime({_json_text_sql('data', 'created_at')}, '%Y-%m-%d %H:%M:%S.%f') AS created_at,
+                 try_strptime({_json_text_sql('data', 'updated_at')}, '%Y-%m-%d %H:%M:%S.%f') AS updated_at,
+                 TRY_CAST({_json_text_sql('data', 'is_active')} AS BOOLEAN) AS is_active,
+                 {_json_text_sql('data', 'phone')} AS phone
+          FROM one WHERE table_name = '{USERS}' AND lsn > (SELECT s FROM start)),
+ev AS (SELECT id, (SELECT s FROM start) AS lsn, 'set' AS kind, email, name, created_at, updated_at, is_active,
+              CAST(NULL AS VARCHAR) AS phone
+       FROM mirror_users
+       UNION ALL
+       SELECT new_id, lsn, 'set', email, name, created_at, updated_at, is_active, phone FROM typed
+       WHERE change_type IN ('insert', 'update') AND new_id IS NOT NULL
+       UNION ALL
+       SELECT old_id, lsn, 'remove', NULL, NULL, NULL, NULL, NULL, NULL FROM typed
+       WHERE (change_type = 'update' AND old_id <> new_id) OR (change_type = 'delete' AND old_id IS NOT NULL)),
+last AS (SELECT * FROM ev QUALIFY row_number() OVER (PARTITION BY id ORDER BY lsn DESC) = 1)
+SELECT id, email, name, created_at, updated_at, is_active, phone FROM last WHERE kind = 'set'
+"""

@@ -38,8 +38,10 @@ CASES = [
     (PC.reload_delta_counts, PC.RELOAD_DELTA_COUNTS_SQL),
     (PR.table_state, PR.TABLE_STATE_SQL),
     (PR.export_progress, PR.EXPORT_PROGRESS_SQL),
+    (PC.current_users, PC.CURRENT_USERS_SQL),
 ]
-TABLES = ["person_records", "person_history", "file_log", "app_events", "change_log", "mirror_tables"]
+TABLES = ["person_records", "person_history", "file_log", "app_events", "change_log", "mirror_tables",
+          "mirror_users"]
 
 
 def _norm(v):
