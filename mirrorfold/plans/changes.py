@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mirrorfold.functions.lsn import lsn_value_sql, parse_lsn
-from mirrorfold.functions.time import lag_seconds, utc_floor
+from mirrorfold.functions.time import utc_floor
 from mirrorfold.operators import changes as C
 from mirrorfold.operators.ranking import first_per_key
 from mirrorfold.plans.common import DEFAULT_AS_OF
@@ -181,16 +181,20 @@ def export_snapshots(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly commit-to-arrival lag per table, over every delivered change."""
+    """Hourly commit-to-arrival lag per table, over every delivered change.
+
+    Lags are whole microseconds until the final division, so averages are
+    exact sums divided once.
+    """
     raw = read_input(spark, data_dir, "change_log")
     first = first_per_key(raw.select("lsn", "table_name", "commit_ts", "received_at"), ["lsn"], ["received_at"])
-    lag = lag_seconds("received_at", "commit_ts")
-    return (first.withColumn("_lag", lag).withColumn("hour", utc_floor("commit_ts", 3600))
+    lag_us = F.unix_micros("received_at") - F.unix_micros("commit_ts")
+    return (first.withColumn("_lag_us", lag_us).withColumn("hour", utc_floor("commit_ts", 3600))
             .groupBy("table_name", "hour").agg(
                 F.count(F.lit(1)).alias("changes"),
-                F.avg("_lag").alias("avg_lag_seconds"),
-                F.max("_lag").alias("max_lag_seconds"),
-                F.count_if(F.col("_lag") > LATE_SECONDS).alias("late_changes")))
+                (F.avg("_lag_us") / 1_000_000.0).alias("avg_lag_seconds"),
+                (F.max("_lag_us") / 1_000_000.0).alias("max_lag_seconds"),
+                F.count_if(F.col("_lag_us") > LATE_SECONDS * 1_000_000).alias("late_changes")))
 
 
 def change_stream_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -477,3 +481,15 @@ ev AS (SELECT id, (SELECT s FROM start) AS lsn, 'set' AS kind, email, name, crea
 last AS (SELECT * FROM ev QUALIFY row_number() OVER (PARTITION BY id ORDER BY lsn DESC) = 1)
 SELECT id, email, name, created_at, updated_at, is_active, phone FROM last WHERE kind = 'set'
 """
+
+#: Hourly commit-to-arrival lag per table, in DuckDB SQL over ``change_log``.
+REPLICATION_LAG_SQL = f"""
+WITH f AS (SELECT table_name, commit_ts, received_at FROM change_log
+           QUALIFY row_number() OVER (PARTITION BY lsn ORDER BY received_at) = 1),
+l AS (SELECT table_name, make_timestamp(epoch_us(commit_ts) // 3600000000 * 3600000000) AS hour,
+             epoch_us(received_at) - epoch_us(commit_ts) AS lag_us FROM f)
+SELECT table_name, hour, count(*) AS changes, avg(lag_us) / 1000000.0 AS avg_lag_seconds,
+       max(lag_us) / 1000000.0 AS max_lag_seconds,
+       count(*) FILTER (WHERE lag_us > {LATE_SECONDS * 1_000_000}) AS late_changes
+FROM l GROUP BY table_name, hour
+"""

@@ -39,6 +39,7 @@ CASES = [
     (PR.table_state, PR.TABLE_STATE_SQL),
     (PR.export_progress, PR.EXPORT_PROGRESS_SQL),
     (PC.current_users, PC.CURRENT_USERS_SQL),
+    (PC.replication_lag, PC.REPLICATION_LAG_SQL),
 ]
 TABLES = ["person_records", "person_history", "file_log", "app_events", "change_log", "mirror_tables",
           "mirror_users"]
