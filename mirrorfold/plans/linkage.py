@@ -268,6 +268,20 @@ def cluster_at_thresholds(spark: SparkSession, data_dir: str,
     return connected_components(vertices, edges, by=["threshold"]).select("threshold", "unique_id", "cluster_id")
 
 
+def cluster_size_distribution(spark: SparkSession, data_dir: str,
+                              thresholds=REPORT_THRESHOLDS) -> DataFrame:
+    """Number of clusters of each size at each threshold, to spot over-merging.
+
+    One row per (threshold, cluster_size) with ``clusters`` and ``records``
+    (clusters times size); the records column sums to the record count at
+    every threshold.
+    """
+    clusters = cluster_at_thresholds(spark, data_dir, thresholds)
+    sizes = clusters.groupBy("threshold", "cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return (sizes.groupBy("threshold", "cluster_size")
+            .agg(F.count(F.lit(1)).alias("clusters"), F.sum("cluster_size").cast("bigint").alias("records")))
+
+
 def match_weights_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per comparison level: trained m, u and weight, and the scored pairs at that level."""
     model, _ = train_model(spark, data_dir)

@@ -255,3 +255,13 @@ def test_resolution_quality_on_labels(spark, mid_dir):
 def test_jaro_on_unicode_text():
     # Only s, g and l agree: accented letters are different code points.
     assert jaro("sügölïö", "sugolio") == pytest.approx((3 / 7 + 3 / 7 + 1) / 3)
+
+
+def test_cluster_size_distribution_accounts_for_every_record(spark, small_dir):
+    dist = P.cluster_size_distribution(spark, small_dir).collect()
+    n = P.person_records(spark, small_dir).count()
+    by_threshold = {}
+    for r in dist:
+        assert r.records == r.clusters * r.cluster_size
+        by_threshold[r.threshold] = by_threshold.get(r.threshold, 0) + r.records
+    assert set(by_threshold) == set(P.REPORT_THRESHOLDS) and all(v == n for v in by_threshold.values())
