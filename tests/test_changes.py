@@ -263,3 +263,21 @@ def test_out_of_order_matches_all_pairs(spark, bucket):
     for lsn, table, ts in rows:
         want = any(t == table and r > ts and other < lsn for other, t, r in rows)
         assert got[lsn] == want
+
+
+def test_snapshot_export_round_trips_and_registers(spark, odd_dir, scratch_dir):
+    from mirrorfold.sources.egress_files import read_registry
+    from mirrorfold.sources.files import read_csv_exact
+    base = f"{scratch_dir}/snap"
+    manifest = PC.export_snapshots(spark, odd_dir, base=base).collect()
+    source = spark.read.parquet(f"{odd_dir}/mirror_users.parquet")
+    assert manifest[0].row_count == source.count()
+    assert manifest[0].column_names == source.columns and manifest[0].primary_key == ["id"]
+    registry = read_registry(spark, base).collect()
+    assert {r.file_type for r in registry} == {"full_reload"}
+    assert sum(r.row_count for r in registry) == source.count() and all(r.sha256 for r in registry)
+    text = read_csv_exact(spark, [r.file_path for r in registry], source.columns)
+    back = text.select(*[
+        (F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")) if source.schema[c].dataType.simpleString()
+         == "timestamp_ntz" else F.col(c).cast(source.schema[c].dataType)).alias(c) for c in source.columns])
+    assert back.exceptAll(source).isEmpty() and source.exceptAll(back).isEmpty()
