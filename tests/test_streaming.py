@@ -110,3 +110,29 @@ def test_processing_time_trigger_exports_the_same(spark, small_dir, scratch_dir)
     key = ["table_name", "batch_timestamp", "file_type", "chunk", "end_lsn", "row_count", "has_ddl"]
     assert once.select(*key).exceptAll(timed.select(*key)).isEmpty()
     assert timed.select(*key).exceptAll(once.select(*key)).isEmpty()
+
+
+def test_verify_finds_changed_missing_and_unregistered_files(spark, small_dir, scratch_dir):
+    from mirrorfold.plans.egress import verify_registry
+    tables = read_input(spark, small_dir, "mirror_tables")
+    base = f"{scratch_dir}/egress"
+    registry = S.run_change_egress(spark, small_dir, "change_log.parquet", tables, base)
+    paths = [r.file_path for r in registry.where(F.col("file_type") == "streaming").orderBy("file_path")
+             .select("file_path").limit(2).collect()]
+    changed, missing = local_path(paths[0]), local_path(paths[1])
+    # Deliberately corrupted and removed files, made by this test in its own folder.
+    with open(changed, "ab") as f:
+        f.write(b"not part of the file")
+    # The local file system keeps a checksum beside each file and would refuse
+    # the altered one outright; drop it so the registry comparison is tested.
+    sidecar = os.path.join(os.path.dirname(changed), "." + os.path.basename(changed) + ".crc")
+    if os.path.exists(sidecar):
+        os.remove(sidecar)
+    os.remove(missing)
+    extra = local_path(f"{base}/files/epoch=0/streaming/stray.csv.gz")
+    with open(extra, "wb") as f:
+        f.write(b"made up for the test")
+    status = {local_path(r.file_path): r.status
+              for r in verify_registry(spark, read_registry(spark, base), f"{base}/files").collect()}
+    assert status[changed] == "partial" and status[missing] == "missing" and status[extra] == "unregistered"
+    assert sum(1 for s in status.values() if s == "ok") == registry.count() - 2
