@@ -281,3 +281,39 @@ def test_snapshot_export_round_trips_and_registers(spark, odd_dir, scratch_dir):
         (F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")) if source.schema[c].dataType.simpleString()
          == "timestamp_ntz" else F.col(c).cast(source.schema[c].dataType)).alias(c) for c in source.columns])
     assert back.exceptAll(source).isEmpty() and source.exceptAll(back).isEmpty()
+
+
+def test_load_app_events_matches_pandas(spark, odd_dir):
+    from mirrorfold.plans import events as PE
+    from mirrorfold.plans.common import DEFAULT_AS_OF
+    ev = pd.read_parquet(f"{odd_dir}/app_events.parquet")
+    ev = ev.astype(object).where(ev.notna(), None)
+
+    def valid_json(t):
+        try:
+            json.loads(t)
+            return True
+        except ValueError:
+            return False
+    kept = {}
+    generated = 0
+    for r in ev.itertuples(index=False):
+        if r.user_id is None or r.event_type is None or len(r.event_type) > 100:
+            continue
+        if r.properties is not None and not valid_json(r.properties):
+            continue
+        if r.event_id is None:
+            generated += 1
+            continue
+        t = r.event_time if r.event_time is not None else DEFAULT_AS_OF
+        key = (pd.Timestamp(t).tz_convert("UTC"), int(r.user_id), r.event_type,
+               r.properties is None, r.properties or "")
+        if r.event_id not in kept or key < kept[r.event_id][0]:
+            kept[r.event_id] = (key, r)
+    events, quarantine = PE.loaded_events(spark, odd_dir)
+    rows = events.collect()
+    got = {r.event_id: (r.user_id, r.event_type, r.properties) for r in rows if not r.id_generated}
+    want = {k: (int(v[1].user_id), v[1].event_type, v[1].properties) for k, v in kept.items()}
+    assert got == want
+    assert sum(1 for r in rows if r.id_generated) == generated
+    assert len({r.event_id for r in rows}) == len(rows)
