@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from mirrorfold.functions.lsn import parse_lsn
 from mirrorfold.functions.time import json_ts_ntz, json_ts_utc, utc_floor
-from mirrorfold.operators.joins import broadcast_if_small
 from mirrorfold.operators.ranking import first_per_key, rank_in_order
 
 #: Change types that carry data; anything else (such as DDL events) is not published.
@@ -290,7 +289,7 @@ def reconcile_deltas(changes: DataFrame, reloads: DataFrame, strategy: str = "di
     ``start < lsn <= end`` (no upper bound while active). ``discard`` drops
     those changes, ``apply`` keeps every change, ``validate`` returns the
     per-reload counts of :func:`reload_delta_counts`. Reload ranges come from
-    markers and are broadcast once counted small.
+    markers; adaptive execution broadcasts them when their measured size allows.
     """
     if strategy == "apply":
         return changes
@@ -298,13 +297,13 @@ def reconcile_deltas(changes: DataFrame, reloads: DataFrame, strategy: str = "di
         return reload_delta_counts(changes, reloads)
     if strategy != "discard":
         raise ValueError(f"unknown strategy {strategy!r}")
-    ranges = broadcast_if_small(_reload_ranges(reloads))
+    ranges = _reload_ranges(reloads)
     return changes.join(ranges, on=_inside_reload(changes, ranges), how="left_anti")
 
 
 def reload_delta_counts(changes: DataFrame, reloads: DataFrame) -> DataFrame:
     """Per reload: the changes inside its range, in total and by type (0 when none)."""
-    ranges = broadcast_if_small(_reload_ranges(reloads))
+    ranges = _reload_ranges(reloads)
     inside = changes.join(ranges, on=_inside_reload(changes, ranges), how="inner")
     ct = F.col("change_type")
     counts = inside.groupBy("_rt", "_rx").agg(

@@ -4,17 +4,12 @@
 shuffle: a key holding a third of all rows costs one partial row per input
 partition, not a third of the data in one task.
 
-``rank_in_order`` numbers rows 1, 2, ... within groups. Groups up to a size
-bound (counted first, map-side) use a window function; a group above it would
-be one huge task, so its rows are range-partitioned on (group, order), which
-splits it across many tasks, and each row's number is its position inside its
-partition plus the count of the group's rows in earlier partitions. Only that
-per-partition count table (one row per group and partition) is joined back.
-
-The position comes from ``monotonically_increasing_id``, whose value depends
-on the partition layout, so the numbered rows are checkpointed once to the
-shared checkpoint folder: the counts and the rows joined to them are then read
-from the same materialised copy, and a lost executor cannot renumber them.
+``running_total`` sums a value in order within groups, and ``rank_in_order``
+numbers rows 1, 2, ... with it. Rows are range-partitioned on (group, order), so
+a group of any size is spread over as many tasks as it needs. Each row gets the
+sum inside its own range plus the group's sums of all earlier ranges; only that
+small table (one row per group and range) is joined back. The ranges are written
+once to the shared checkpoint folder, so both sides see the same layout.
 """
 
 from __future__ import annotations
@@ -23,9 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mirrorfold.session import ensure_checkpoint_dir
-
-_LOW_BITS = (1 << 33) - 1
+from mirrorfold.session import materialize
 
 
 def _as_cols(cols) -> list[Column]:
@@ -49,60 +42,40 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str | Column]) ->
             .select(*df.columns))
 
 
-#: Largest group numbered by a plain window function (one task per group).
-WINDOW_MAX_ROWS = 2_000_000
+def running_total(df: DataFrame, value: str | Column, order: list[str],
+                  groups: list[str] | None = None, name: str = "total",
+                  num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` up to and including each row, in ``order``.
+
+    ``order`` must be unique within a group of ``groups``. NULL group values
+    form one group.
+    """
+    groups = list(groups or [])
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.withColumn("_value", value if isinstance(value, Column) else F.col(value))
+    ranged = materialize(ranged.repartitionByRange(n, *groups, *order)
+                         .withColumn("_part", F.spark_partition_id()), "ranges")
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(*groups, "_part").agg(F.sum("_value").alias("_sum"))
+               .select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],
+                       F.col("_part").alias("_p"),
+                       F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset")))
+    within = (Window.partitionBy("_part", *groups).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = ranged.withColumn("_within", F.sum("_value").over(within))
+    same = F.col("_part") == F.col("_p")
+    for i, g in enumerate(groups):
+        same = same & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    return (summed.join(offsets, on=same)
+            .select(*df.columns, (F.col("_offset") + F.col("_within")).alias(name)))
 
 
 def rank_in_order(df: DataFrame, order: list[str], groups: list[str] | None = None,
-                  name: str = "rank", num_partitions: int | None = None,
-                  window_max_rows: int = WINDOW_MAX_ROWS) -> DataFrame:
+                  name: str = "rank", num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... in ``order`` within each group of ``groups``.
 
     ``order`` must be a total order within a group (unique), which makes the
     numbering deterministic and safe to recompute after a lost task.
     """
-    groups = list(groups or [])
-    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_group_rows"))
-    big = sizes.where(F.col("_group_rows") > window_max_rows).drop("_group_rows")
-    numbered = F.row_number().over(Window.partitionBy(*groups).orderBy(*order)).alias(name)
-    if big.limit(1).count() == 0:
-        return df.select("*", numbered)
-    if not groups:
-        return _rank_by_ranges(df, order, groups, name, num_partitions)
-    keys = [F.col(g).eqNullSafe(F.col(f"_b{i}")) for i, g in enumerate(groups)]
-    cond = keys[0]
-    for k in keys[1:]:
-        cond = cond & k
-    # At most rows / window_max_rows groups exceed the bound, so the list is small.
-    big = F.broadcast(big.select(*[F.col(g).alias(f"_b{i}") for i, g in enumerate(groups)]))
-    small = df.join(big, on=cond, how="left_anti").select("*", numbered)
-    large = df.join(big, on=cond, how="left_semi")
-    return small.unionByName(_rank_by_ranges(large, order, groups, name, num_partitions))
-
-
-def _rank_by_ranges(df: DataFrame, order: list[str], groups: list[str], name: str,
-                    num_partitions: int | None) -> DataFrame:
-    keys = groups + list(order)
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = (ranged.withColumn("_part", F.shiftright("_mid", 33))
-              .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
-    ensure_checkpoint_dir(spark)
-    ranged = ranged.checkpoint(eager=True)
-    stats = (ranged.groupBy(*groups, "_part")
-             .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos")))
-    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    stats = stats.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],
-                         F.col("_part").alias("_p"), "_offset", "_first_pos")
-    cond = [ranged["_part"] == stats["_p"]]
-    cond += [ranged[g].eqNullSafe(stats[f"_g{i}"]) for i, g in enumerate(groups)]
-    joined = ranged.join(stats, on=cond, how="inner")
-    return (joined.withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first_pos") + 1)
-                              .cast("int"))
-            .drop("_mid", "_part", "_pos", "_offset", "_first_pos", "_p",
-                  *[f"_g{i}" for i in range(len(groups))]))
+    ranked = running_total(df, F.lit(1), order, groups, name, num_partitions)
+    return ranked.withColumn(name, F.col(name).cast("int"))

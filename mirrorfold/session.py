@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session settings every job relies on: UTC wall clock, ANSI semantics and
 #: adaptive execution (runtime coalescing and skew-join splitting).
@@ -53,6 +53,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    Cuts lineage like ``checkpoint()``, but computes the rows once instead of
+    twice and compresses them. Values that depend on the partition layout are
+    fixed from here on, so a lost executor cannot change them.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables and files that jobs write.
 

@@ -92,13 +92,10 @@ def test_rank_in_order_equals_window(spark):
     rows = [(i % 3 if i < 900 else 9, (i * 7919) % 10007) for i in range(1000)]
     df = spark.createDataFrame(rows, "g int, v int")
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy("v")))
-    # 200 sends the three 300-row groups through range partitioning and keeps
-    # the 100-row group on the window path; 10 ** 6 keeps all on the window path.
-    for bound in (200, 10 ** 6):
-        ranked = rank_in_order(df, ["v"], groups=["g"], num_partitions=7, window_max_rows=bound)
-        assert ranked.exceptAll(want.select(*ranked.columns)).isEmpty()
-        assert ranked.count() == 1000
-    whole = rank_in_order(df, ["g", "v"], num_partitions=5, window_max_rows=10)
+    ranked = rank_in_order(df, ["v"], groups=["g"], num_partitions=7)
+    assert ranked.exceptAll(want.select(*ranked.columns)).isEmpty()
+    assert ranked.count() == 1000
+    whole = rank_in_order(df, ["g", "v"], num_partitions=5)
     want_whole = df.withColumn("rank", F.row_number().over(Window.orderBy("g", "v")))
     assert whole.exceptAll(want_whole.select(*whole.columns)).isEmpty()
 
