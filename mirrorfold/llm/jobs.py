@@ -12,6 +12,7 @@ from mirrorfold.llm.passage_dedup import remove_repeated_passages
 from mirrorfold.llm.quality_outliers import quality_verdicts
 from mirrorfold.llm.sharding import kd_shards
 from mirrorfold.llm.shingle_join import shingle_components
+from mirrorfold.llm.text_scores import score_documents
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,6 +36,12 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality_verdicts(read_documents(spark, sf_dir))
 
 
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language model scores of every document, learned from four fifths of them."""
+    scores = score_documents(read_documents(spark, sf_dir), learn="crc32(encode(string(doc_id), 'utf-8')) % 5 <> 1")
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_shards(spark: SparkSession, sf_dir: str, shards: int = 24) -> DataFrame:
     """A shard and a place in it for every document; shards have nearly equal bytes."""
     placed = kd_shards(read_documents(spark, sf_dir), shards)

@@ -192,9 +192,9 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
                              F.first("outline").alias("outline")), "nodes")
     postings = (docs.where("doc_id is not null")
                 .mapInArrow(_postings(width, percent, keys[order], counts), "shingle long, set_id long"))
-    lists = (postings.groupBy("shingle").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"))
-             .where("pivot < last").drop("last"))
-    members = materialize(postings.join(lists, on="shingle").distinct(), "members")
+    lists = materialize(postings.groupBy("shingle").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"))
+                        .where("pivot < last").drop("last"), "lists")  # written, so that the join can split a long list
+    members = materialize(postings.join(lists, on="shingle"), "members").distinct()
 
     # First each list's members with one of them, then those not yet connected.
     stars = members.where("set_id <> pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
@@ -221,7 +221,7 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
     parts = nodes.join(connected(links), on="set_id", how="left").select(
         "set_id", "doc_id", F.coalesce("cluster_id", "set_id").alias("part"))
     smallest = parts.groupBy("part").agg(F.min("doc_id").alias("component_id"))
-    labels = parts.join(smallest, on="part").select("set_id", "component_id")
+    labels = materialize(parts.join(smallest, on="part").select("set_id", "component_id"), "labels")
     return (known.join(labels, on="set_id", how="left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNull(), None).when(F.col("n_shingles") == 0, F.col("doc_id"))
