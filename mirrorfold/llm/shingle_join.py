@@ -19,6 +19,7 @@ size. Nothing is capped or sampled, so no link is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from mirrorfold.session import materialize
 
 #: Bins of the outline that rules out most pairs before their sets are read.
 BINS = 128
+#: Members of a list compared in one task; longer lists are cut into cells.
+TILE = 4096
 
 
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
@@ -139,6 +142,47 @@ def _may_link(percent: int):
     return run
 
 
+def _unconnected(percent: int):
+    """Pairs of one list (or one cell of a long one) that are not connected yet and may link.
+
+    Rows come sorted by list. Members of the largest connected part are compared
+    with the others only.
+    """
+    def pairs(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        ids, part, n = (rows.column(c).to_numpy() for c in ("set_id", "part", "n_shingles"))
+        bins = np.frombuffer(b"".join(rows.column("outline").to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+        cell = np.stack([rows.column("shingle").to_numpy(), *(c.to_numpy() for c in rows.column("cell").combine_chunks().flatten())])
+        edges = np.append(np.flatnonzero(np.append(True, (cell[:, 1:] != cell[:, :-1]).any(0))), len(ids))
+        for start, end in zip(edges, edges[1:], strict=False):
+            if (part[start:end] == part[start]).all():
+                continue
+            here = slice(start, end)
+            values, counts = np.unique(part[here], return_counts=True)
+            for i in start + np.flatnonzero(part[here] != values[counts.argmax()]):
+                near = (100 + percent) * np.abs(bins[here] - bins[i]).sum(1) <= (100 - percent) * (n[here] + n[i])
+                found = ids[here][near & (part[here] != part[i])]
+                if len(found):
+                    yield np.minimum(found, ids[i]), np.maximum(found, ids[i])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            if batch is not None and not batch.num_rows:
+                continue
+            ready, tail = held, []
+            if batch is not None:  # the last list may go on in the next batch
+                shingle = batch.column("shingle").to_numpy()
+                cut = int(np.searchsorted(shingle, shingle[-1]))
+                ready, tail = [*held, batch.slice(0, cut)] if cut else [], [batch.slice(cut)] if cut else [*held, batch]
+                if not cut and held and held[-1].column("shingle")[-1].as_py() != shingle[0]:
+                    ready, tail = held, [batch]
+            held = tail
+            found = list(pairs(pa.Table.from_batches(ready))) if ready else []
+            if found:
+                yield pa.record_batch({"a": np.concatenate([f[0] for f in found]), "b": np.concatenate([f[1] for f in found])})
+    return run
+
+
 def _probe(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,18 +248,16 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
         ends = edges.select(F.col("a").alias("set_id")).union(edges.select("b")).distinct()
         return connected_components(ends, edges.select(F.col("a").alias("src"), F.col("b").alias("dst")), "set_id")
 
-    labelled = (members.join(nodes.select("set_id", "n_shingles"), on="set_id")
-                .join(connected(links), on="set_id", how="left")
-                .select("shingle", "set_id", "pivot", "n_shingles", F.coalesce("cluster_id", "set_id").alias("part")))
-    open_lists = (labelled.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("k"))
-                  .where("p < q and k > 2").select("shingle"))
-    left = materialize(labelled.join(open_lists, on="shingle", how="left_semi"), "left")
-    x, y = left.alias("x"), left.alias("y")
-    rest = x.join(y, on=(F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.set_id") < F.col("y.set_id"))
-                  & (F.col("x.part") != F.col("y.part")) & (F.col("x.set_id") != F.col("x.pivot"))
-                  & (F.col("x.n_shingles") * 100 >= F.col("y.n_shingles") * percent)
-                  & (F.col("y.n_shingles") * 100 >= F.col("x.n_shingles") * percent))
-    rest = rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+    labelled = materialize(members.join(connected(links), on="set_id", how="left")
+                           .select("shingle", "set_id", F.coalesce("cluster_id", "set_id").alias("part")), "labelled")
+    tiles = (labelled.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("k"))
+             .where("p < q and k > 2").select("shingle", F.ceil(F.col("k") / TILE).cast("int").alias("tiles")))
+    own = F.pmod("set_id", "tiles")
+    cells = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: F.struct(F.least(own, t), F.greatest(own, t)))
+    left = (labelled.join(tiles, on="shingle").withColumn("cell", F.explode(cells))
+            .join(nodes.select("set_id", "n_shingles", "outline"), on="set_id").drop("tiles"))
+    rest = (left.repartition("shingle", "cell").sortWithinPartitions("shingle", "cell")
+            .mapInArrow(_unconnected(percent), "a long, b long").distinct())
     links = links.union(_links(docs, nodes, rest, width, percent))
 
     parts = nodes.join(connected(links), on="set_id", how="left").select(

@@ -29,7 +29,7 @@ def brute(rows, width, percent):
     for i, a in enumerate(ids):
         for b in ids[i + 1:]:
             x, y = sets[a], sets[b]
-            if x and y and 100 * len(x & y) >= percent * len(x | y):
+            if min(len(x), len(y)) * 100 >= percent * max(len(x), len(y), 1) and 100 * len(x & y) >= percent * len(x | y):
                 p, q = sorted((find(a), find(b)))
                 label[q] = p
     return {d: (len(s), find(d)) for d, s in sets.items()}
