@@ -69,12 +69,12 @@ def _send_rare(model: RecurrentModel, buckets: int):
             for b in np.flatnonzero(np.diff(edges)):
                 part = order[edges[b]:edges[b + 1]]
                 text, length = np.unique(owners[part], return_counts=True)
-                rows.append((int(b), words[part].tobytes(), times[part].astype(np.uint32).tobytes(), spelled[part].tobytes(), keys[text].tobytes(),
+                rows.append((int(b), int(keys[0]), words[part].tobytes(), times[part].astype(np.uint32).tobytes(), spelled[part].tobytes(), keys[text].tobytes(),
                              length.astype(np.uint32).tobytes(), learn[text].tobytes()))
             if rows:
                 columns = list(zip(*rows, strict=True))
-                yield pa.record_batch({"bucket": pa.array(columns[0], pa.int32()), **{
-                    c: pa.array(v, pa.binary()) for c, v in zip(("words", "times", "spelled", "keys", "lengths", "learn"), columns[1:], strict=True)}})
+                yield pa.record_batch({"bucket": pa.array(columns[0], pa.int32()), "slice": pa.array(columns[1], pa.int64()), **{
+                    c: pa.array(v, pa.binary()) for c, v in zip(("words", "times", "spelled", "keys", "lengths", "learn"), columns[2:], strict=True)}})
     return run
 
 
@@ -82,8 +82,9 @@ def _count_rare(all_other: float):
     """Sum up each text's words of one bucket; ``all_other`` is the number of other words in training texts.
 
     ``logs`` adds up log10(c + 0.5), ``known`` the words that occur in training
-    texts and ``chosen`` log10 of the words' probabilities among other words. A
-    row without key has the number of distinct words.
+    texts and ``chosen`` log10 of the words' probabilities among other words. They
+    go back to the slice that sent them in one row. A row without slice has the
+    number of distinct words.
     """
     def run(table: pa.Table) -> pa.Table:
         def column(name: str, kind) -> np.ndarray:
@@ -98,11 +99,24 @@ def _count_rare(all_other: float):
         known = np.add.reduceat((counts > 0)[word] * times, starts)
         share = SEEN * counts[word] / max(all_other, 1.0) + (1 - SEEN) * 10.0 ** spelled.astype(float)
         chosen = np.add.reduceat(np.log10(np.maximum(share, 1e-300)) * times, starts)
-        return pa.table({"key": pa.array([*keys.tolist(), None], pa.int64()), "logs": np.append(logs, 0.0),
-                         "known": np.append(known, (counts > 0).sum()).astype(np.int64), "chosen": np.append(chosen, 0.0)})
+        out = np.stack([keys.view(float), logs, known, chosen], 1)
+        texts = np.cumsum([len(k) // 8 for k in table.column("keys").to_pylist()])
+        distinct = np.array([[np.nan, 0, (counts > 0).sum(), 0]])
+        return pa.table({"slice": pa.array([*table.column("slice").to_pylist(), None], pa.int64()),
+                         "sums": [part.tobytes() for part in [*np.split(out, texts[:-1]), distinct]]})
     return run
 
 
+def _add_up(table: pa.Table) -> pa.Table:
+    """One row per text of a slice from the sums of all buckets; the number of distinct words has no key."""
+    sums = np.frombuffer(b"".join(table.column("sums").to_pylist())).reshape(-1, 4)
+    if table.column("slice")[0].as_py() is None:
+        return pa.table({"key": pa.array([None], pa.int64()), "logs": [0.0], "known": [int(sums[:, 2].sum())], "chosen": [0.0]})
+    keys, at = np.unique(np.ascontiguousarray(sums[:, 0]).view(np.int64), return_inverse=True)
+    return pa.table({"key": keys, "logs": np.bincount(at, sums[:, 1]), "known": np.bincount(at, sums[:, 2]).astype(np.int64),
+                     "chosen": np.bincount(at, sums[:, 3])})
+
+
 def _score(model: RecurrentModel, counts: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs, known = np.log10(counts + 0.5), counts > 0
@@ -143,8 +157,9 @@ def score_documents(docs: DataFrame, learn: str = "true", sample_bytes: int = 6_
         counts[r.id] = r.n
     all_other, counts[OTHER] = counts[OTHER], 0
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (every or 0) // TASK_BYTES)
-    packets = docs.mapInArrow(_send_rare(model, buckets), "bucket int, words binary, times binary, spelled binary, keys binary, lengths binary, learn binary")
-    rare = materialize(packets.groupBy("bucket").applyInArrow(_count_rare(all_other), "key long, logs double, known long, chosen double")
+    packets = docs.mapInArrow(_send_rare(model, buckets), "bucket int, slice long, words binary, times binary, spelled binary, keys binary, lengths binary, learn binary")
+    rare = materialize(packets.groupBy("bucket").applyInArrow(_count_rare(all_other), "slice long, sums binary")
+                       .groupBy("slice").applyInArrow(_add_up, "key long, logs double, known long, chosen double")
                        .groupBy("key").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("logs", "known", "chosen")]), "rare")
     scored = materialize(docs.mapInArrow(
         _score(model, counts), "doc_id long, learn boolean, key long, n_tokens long, logs double, known long, score double"), "scores")
