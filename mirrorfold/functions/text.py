@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # spaces, line and paragraph separators).
 _EDGE_SPACE = r"^[\p{IsWhite_Space}]+|[\p{IsWhite_Space}]+$"
 # A date written as four-digit year, two-digit month and two-digit day.
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:

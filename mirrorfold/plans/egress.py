@@ -128,9 +128,8 @@ def verify_files(spark: SparkSession, data_dir: str, base: str | None = None) ->
 def recovery_report(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """What a restart must do: each interrupted reload's action, and the newest recent file.
 
-    A reload is interrupted when the stopped egress registered its START but
-    not its END (its END lies beyond the table's registered position, or is
-    absent). Its action is ``complete`` when the change log holds the END,
+    A reload is interrupted when it is still active (no END in the change log), or
+    when its END lies beyond what the stopped egress registered for the table. Its action is ``complete`` when the change log holds the END,
     ``resume`` when full-reload files were registered for it, else
     ``restart``. The newest file is the latest registry row created within an
     hour before ``now`` (default: the registry's last write).
@@ -138,8 +137,7 @@ def recovery_report(spark: SparkSession, data_dir: str, now: dt.datetime | None
     fl = read_input(spark, data_dir, "file_log")
     pos = R.positions(fl)
     ops = reloads(spark, data_dir).join(pos, on="table_name", how="left")
-    interrupted = ops.where(F.col("position").isNotNull() & (F.col("start_marker_lsn") <= F.col("position"))
-                            & (F.col("end_marker_lsn").isNull() | (F.col("end_marker_lsn") > F.col("position"))))
+    interrupted = ops.where("end_marker_lsn is null or position is null or end_marker_lsn > position")
     reload_files = (fl.where(F.col("file_type") == R.FULL_RELOAD).groupBy("table_name")
                     .agg(F.max("batch_timestamp").alias("_last_reload_file")))
     created = F.col("created_at").cast("timestamp_ntz")

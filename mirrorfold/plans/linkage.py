@@ -24,7 +24,7 @@ from mirrorfold.plans.common import fail_if
 from mirrorfold.plans.warehouse import build_dim_person
 from mirrorfold.session import ensure_checkpoint_dir, new_run_dir
 from mirrorfold.sources import files, layers
-from mirrorfold.sources.tables import read_input
+from mirrorfold.sources.tables import input_version, read_input
 
 #: Probability at or above which a scored pair links two records into one cluster.
 CLUSTER_THRESHOLD = 0.9
@@ -39,11 +39,16 @@ MIN_MATCH_WEIGHT = -10.0
 #: Random pairs drawn to estimate u.
 U_SAMPLE_PAIRS = 300_000
 
+#: Results kept for later jobs of a session, by the version of the input files.
 _MODELS: dict = {}
 _U_ROWS: dict = {}
 _SCORED: dict = {}
 
 
+def _version(spark: SparkSession, data_dir: str) -> tuple:
+    return (spark.sparkContext.applicationId, data_dir, *input_version(spark, data_dir, "person_records"))
+
+
 def person_records(spark: SparkSession, data_dir: str, label: bool = False) -> DataFrame:
     """Records to match; with ``label`` the true ``cluster`` column rides along."""
     raw = read_input(spark, data_dir, "person_records", with_file_order=True)
@@ -87,7 +92,7 @@ def estimate_prior(spark: SparkSession, data_dir: str) -> DataFrame:
 def u_rows(spark: SparkSession, data_dir: str, sample_pairs: int = U_SAMPLE_PAIRS,
            records: DataFrame | None = None) -> list:
     """The u table (one row per column and level), computed once per session and folder."""
-    key = (spark.sparkContext.applicationId, data_dir, sample_pairs)
+    key = (*_version(spark, data_dir), sample_pairs)
     if key not in _U_ROWS:
         records = records if records is not None else person_records(spark, data_dir)
         _U_ROWS[key] = L.estimate_u(records, target_pairs=sample_pairs).collect()
@@ -159,7 +164,7 @@ def train_model(spark: SparkSession, data_dir: str, sample_pairs: int = U_SAMPLE
     ``sessions`` lists, per training rule, the learned columns, EM rounds and
     the session's own p.
     """
-    key = (spark.sparkContext.applicationId, data_dir, sample_pairs)
+    key = (*_version(spark, data_dir), sample_pairs)
     if key in _MODELS:
         return _MODELS[key]
     records = person_records(spark, data_dir).cache()
@@ -210,7 +215,7 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     one checkpointed copy lets them all read the same pairs, as clustering at
     several thresholds reuses one set of edges.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = _version(spark, data_dir)
     if key not in _SCORED:
         model, _ = train_model(spark, data_dir)
         records = L.with_term_frequencies(person_records(spark, data_dir))
@@ -232,11 +237,17 @@ def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confident_matches(spark: SparkSession, data_dir: str, examples: int = CONFIDENT_EXAMPLES) -> DataFrame:
-    """The number of pairs with probability over 0.9, beside a few of them as examples."""
+    """The number of pairs with probability over 0.9, beside a few of them as examples.
+
+    Without any such pair, one row says 0 and has no example.
+    """
     confident = _scored(spark, data_dir).where(F.col("match_probability") > CONFIDENT_PROBABILITY)
     total = confident.count()
-    return (confident.orderBy(F.desc("match_probability"), "unique_id_l", "unique_id_r").limit(examples)
-            .select(F.lit(total).cast("bigint").alias("confident_pairs"),
+    listed = (confident.orderBy(F.desc("match_probability"), "unique_id_l", "unique_id_r").limit(examples)
+              .withColumn("confident_pairs", F.lit(total)))
+    counted = spark.range(1).select(F.lit(total).alias("confident_pairs"))
+    return (counted.join(listed, on="confident_pairs", how="left")
+            .select(F.col("confident_pairs").cast("bigint").alias("confident_pairs"),
                     "unique_id_l", "unique_id_r", "match_probability", "match_weight",
                     "first_name_l", "first_name_r", "surname_l", "surname_r", "email_l", "email_r"))
 

@@ -34,6 +34,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str,
     return df
 
 
+def input_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Changes whenever a file of the table does: a hash of all paths, sizes and times."""
+    files = spark.read.parquet(table_path(data_dir, name)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
+
+
 def file_order() -> list[Column]:
     """Sort keys that reproduce file order: by file, then by row position."""
     return [F.col(FILE_PATH), F.col(ROW_INDEX)]
