@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mirrorfold.functions.ddl import apply_actions, column_actions
+from mirrorfold.functions.json import is_json, json_field
 from mirrorfold.functions.lsn import parse_lsn
 from mirrorfold.functions.time import json_ts_ntz, json_ts_utc, utc_floor
 from mirrorfold.operators.ranking import first_per_key, rank_in_order
@@ -103,19 +105,30 @@ def select_changes(changes: DataFrame, tables: DataFrame,
 def copy_order() -> list[Column]:
     """Order among deliveries of one LSN: earliest arrival first; between copies
     that arrived together, one with its row images before one without, then by
-    text, so the choice never depends on arrival order."""
-    return [F.col("received_at"), F.col("data").isNull(), F.col("data"),
-            F.col("old_data").isNull(), F.col("old_data"), F.col("commit_ts"), F.col("change_type")]
+    a hash of the content, so the choice never depends on arrival order."""
+    return [F.col("received_at"), F.col("data").isNull(), F.col("old_data").isNull(), F.col("commit_ts"),
+            F.xxhash64("table_name", "change_type", "data", "old_data")]
 
 
-def one_per_lsn(changes: DataFrame) -> DataFrame:
-    """One row per numeric LSN: the copy with the earliest arrival (ties broken by content)."""
-    return first_per_key(changes.where(F.col("lsn").isNotNull()), ["lsn"], copy_order())
+def one_per_lsn(changes: DataFrame, columns: list[str] | None = None, table: str | None = None) -> DataFrame:
+    """One row per numeric LSN: the copy with the earliest arrival (ties broken by content).
+
+    Name the ``columns`` a job needs, and the ``table`` if it needs only one: row
+    images that it does not read are then never shuffled. Copies of one LSN may
+    name different tables, so rows of other tables take part without images.
+    """
+    columns = columns or changes.columns
+    ranked = changes.where(F.col("lsn").isNotNull()).withColumn("_order", F.struct(*copy_order()))
+    if table is None:
+        return first_per_key(ranked, ["lsn"], ["_order"], columns)
+    ours = F.col("table_name") == table
+    ranked = ranked.withColumns({c: F.when(ours, F.col(c)) for c in ("data", "old_data")})
+    return first_per_key(ranked, ["lsn"], ["_order"], columns).where(ours)
 
 
-def data_changes(selected: DataFrame) -> DataFrame:
-    """Selected changes other than captured DDL, one per LSN."""
-    return one_per_lsn(selected.where(F.col("table_name") != DDL_TABLE))
+def data_changes(selected: DataFrame, columns: list[str] | None = None, table: str | None = None) -> DataFrame:
+    """Selected changes other than captured DDL, one per LSN; see :func:`one_per_lsn`."""
+    return one_per_lsn(selected.where(F.col("table_name") != DDL_TABLE), columns, table)
 
 
 # --------------------------------------------------------------------------- batches
@@ -230,20 +243,18 @@ def reload_markers(ddl: DataFrame, prefix: str = RELOAD_PREFIX) -> DataFrame:
     comment = F.regexp_replace(F.regexp_extract("ddl_command", _COMMENT, 1), "''", "'")
     is_comment = F.col("ddl_command").rlike(_COMMENT)
     body = F.when(is_comment & comment.startswith(prefix), F.substr(comment, F.lit(len(prefix) + 1)))
-    v = F.try_parse_json(body)
-    markers = ddl.select(
-        "lsn", "commit_ts", "target_table", v.alias("_v"))
+    markers = ddl.select("lsn", "commit_ts", "target_table", body.alias("_body"))
 
-    def get(path: str, typ: str) -> Column:
-        return F.try_variant_get("_v", path, typ)
+    def get(key: str) -> Column:
+        return json_field(F.col("_body"), key)
 
-    out = markers.where(F.col("_v").isNotNull()).select(
+    out = markers.where(is_json(F.col("_body"))).select(
         "lsn",
-        get("$.action", "string").alias("action"),
-        get("$.export_id", "string").alias("export_id"),
-        F.coalesce(get("$.table_name", "string"), F.col("target_table")).alias("table_name"),
-        F.try_to_timestamp(get("$.timestamp", "string")).alias("marker_ts"),
-        get("$.rows_exported", "bigint").alias("rows_exported"),
+        get("action").alias("action"),
+        get("export_id").alias("export_id"),
+        F.coalesce(get("table_name"), F.col("target_table")).alias("table_name"),
+        F.try_to_timestamp(get("timestamp")).alias("marker_ts"),
+        get("rows_exported").try_cast("bigint").alias("rows_exported"),
         "commit_ts")
     return out.where(F.col("action").isin(EXPORT_START, EXPORT_END))
 
@@ -322,12 +333,13 @@ def _json_id(c: str) -> Column:
     return F.get_json_object(F.col(c), "$.id").try_cast("bigint")
 
 
-def key_events(changes: DataFrame, payload: Column | None = None) -> DataFrame:
+def key_events(changes: DataFrame, payload: Column | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each change as the key events it causes: ``set`` a key or ``remove`` it.
 
     insert/update sets ``data``'s id; an update whose ``old_data`` id differs
     first removes that old id; a delete removes ``old_data``'s id. Writes
     without a readable new id, or deletes without an old one, cause nothing.
+    Only a ``set`` has a ``payload``; columns named in ``carry`` stay on both.
     """
     payload = payload if payload is not None else F.col("data")
     new_id, old_id = _json_id("data"), _json_id("old_data")
@@ -338,9 +350,9 @@ def key_events(changes: DataFrame, payload: Column | None = None) -> DataFrame:
         F.when(((ct == "update") & F.coalesce(old_id != new_id, F.lit(False)))
                | ((ct == "delete") & old_id.isNotNull()),
                F.struct(old_id.alias("id"), F.lit("remove").alias("kind"))))
-    return (changes.select("table_name", "lsn", payload.alias("payload"),
+    return (changes.select("table_name", "lsn", *carry, payload.alias("payload"),
                            F.explode(F.filter(events, lambda e: e.isNotNull())).alias("_e"))
-            .select("table_name", F.col("_e.id").alias("id"), "lsn", F.col("_e.kind").alias("kind"),
+            .select("table_name", F.col("_e.id").alias("id"), "lsn", *carry, F.col("_e.kind").alias("kind"),
                     F.when(F.col("_e.kind") == "set", F.col("payload")).alias("payload")))
 
 
@@ -380,40 +392,26 @@ PG_TYPES = {
     "timestamp with time zone": "timestamp",
 }
 
-_ADD_COLUMN = re.compile(
-    r"^\s*ALTER\s+TABLE\s+(?:IF\s+EXISTS\s+)?(?:ONLY\s+)?\S+\s+ADD\s+(?:COLUMN\s+)?"
-    r"(?:IF\s+NOT\s+EXISTS\s+)?\"?(\w+)\"?\s+([A-Za-z][A-Za-z0-9 ]*?)(?:\s*\(.*?\))?"
-    r"(?:\s+(?:NOT\s+NULL|NULL|DEFAULT|CONSTRAINT|PRIMARY|UNIQUE|REFERENCES|CHECK|COLLATE)\b.*)?\s*;?\s*$",
-    re.IGNORECASE | re.DOTALL)
-_ALTER_TYPE = re.compile(
-    r"^\s*ALTER\s+TABLE\s+(?:IF\s+EXISTS\s+)?(?:ONLY\s+)?\S+\s+ALTER\s+(?:COLUMN\s+)?\"?(\w+)\"?"
-    r"\s+(?:SET\s+DATA\s+)?TYPE\s+([A-Za-z][A-Za-z0-9 ]*?)(?:\s*\(.*?\))?(?:\s+USING\b.*)?\s*;?\s*$",
-    re.IGNORECASE | re.DOTALL)
-
 
 def spark_type_of(pg_type: str) -> str:
-    return PG_TYPES.get(re.sub(r"\s+", " ", pg_type.strip().lower()), "string")
+    """The Spark type a declared type is read as; types without a counterpart are read as text."""
+    plain = " ".join(re.sub(r"\(.*?\)", " ", pg_type.lower()).split())
+    if plain.endswith("]"):
+        return f"array<{spark_type_of(plain[:plain.index('[')])}>"
+    return PG_TYPES.get(plain, "string")
 
 
 def evolve_schema(schema: T.StructType, ddl_commands: list[str]) -> T.StructType:
-    """Apply ``ADD COLUMN`` and ``ALTER COLUMN ... TYPE`` commands, in order, to a schema.
+    """Apply the column changes of ``ALTER TABLE`` commands, in order, to a schema.
 
-    Only these two column changes affect how row images are read; other DDL
-    (indexes, comments, defaults) leaves the schema as it is.
+    Other DDL (indexes, comments, defaults, constraints) leaves it as it is.
+    Raises ``ValueError`` on column DDL that cannot be read.
     """
-    fields = list(schema.fields)
-    for cmd in ddl_commands:
-        if cmd is None:
-            continue
-        m = _ADD_COLUMN.match(cmd)
-        if m and m.group(1) not in [f.name for f in fields]:
-            fields.append(T.StructField(m.group(1), T._parse_datatype_string(spark_type_of(m.group(2)))))
-            continue
-        m = _ALTER_TYPE.match(cmd)
-        if m:
-            fields = [T.StructField(f.name, T._parse_datatype_string(spark_type_of(m.group(2))))
-                      if f.name == m.group(1) else f for f in fields]
-    return T.StructType(fields)
+    columns = [(f.name, f.dataType) for f in schema.fields]
+    for command in ddl_commands:
+        columns = apply_actions(columns, column_actions(command or ""),
+                                lambda t: T._parse_datatype_string(spark_type_of(t)))
+    return T.StructType([T.StructField(n, t) for n, t in columns])
 
 
 def typed_image(c: str | Column, schema: T.StructType) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mirrorfold.functions.json import is_json, json_field
 from mirrorfold.functions.time import utc_timestamp
 from mirrorfold.operators.quality import Contract, check_contract
 from mirrorfold.operators.ranking import first_per_key
@@ -20,10 +21,6 @@ EVENT_COLUMNS = ["event_id", "event_time", "user_id", "event_type", "properties"
 MAX_EVENT_TYPE = 100
 
 
-def _valid_json(c: Column) -> Column:
-    return F.try_parse_json(c).isNotNull()
-
-
 def _row_uuid() -> Column:
     """A lower-case UUID-shaped id derived from the row's file and position.
 
@@ -42,7 +39,7 @@ def quarantine_reason() -> Column:
     return (F.when(F.col("user_id").isNull(), F.lit("user_id_null"))
             .when(et.isNull(), F.lit("event_type_null"))
             .when(F.char_length(et) > MAX_EVENT_TYPE, F.lit("event_type_too_long"))
-            .when(props.isNotNull() & ~_valid_json(props), F.lit("properties_invalid_json")))
+            .when(props.isNotNull() & ~is_json(props), F.lit("properties_invalid_json")))
 
 
 def load_app_events(raw: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
@@ -72,24 +69,27 @@ def event_contract_violations(raw: DataFrame) -> DataFrame:
     contract = Contract(
         key="event_id", not_null=("event_time", "user_id", "event_type"),
         max_length={"event_type": MAX_EVENT_TYPE},
-        extra={"properties_invalid_json": props.isNotNull() & ~_valid_json(props)})
+        extra={"properties_invalid_json": props.isNotNull() & ~is_json(props)})
     return check_contract(raw, contract)
 
 
-def _path(key: str) -> str:
-    escaped = key.replace("\\", "\\\\").replace("'", "\\'")
-    return f"$['{escaped}']"
-
-
 def events_by_property(events: DataFrame, key: str, value: str) -> DataFrame:
     """Events whose top-level ``key`` holds ``value``.
 
-    Matches a JSON string equal to ``value``, or a number or boolean whose JSON
-    text equals it; keys and values compare exactly. Objects, arrays and JSON
-    null never match.
+    Matches a JSON string equal to ``value``, a boolean whose JSON text equals
+    it, or a number of the same value, however it is written (12.5, 12.50 and
+    1.25e1). Keys and strings compare exactly and may hold any character.
+    Objects, arrays and JSON null never match.
     """
-    field = F.try_variant_get("props", _path(key), "variant")
-    kind = F.schema_of_variant(field)
-    scalar = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "VOID"))
-    text = F.try_variant_get("props", _path(key), "string")
-    return events.where(field.isNotNull() & scalar & (text == F.lit(value)))
+    field, wanted = json_field(F.col("properties"), key, "variant"), F.try_parse_json(F.lit(value))
+    kind, wanted_kind = F.schema_of_variant(field), F.schema_of_variant(wanted)
+    text, wanted_text = field.cast("string"), wanted.cast("string")
+    numbers = ("BIGINT", "DECIMAL", "DOUBLE")
+
+    def is_number(k: Column) -> Column:
+        return F.substring_index(k, "(", 1).isin(*numbers)
+
+    with_exponent = (kind == "DOUBLE") | (wanted_kind == "DOUBLE")
+    same_number = is_number(wanted_kind) & is_json(F.lit(value)) & F.when(
+        with_exponent, text.try_cast("double") == wanted_text.try_cast("double")).otherwise(text == wanted_text)
+    return events.where(F.when(kind.isin("STRING", "BOOLEAN"), text == F.lit(value)).when(is_number(kind), same_number))

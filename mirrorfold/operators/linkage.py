@@ -18,7 +18,9 @@ non-matches (``u``). Work is split as follows:
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass, field
+from itertools import chain, combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -181,13 +183,45 @@ def candidate_pairs(records: DataFrame, rules=BLOCKING_RULES,
                     F.col("_rule").alias("match_key")))
 
 
-def blocking_rule_counts(records: DataFrame, candidates: DataFrame, rules=BLOCKING_RULES) -> DataFrame:
+def block_links(records: DataFrame, rules=BLOCKING_RULES) -> DataFrame:
+    """Edges ``src, dst`` from each record to the smallest id of each of its blocks.
+
+    They connect the same records as all candidate pairs do, with at most one
+    edge per record and rule.
+    """
+    stacked = stack_rules(records, rules).select(ID, "_rule", "_key")
+    smallest = stacked.groupBy("_rule", "_key").agg(F.min(ID).alias("dst"))
+    return (stacked.join(smallest, on=["_rule", "_key"]).where(F.col(ID) > F.col("dst"))
+            .select(F.col(ID).alias("src"), "dst"))
+
+
+def new_pair_counts(records: DataFrame, rules=BLOCKING_RULES, also: tuple[str, ...] = ()) -> DataFrame:
+    """``match_key, new_pairs``: pairs agreeing on a rule and on none before it.
+
+    With ``also``, only pairs that agree on those columns too. Pairs are counted
+    from block sizes by inclusion and exclusion: pairs that agree on several
+    rules are the blocks of all their columns together. No pair is made.
+    """
+    terms: Counter = Counter()
+    for k, rule in enumerate(rules):
+        for size in range(k + 1):
+            for earlier in combinations(rules[:k], size):
+                terms[k, tuple(sorted({*rule, *also, *chain(*earlier)}))] += (-1) ** size
+    columns = sorted({c for _, c in terms})
+    signs = records.sparkSession.createDataFrame(
+        [(k, columns.index(c), sign) for (k, c), sign in terms.items()], "match_key int, _rule int, sign int")
+    pairs = (stacked_block_sizes(stack_rules(records, columns).select("_rule", "_key"))
+             .groupBy("_rule").agg(F.sum(_pairs_in_block()).alias("pairs")))
+    return (signs.join(pairs, on="_rule", how="left").groupBy("match_key")
+            .agg(F.sum(F.col("sign") * F.coalesce("pairs", F.lit(0))).cast("bigint").alias("new_pairs")))
+
+
+def blocking_rule_counts(records: DataFrame, rules=BLOCKING_RULES) -> DataFrame:
     """Per rule: pairs it makes, pairs new to it, blocks of 2+ records, largest block.
 
-    Pair counts come from block sizes (``n * (n - 1) / 2`` per block), so sizing
-    a rule never materialises its pairs; all rules share one aggregation.
+    All counts come from block sizes (``n * (n - 1) / 2`` pairs per block), so
+    sizing a rule never makes its pairs; all rules share one aggregation.
     """
-    new_pairs = candidates.groupBy("match_key").agg(F.count(F.lit(1)).alias("new_pairs"))
     sized = (stacked_block_sizes(stack_rules(records, rules)).groupBy("_rule").agg(
         F.sum(_pairs_in_block()).cast("bigint").alias("pairs"),
         F.count_if(F.col("block_rows") >= 2).alias("blocks"),
@@ -195,10 +229,9 @@ def blocking_rule_counts(records: DataFrame, candidates: DataFrame, rules=BLOCKI
     names = records.sparkSession.createDataFrame(
         [(k, rule_name(rule)) for k, rule in enumerate(rules)], "match_key int, rule string")
     return (names.join(sized.withColumnRenamed("_rule", "match_key"), on="match_key", how="left")
-            .join(new_pairs, on="match_key", how="left")
+            .join(new_pair_counts(records, rules), on="match_key")
             .select("match_key", "rule",
-                    F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
-                    F.coalesce("new_pairs", F.lit(0)).cast("bigint").alias("new_pairs"),
+                    F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"), "new_pairs",
                     F.coalesce("blocks", F.lit(0)).cast("bigint").alias("blocks"),
                     "largest_block"))
 
@@ -522,3 +555,25 @@ def score_pairs(levelled: DataFrame, model: LinkageModel, min_weight: float | No
     if min_weight is not None:
         scored = scored.where(F.col("match_weight") >= min_weight)
     return scored
+
+
+# --------------------------------------------------------------------------- merging
+
+def merge_clusters(members: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One record per ``cluster_id``: its ids and the most frequent value of each column.
+
+    Of equally frequent values, the one of the smallest ``unique_id`` wins. NULLs
+    do not count; a column is NULL if no member has a value.
+    """
+    columns = columns or LINK_COLUMNS
+    kinds = dict(members.dtypes)
+    ids = members.groupBy("cluster_id").agg(F.array_sort(F.collect_list(ID)).alias("record_ids"))
+    values = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
+    votes = (members.select("cluster_id", ID, F.inline(values)).where("value is not null")
+             .groupBy("cluster_id", "column", "value").agg(F.count("*").alias("votes"), F.min(ID).alias("first_id")))
+    rank = F.struct(F.col("votes"), -F.col("first_id"))
+    best = votes.groupBy("cluster_id").agg(*[
+        F.max_by(F.when(F.col("column") == c, F.col("value")), F.when(F.col("column") == c, rank)).cast(kinds[c]).alias(c)
+        for c in columns])
+    return (ids.join(best, on="cluster_id", how="left")
+            .select("cluster_id", "record_ids", F.size("record_ids").cast("bigint").alias("record_count"), *columns))

@@ -38,8 +38,10 @@ def selected(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.select_changes(normalized(spark, data_dir), mirror_tables(spark, data_dir))
 
 
-def data_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.data_changes(selected(spark, data_dir))
+def data_changes(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+                 table: str | None = None) -> DataFrame:
+    """Data changes, one per LSN; of one ``table`` and with some ``columns`` only, if named."""
+    return C.data_changes(selected(spark, data_dir), columns, table)
 
 
 def ddl_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +71,12 @@ def split_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute micro-batches per table, by arrival time."""
-    return C.batch_changes(data_changes(spark, data_dir))
+    return C.batch_changes(data_changes(spark, data_dir, ["lsn", "table_name", "change_type", "received_at"]))
 
 
 def cap_batches(spark: SparkSession, data_dir: str, max_rows: int = C.MAX_BATCH_ROWS) -> DataFrame:
     """Each change's chunk and position when batches are capped at ``max_rows``."""
-    return C.cap_batches(data_changes(spark, data_dir), max_rows).select(
+    return C.cap_batches(data_changes(spark, data_dir, ["lsn", "table_name", "received_at"]), max_rows).select(
         "lsn", "table_name", "batch_start", "chunk", "position")
 
 
@@ -103,7 +105,8 @@ def reconcile_deltas(spark: SparkSession, data_dir: str, strategy: str = "discar
 
 def reload_delta_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes inside each reload's range, by type (the validate strategy)."""
-    return C.reload_delta_counts(data_changes(spark, data_dir), reloads(spark, data_dir))
+    return C.reload_delta_counts(data_changes(spark, data_dir, ["lsn", "table_name", "change_type"]),
+                                 reloads(spark, data_dir))
 
 
 def apply_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -135,7 +138,7 @@ def _users_schema(spark: SparkSession, data_dir: str) -> T.StructType:
 def typed_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every public.users change image as a typed row of the newest schema."""
     schema = _users_schema(spark, data_dir)
-    users = data_changes(spark, data_dir).where(F.col("table_name") == USERS)
+    users = data_changes(spark, data_dir, table=USERS)
     img = C.typed_image("data", schema)
     old_id = F.get_json_object("old_data", "$.id").try_cast("bigint")
     ct = F.col("change_type")
@@ -153,8 +156,7 @@ def current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     LSN are applied on top by key, all read in the newest schema.
     """
     schema = _users_schema(spark, data_dir)
-    latest = (reloads(spark, data_dir).where((F.col("table_name") == USERS) & (F.col("status") == "completed"))
-              .agg(F.max("start_marker_lsn")).first()[0])
+    latest = snapshot_position(spark, data_dir, USERS)
     start = latest if latest is not None else -1
     snap = read_input(spark, data_dir, "mirror_users")
     row = F.named_struct(*[x for f in schema.fields for x in (
@@ -162,12 +164,18 @@ def current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot_events = snap.select(F.lit(USERS).alias("table_name"), F.col("id").cast("bigint").alias("id"),
                                   F.lit(start).cast("bigint").alias("lsn"), F.lit("set").alias("kind"),
                                   row.alias("payload"))
-    later = data_changes(spark, data_dir).where((F.col("table_name") == USERS) & (F.col("lsn") > start))
+    later = data_changes(spark, data_dir, table=USERS).where(F.col("lsn") > start)
     change_events = C.key_events(later, C.typed_image("data", schema))
     state = C.latest_state(snapshot_events.unionByName(change_events))
     return state.select("payload.*")
 
 
+def snapshot_position(spark: SparkSession, data_dir: str, table: str) -> int | None:
+    """The START marker's LSN of the table's latest completed reload, at which its snapshot was taken."""
+    return (reloads(spark, data_dir).where((F.col("table_name") == table) & (F.col("status") == "completed"))
+            .agg(F.max("start_marker_lsn")).first()[0])
+
+
 def export_snapshots(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                      base: str | None = None) -> DataFrame:
     """Full export of public.users (from its reload snapshot) with a manifest row."""
@@ -177,7 +185,7 @@ def export_snapshots(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
             for r in tables.where(F.col("table_name") == USERS).collect()}
     key_columns, est_rows = keys.get(USERS, (None, 0))
     return write_snapshots(spark, [(USERS, read_input(spark, data_dir, "mirror_users"), est_rows, key_columns)],
-                           base, as_of)
+                           base, as_of, snapshot_position(spark, data_dir, USERS))
 
 
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +217,7 @@ def change_stream_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if((ct == "delete") & F.col("old_data").isNull()).alias("delete_without_key"),
         F.count_if(ct.isin("insert", "update") & F.col("data").isNull()).alias("write_without_data"))
     kept = sel.agg(F.count(F.lit(1)).alias("_kept"))
-    ordered = C.out_of_order(C.one_per_lsn(norm))
+    ordered = C.out_of_order(C.one_per_lsn(norm, ["lsn", "table_name", "received_at"]))
     late = ordered.agg(F.count_if("out_of_order").alias("out_of_order"))
     wide = (base.unionByName(kept, allowMissingColumns=True).unionByName(late, allowMissingColumns=True)
             .agg(*[F.max(c).alias(c) for c in ["replayed", "bad_lsn", "_rows", "delete_without_key",

@@ -18,10 +18,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirrorfold.functions.text import blank_to_null
 from mirrorfold.operators import linkage as L
 from mirrorfold.operators.graph import connected_components
 from mirrorfold.plans.common import fail_if
-from mirrorfold.plans.warehouse import build_dim_person
+from mirrorfold.plans.warehouse import build_dim_person, stage_person_records
 from mirrorfold.session import ensure_checkpoint_dir, new_run_dir
 from mirrorfold.sources import files, layers
 from mirrorfold.sources.tables import input_version, read_input
@@ -69,8 +70,7 @@ def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocking_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of each blocking rule before matching."""
-    records = person_records(spark, data_dir)
-    return L.blocking_rule_counts(records, L.candidate_pairs(records))
+    return L.blocking_rule_counts(person_records(spark, data_dir))
 
 
 def comparison_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +108,7 @@ def estimate_u_probabilities(spark: SparkSession, data_dir: str,
 def candidate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of records linked by candidate pairs."""
     records = person_records(spark, data_dir)
-    edges = L.candidate_pairs(records).select(F.col("unique_id_l").alias("src"),
-                                              F.col("unique_id_r").alias("dst"))
-    return connected_components(records, edges)
+    return connected_components(records, L.block_links(records))
 
 
 def _cluster_stats(clusters: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -141,14 +139,11 @@ def blocking_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     records = person_records(spark, data_dir, label=True)
     true_pairs = (records.where(F.col("cluster").isNotNull()).groupBy("cluster")
                   .agg(F.count(F.lit(1)).alias("n"))
-                  .agg(F.coalesce(F.sum(F.expr("n * (n - 1) div 2")), F.lit(0)).cast("bigint").alias("true_pairs"),
-                       F.lit(None).cast("bigint").alias("candidates"), F.lit(None).cast("bigint").alias("found")))
-    cands = L.candidate_pairs(records).select("unique_id_l", "unique_id_r")
-    labelled = _pairs_with_labels(cands, records)
-    is_true = F.coalesce(F.col("cluster_l") == F.col("cluster_r"), F.lit(False))
-    found = labelled.agg(F.lit(None).cast("bigint").alias("true_pairs"),
-                         F.count(F.lit(1)).alias("candidates"), F.count_if(is_true).alias("found"))
-    both = true_pairs.unionByName(found).agg(*[F.max(c).alias(c) for c in ["true_pairs", "candidates", "found"]])
+                  .agg(F.coalesce(F.sum(F.expr("n * (n - 1) div 2")), F.lit(0)).cast("bigint").alias("true_pairs")))
+    candidates = L.new_pair_counts(records).agg(F.sum("new_pairs").alias("candidates"))
+    found = L.new_pair_counts(records, also=("cluster",)).agg(F.sum("new_pairs").alias("found"))
+    both = (true_pairs.unionByName(candidates, allowMissingColumns=True).unionByName(found, allowMissingColumns=True)
+            .agg(*[F.max(c).alias(c) for c in ["true_pairs", "candidates", "found"]]))
     return both.select(
         "true_pairs", "candidates", "found",
         (F.col("candidates") - F.col("found")).alias("false_candidates"),
@@ -352,6 +347,26 @@ def resolve_entities(spark: SparkSession, data_dir: str, threshold: float = CLUS
     return table
 
 
+def master_persons(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One merged record per resolved person, published as ``master_data.persons``."""
+    staged = stage_person_records(spark, data_dir)
+    clusters = resolve_entities(spark, data_dir, root=root)
+    members = staged.select("unique_id", *L.LINK_COLUMNS).join(clusters.select("unique_id", "cluster_id"), on="unique_id")
+    return layers.materialize(L.merge_clusters(members), "master_data", "persons", root=root, sort_by=["cluster_id"])
+
+
+def person_history_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries of the historical person list that share first name, surname and date of birth."""
+    names = ["first_name", "surname", "dob"]
+    entries = [read_input(spark, data_dir, source).select(F.lit(source).alias("source"), "unique_id",
+                                                          *[blank_to_null(c).alias(c) for c in names])
+               for source in ("person_history", "person_history_more")]
+    entries = entries[0].unionByName(entries[1]).dropna(subset=names)
+    groups = (entries.groupBy(*names).agg(F.min("unique_id").alias("group_id"), F.count("*").alias("group_size"))
+              .where("group_size > 1"))
+    return entries.join(groups, on=names).select("source", "unique_id", *names, "group_id", "group_size")
+
+
 def entity_resolution_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              thresholds=REPORT_THRESHOLDS) -> DataFrame:
     """Train, score, count confident matches, cluster at three thresholds, export.
