@@ -30,8 +30,8 @@ from mirrorfold.llm.words import mix, small_batches, text_bytes, window_hashes,
 from mirrorfold.operators.graph import connected_components
 from mirrorfold.session import materialize
 
-#: Bins of the outline that rules out most pairs before their sets are read.
-BINS = 128
+#: Bits of the outline that rules out most pairs before their sets are read.
+BINS = 1024
 #: Members of a list compared in one task; longer lists are cut into cells.
 TILE = 4096
 
@@ -53,6 +53,24 @@ def least_overlap(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """One bit per bin: whether an odd number of shingles falls in it."""
+    return np.packbits(np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=BINS) & 1).tobytes()
+
+
+def outline_bits(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BINS // 64)
+
+
+def may_link(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these outlines and sizes can reach the similarity.
+
+    Sets differ in at least as many shingles as their outlines do in bits, and as their sizes do.
+    """
+    apart = np.maximum(np.bitwise_count(a ^ b).sum(-1, dtype=np.int64), np.abs(n_a - n_b))
+    return (100 + percent) * apart <= (100 - percent) * (n_a + n_b)
+
+
 def _sets(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
     texts = [t.lower() for t in text_bytes(batch.column("text"))]
     return [shingle_set(w, width) for w in word_hashes(texts)]
@@ -63,8 +81,6 @@ def _outlines(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             sets = _sets(batch, width)
-            bins = [np.minimum(np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=BINS), 255)
-                    .astype(np.uint8).tobytes() for s in sets]
             found, counts = np.unique(np.concatenate(sets), return_counts=True)
             often = counts > 1
             n, m = len(sets), int(often.sum())
@@ -72,7 +88,7 @@ def _outlines(width: int):
                 "doc_id": pa.concat_arrays([batch.column("doc_id"), pa.nulls(m, pa.int64())]),
                 "n_shingles": pa.array([len(s) for s in sets] + [None] * m, pa.int64()),
                 "set_id": pa.array([_set_id(s) for s in sets] + [None] * m, pa.int64()),
-                "outline": pa.array(bins + [None] * m, pa.binary()),
+                "outline": pa.array([outline(s) for s in sets] + [None] * m, pa.binary()),
                 "shingle": pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(found[often].view(np.int64))]),
                 "met": pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(counts[often])])})
     return run
@@ -128,16 +144,14 @@ def reaches(a: np.ndarray, b: np.ndarray, percent: int, step: int = 256) -> bool
     return found >= need
 
 
-def _may_link(percent: int):
+def _likely(percent: int):
     """Pairs whose outlines differ by no more than linked sets can."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
-                    for c in ("outline_a", "outline_b"))
-            n = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            keep = (100 + percent) * np.abs(a - b).sum(1) <= (100 - percent) * n
+            keep = may_link(outline_bits(batch.column("outline_a")), outline_bits(batch.column("outline_b")),
+                            batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy(), percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
     return run
 
@@ -150,7 +164,7 @@ def _unconnected(percent: int):
     """
     def pairs(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         ids, part, n = (rows.column(c).to_numpy() for c in ("set_id", "part", "n_shingles"))
-        bins = np.frombuffer(b"".join(rows.column("outline").to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+        bits = outline_bits(rows.column("outline"))
         cell = np.stack([rows.column("shingle").to_numpy(), *(c.to_numpy() for c in rows.column("cell").combine_chunks().flatten())])
         edges = np.append(np.flatnonzero(np.append(True, (cell[:, 1:] != cell[:, :-1]).any(0))), len(ids))
         for start, end in zip(edges, edges[1:], strict=False):
@@ -159,7 +173,7 @@ def _unconnected(percent: int):
             here = slice(start, end)
             values, counts = np.unique(part[here], return_counts=True)
             for i in start + np.flatnonzero(part[here] != values[counts.argmax()]):
-                near = (100 + percent) * np.abs(bins[here] - bins[i]).sum(1) <= (100 - percent) * (n[here] + n[i])
+                near = may_link(bits[here], bits[i], n[here], n[i], percent)
                 found = ids[here][near & (part[here] != part[i])]
                 if len(found):
                     yield np.minimum(found, ids[i]), np.maximum(found, ids[i])
@@ -197,7 +211,7 @@ def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, perc
     for side in "ab":
         pairs = pairs.join(nodes.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
                                         F.col("outline").alias(f"outline_{side}")), on=side)
-    likely = materialize(pairs.mapInArrow(_may_link(percent), "a long, b long"), "pairs")
+    likely = materialize(pairs.mapInArrow(_likely(percent), "a long, b long"), "pairs")
     wanted = likely.select(F.col("a").alias("set_id")).union(likely.select("b")).distinct()
     readers = nodes.join(wanted, on="set_id").select("doc_id")
     sets = materialize(docs.join(readers, on="doc_id", how="left_semi")

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from mirrorfold.llm.shingle_join import reaches, shingle_components
+from mirrorfold.llm.shingle_join import may_link, outline, outline_bits, reaches, shingle_components
 from mirrorfold.llm.words import word_hashes
 
 
@@ -83,3 +84,20 @@ def test_reaches_counts_like_sets():
         a, b = (np.unique(rng.integers(0, 60, rng.integers(1, 60)).astype(np.uint64)) for _ in "ab")
         x, y = set(a), set(b)
         assert reaches(a, b, 40, step=4) == (100 * len(x & y) >= 40 * len(x | y))
+
+
+@pytest.mark.parametrize("size", [1, 30, 400, 20_000])
+def test_outlines_rule_out_no_similar_pair_and_most_others(size):
+    rng = np.random.default_rng(size)
+    ruled_out = []
+    for changed in np.linspace(0, size, 25).astype(int):
+        a = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        b = np.unique(np.append(a[changed:], rng.integers(0, 2**64, changed + size // 50, dtype=np.uint64)))
+        bits = outline_bits(pa.array([outline(a), outline(b)], pa.binary()))
+        likely = may_link(bits[:1], bits[1:], np.array([len(a)]), np.array([len(b)]), 80)[0]
+        if reaches(a, b, 80):
+            assert likely
+        else:
+            ruled_out.append(not likely)
+    if size <= 400:
+        assert np.mean(ruled_out) > 0.9
