@@ -186,10 +186,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose text has a language; all columns stay as they are."""
+    """The rows of ``docs`` whose text has a language; all columns stay as they are.
+
+    If ``model`` knows no language, every text with a letter stays.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 8 << 20):
-            found = label_texts(batch.column("text").to_pylist(), model)
-            yield batch.filter(pa.array([f[0] != UNKNOWN for f in found]))
+            texts = batch.column("text").to_pylist()
+            if model.languages:
+                keep = [f[0] != UNKNOWN for f in label_texts(texts, model)]
+            else:
+                keep = [any(map(str.isalpha, t or "")) for t in texts]
+            yield batch.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -45,6 +45,11 @@ def test_language_odd_rows(make_docs, model):
     assert identify_languages(docs, empty).where("lang_pred = 'und'").count() == 6
 
 
+def test_unlabelled_texts_stay(make_docs):
+    docs = make_docs([(i, t, None, "s") for i, t in enumerate([None, "", " 123 !?", "the and of", "Ωμέγα"])])
+    assert sorted(r.doc_id for r in keep_identified(docs, train_languages(docs)).collect()) == [3, 4]
+
+
 def test_viterbi_equals_trying_all_paths():
     rng = np.random.default_rng(5)
     arrays = [rng.normal(0, 2, (n, 3)) for n in (5, 0, 7, 1, 5)]
