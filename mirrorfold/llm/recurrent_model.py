@@ -22,18 +22,30 @@ _GAP = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
 class Spelling:
     """Probability of a word's bytes, each given the three before it; frequent bytes are told apart."""
 
-    def __init__(self, texts: list[bytes], kinds: int = 40):
-        data = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
-        often = np.bincount(data, minlength=256)
-        often[_GAP] = 0
+    def __init__(self, often: np.ndarray, kinds: int = 40):
+        """``often`` has the number of times each byte occurs."""
+        often = np.where(_GAP, 0, often)
         self.kinds = kinds
         self.kind = np.full(256, kinds - 1)  # 0 ends a word, the last is any rare byte
         self.kind[np.argsort(-often, kind="stable")[:kinds - 2]] = np.arange(1, kinds - 1)
         self.kind[_GAP] = 0
-        codes, counted, _ = self._runs(data)
+        self.table = np.zeros(0, np.float32)
+
+    def count(self, texts: list[bytes], most: int = 2 << 20) -> np.ndarray:
+        """How often each kind follows each three others; about ``most`` bytes are read at once."""
+        total = np.zeros(self.kinds ** 4, np.int64)
+        part = np.cumsum([len(t) for t in texts]) // most
+        for at in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
+            codes, counted, _ = self._runs(np.frombuffer(b" ".join([b"", *[texts[i] for i in at], b""]), np.uint8))
+            total += np.bincount(codes[counted], minlength=len(total))
+        return total
+
+    def learn(self, counts: np.ndarray) -> None:
+        """Set the probabilities from the sum of all ``count`` results."""
+        kinds = self.kinds
         p = np.ones(kinds) / kinds
         for order in range(1, 5):  # each order leans on the one below
-            n = np.bincount(codes[counted] % kinds ** order, minlength=kinds ** order).reshape([kinds] * order)
+            n = counts.reshape(-1, kinds ** order).sum(0).reshape([kinds] * order)
             p = (n + 3 * p) / (n.sum(-1, keepdims=True) + 3)
         p[..., -1] /= 256 - 6 - (kinds - 2)
         self.table = np.log10(p).astype(np.float32).ravel()
@@ -149,13 +161,27 @@ class RecurrentModel:
         return out
 
 
+def count_bytes(texts: list[bytes]) -> np.ndarray:
+    return sum((np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in texts), np.zeros(256, np.int64))
+
+
 def train_recurrent_model(texts: list[bytes], words: int = 1024, classes: int = 32, hidden: int = 16, streams: int = 64,
-                          window: int = 16, epochs: int = 3, rate: float = 0.01, seed: int = 1) -> RecurrentModel:
-    """Learn from lower-case ``texts`` by backpropagation through windows of ``window`` words."""
+                          window: int = 16, epochs: int = 3, rate: float = 0.01, seed: int = 1, often: np.ndarray | None = None,
+                          spelling: Spelling | None = None) -> RecurrentModel:
+    """Learn from lower-case ``texts`` by backpropagation through windows of ``window`` words.
+
+    ``often`` has the hashes of the words that get an id, the most frequent first.
+    Without it and ``spelling``, both are learned from ``texts``.
+    """
     rng = np.random.default_rng(seed)
     hashed = word_hashes(texts)
-    found, counts = np.unique(np.concatenate([*hashed, np.zeros(0, np.uint64)]), return_counts=True)
-    often = found[np.argsort(-counts, kind="stable")[:words - 2]]
+    if often is None:
+        found, counts = np.unique(np.concatenate([*hashed, np.zeros(0, np.uint64)]), return_counts=True)
+        often = found[np.argsort(-counts, kind="stable")]
+    if spelling is None:
+        spelling = Spelling(count_bytes(texts))
+        spelling.learn(spelling.count(texts))
+    often = often[:words - 2]
     order = np.argsort(often)
     width = -(-words // classes)
 
@@ -165,24 +191,35 @@ def train_recurrent_model(texts: list[bytes], words: int = 1024, classes: int =
     model = RecurrentModel(often[order], (order + 2).astype(np.int32), width, {
         "in": normal(words, 3 * hidden), "state": normal(hidden, 3 * hidden), "class": normal(hidden, classes),
         "class_bias": np.zeros(classes, np.float32), "word": normal(classes, hidden, width),
-        "word_bias": np.zeros((classes, width), np.float32)}, Spelling(texts))
+        "word_bias": np.zeros((classes, width), np.float32)}, spelling)
     coded = [model.encode(h) for h in hashed]
-    moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.weights.items()}
-    step = 0
+    training = Training(model)
     for epoch in range(epochs if coded else 0):
-        line = np.concatenate([np.array([END], np.int32), *[coded[i] for i in rng.permutation(len(coded))]])
-        length = (len(line) - 1) // streams
-        if not length:
-            streams, length = 1, len(line) - 1
-        ahead = line[1:1 + streams * length].reshape(streams, length)
-        behind = line[:streams * length].reshape(streams, length)
-        h = np.zeros((streams, hidden), np.float32)
-        for at in range(0, length, window):
-            step += 1
-            h = _train_window(model, h, behind[:, at:at + window], ahead[:, at:at + window], moments, step, rate / (1 + epoch))
+        training.read([coded[i] for i in rng.permutation(len(coded))], streams, window, rate / (1 + epoch))
     return model
 
 
+class Training:
+    """Changes the weights of ``model`` with every text it reads."""
+
+    def __init__(self, model: RecurrentModel):
+        self.model, self.steps = model, 0
+        self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.weights.items()}
+
+    def read(self, coded: list[np.ndarray], streams: int, window: int, rate: float) -> None:
+        """Learn from encoded texts, laid end to end and read at ``streams`` places side by side."""
+        line = np.concatenate([np.array([END], np.int32), *coded])
+        count = len(line) - 1
+        streams = max(1, min(streams, count // window))
+        length = -(-count // streams)
+        starts = np.arange(streams) * (count - length) // max(1, streams - 1)  # they overlap a little, so no word is left out
+        h = np.zeros((streams, len(self.model.weights["state"])), np.float32)
+        for at in range(0, length, window):
+            self.steps += 1
+            places = starts[:, None] + np.arange(at, min(at + window, length))
+            h = _train_window(self.model, h, line[places], line[places + 1], self.moments, self.steps, rate)
+
+
 def _train_window(model: RecurrentModel, h: np.ndarray, behind: np.ndarray, ahead: np.ndarray, moments: dict, step: int,
                   rate: float) -> np.ndarray:
     """One window of all streams: forward, backward and an Adam step. A text's end clears the state."""
@@ -196,17 +233,21 @@ def _train_window(model: RecurrentModel, h: np.ndarray, behind: np.ndarray, ahea
     states = np.concatenate([s[2] for s in trace])
     _, errors = model.log_probabilities(states, ahead.T.ravel(), gradient)
     errors = errors.reshape(len(trace), len(h), size)
-    back = np.zeros_like(h)
+    back, inputs = np.zeros_like(h), []
     for t in range(len(trace) - 1, -1, -1):
         before, live, _, keep, reset, new, inner = trace[t]
         d = errors[t] + back
         d_new = d * (1 - keep) * (1 - new ** 2)
         d_keep = d * (before - new) * keep * (1 - keep)
         d_reset = d_new * inner * reset * (1 - reset)
-        np.add.at(gradient["in"], behind[:, t], np.concatenate([d_keep, d_reset, d_new], 1))
+        inputs.append(np.concatenate([d_keep, d_reset, d_new], 1))
         d_state = np.concatenate([d_keep, d_reset, d_new * reset], 1)
         gradient["state"] += before.T @ d_state
         back = (d * keep + d_state @ w["state"].T) * live
+    words = behind.T.ravel()
+    order = np.argsort(words, kind="stable")
+    found, first = np.unique(words[order], return_index=True)
+    gradient["in"][found] = np.add.reduceat(np.concatenate(inputs[::-1])[order], first)
     for k, g in gradient.items():
         g /= behind.size
         first, second = moments[k]

@@ -1,7 +1,8 @@
 """Score every document by a recurrent language model and by word frequencies.
 
-The recurrent model learns from a bounded sample. Word frequencies are exact
-counts over the whole corpus: frequent words are counted where they are read, and
+The recurrent model gets its first weights from a small sample. Then every task
+trains them on all its training texts, and the tasks' weights are averaged. Word
+frequencies are exact counts over the whole corpus: frequent words are counted where they are read, and
 all others travel in packets, dealt by hash, to the task that counts them and
 scores each document's share. The recurrent model predicts such a word as "other";
 which one it is follows from those counts, or from its spelling if it is new.
@@ -10,6 +11,7 @@ which one it is follows from those counts, or from its spelling if it is new.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirrorfold.llm.recurrent_model import OTHER, RecurrentModel, train_recurrent_model
+from mirrorfold.llm.recurrent_model import OTHER, RecurrentModel, Spelling, Training, count_bytes, train_recurrent_model
 from mirrorfold.llm.words import small_batches, text_bytes, word_hashes
 from mirrorfold.session import materialize
 
@@ -25,6 +27,10 @@ from mirrorfold.session import materialize
 TASK_BYTES = 16 << 20
 #: Share of other words that are expected to occur in the training texts.
 SEEN = 0.75
+#: Words that get an id of their own in the recurrent model, with the end and "other".
+WORDS = 1024
+#: Numbers in one row when the tasks' results are added up.
+PIECE = 1024
 
 
 def _read(batches: Iterator[pa.RecordBatch], max_bytes: int = 32 << 20):
@@ -37,18 +43,80 @@ def _read(batches: Iterator[pa.RecordBatch], max_bytes: int = 32 << 20):
         yield ids, np.array(batch.column("learn").to_pylist(), bool), keys.view(np.int64), texts, word_hashes(texts)
 
 
-def _count_frequent(model: RecurrentModel):
-    """How often each id occurs in the training texts, in the order of ids."""
+def _send_words(buckets: int):
+    """Each slice's words and their frequencies by bucket; bucket -1 has its bytes instead."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(model.weights["in"]), np.int64)
-        for _, learn, _, _, hashed in _read(batches):
-            for h, use in zip(hashed, learn, strict=True):
-                if use:
-                    total += np.bincount(model.encode(h), minlength=len(total))
-        yield pa.record_batch({"id": np.arange(len(total)), "n": total})
+        for _, _, _, texts, hashed in _read(batches):
+            words, times = np.unique(np.concatenate(hashed), return_counts=True)
+            to = (words % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(to, kind="stable")
+            edges = np.searchsorted(to[order], np.arange(buckets + 1))
+            parts = [order[a:b] for a, b in zip(edges, edges[1:], strict=False)]
+            yield pa.record_batch({
+                "bucket": pa.array(range(-1, buckets), pa.int32()),
+                "words": [np.arange(256, dtype=np.uint64).tobytes(), *[words[p].tobytes() for p in parts]],
+                "times": [count_bytes(texts).tobytes(), *[times[p].tobytes() for p in parts]]})
+    return run
+
+
+def _most_frequent(table: pa.Table) -> pa.Table:
+    """The most frequent words of one bucket."""
+    words, times = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("words", np.uint64), ("times", np.int64)))
+    found, at = np.unique(words, return_inverse=True)
+    total = np.bincount(at, times, len(found)).astype(np.int64)
+    most = np.argsort(-total, kind="stable")[:WORDS]
+    return pa.table({"bucket": table.column("bucket")[:1], "words": [found[most].tobytes()], "times": [total[most].tobytes()]})
+
+
+def _train(model: RecurrentModel, streams: int = 512, window: int = 16, rate: float = 0.005):
+    """Train on all texts of a task. Pieces of one long row of numbers come out, which add up over tasks:
+    how often each id occurs, the weights times the number of words, and the counts of spellings.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = replace(model, weights={k: w.copy() for k, w in model.weights.items()})
+        training = Training(own)
+        counts, spelled = np.zeros(WORDS), np.zeros(own.spelling.kinds ** 4)
+        for _, _, _, texts, hashed in _read(batches):
+            coded = [own.encode(h) for h in hashed]
+            counts += np.bincount(np.concatenate(coded), minlength=WORDS)
+            spelled += own.spelling.count(texts)
+            training.read(coded, streams, window, rate)
+        row = np.concatenate([counts, *[w.ravel() * counts.sum() for w in own.weights.values()], spelled])
+        pieces = [(i, row[at:at + PIECE].tobytes()) for i, at in enumerate(range(0, len(row), PIECE)) if row[at:at + PIECE].any()]
+        yield pa.record_batch({"piece": pa.array([p[0] for p in pieces], pa.int32()), "numbers": pa.array([p[1] for p in pieces], pa.binary())})
     return run
 
 
+def _add_pieces(table: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(b) for b in table.column("numbers").to_pylist())
+    return pa.table({"piece": table.column("piece")[:1], "numbers": [total.tobytes()]})
+
+
+def train_on_all(texts: DataFrame, start: list[bytes], buckets: int) -> tuple[RecurrentModel, np.ndarray]:
+    """A model trained on all rows of ``texts``, with first weights from ``start``, and how often each of its ids occurs."""
+    found = {r.bucket: (np.frombuffer(r.words, np.uint64), np.frombuffer(r.times, np.int64)) for r in texts.mapInArrow(
+        _send_words(buckets), "bucket int, words binary, times binary").groupBy("bucket").applyInArrow(
+        _most_frequent, "bucket int, words binary, times binary").collect()}
+    often = np.zeros(256, np.int64)
+    if -1 in found:
+        values, times = found.pop(-1)
+        often[values.astype(np.int64)] = times
+    words, times = (np.concatenate([np.zeros(0, kind), *[f[i] for f in found.values()]]) for i, kind in enumerate((np.uint64, np.int64)))
+    model = train_recurrent_model(start, words=WORDS, often=words[np.lexsort((words, -times))], spelling=Spelling(often))
+
+    sizes = [WORDS, *[w.size for w in model.weights.values()], model.spelling.kinds ** 4]
+    row = np.zeros(sum(sizes))
+    for r in texts.mapInArrow(_train(model), "piece int, numbers binary").groupBy("piece").applyInArrow(_add_pieces, "piece int, numbers binary").collect():
+        numbers = np.frombuffer(r.numbers)
+        row[r.piece * PIECE:r.piece * PIECE + len(numbers)] = numbers
+    counts, *weights, spelled = np.split(row, np.cumsum(sizes)[:-1])
+    if counts.any():
+        model.weights = {k: (w / counts.sum()).astype(np.float32).reshape(old.shape)
+                         for (k, old), w in zip(model.weights.items(), weights, strict=True)}
+    model.spelling.learn(spelled)
+    return model, counts
+
+
 def _send_rare(model: RecurrentModel, buckets: int):
     """Packets of each text's other words: hash, frequency and spelling, text by text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +205,8 @@ def score_documents(docs: DataFrame, learn: str = "true", sample_bytes: int = 6_
     """Log10 probabilities of every whole text.
 
     Rows for which the SQL condition ``learn`` holds are the training texts; the
-    recurrent model sees about ``sample_bytes`` of them, chosen by hash. Returns
+    recurrent model learns from all of them, beginning with about ``sample_bytes``
+chosen by hash, which give the weights that all tasks start from. Returns
     for each input row ``doc_id, learned, n_tokens, n_known, train_tokens,
     base_score, score``: whether it is a training text, its words and one end,
     how many of them occur in training texts, the number of training tokens, the
@@ -149,14 +218,10 @@ def score_documents(docs: DataFrame, learn: str = "true", sample_bytes: int = 6_
     every, trained = docs.agg(F.sum(size), F.sum(F.when(F.col("learn"), size))).first()
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(1 << 53)
     sample = docs.where("learn and text is not null").where(draw < min(1.0, sample_bytes / (trained or 1)))
-    model = train_recurrent_model([r.text.encode().lower() for r in sample.orderBy("doc_id", "text").select("text").collect()])
-
-    counted = docs.mapInArrow(_count_frequent(model), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(len(model.weights["in"]))
-    for r in counted:
-        counts[r.id] = r.n
-    all_other, counts[OTHER] = counts[OTHER], 0
+    start = [r.text.encode().lower() for r in sample.orderBy("doc_id", "text").select("text").collect()]
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (every or 0) // TASK_BYTES)
+    model, counts = train_on_all(docs.where("learn"), start, buckets)
+    all_other, counts[OTHER] = counts[OTHER], 0
     packets = docs.mapInArrow(_send_rare(model, buckets), "bucket int, slice long, words binary, times binary, spelled binary, keys binary, lengths binary, learn binary")
     rare = materialize(packets.groupBy("bucket").applyInArrow(_count_rare(all_other), "slice long, sums binary")
                        .groupBy("slice").applyInArrow(_add_up, "key long, logs double, known long, chosen double")

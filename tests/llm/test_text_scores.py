@@ -32,6 +32,11 @@ def test_scores_and_counts_equal_plain_counting(documents):
     assert score_documents(docs.limit(0)).count() == 0
 
 
+def test_model_learns_from_texts_outside_the_sample(documents):
+    got = score_documents(documents, learn="doc_id % 3 <> 1", sample_bytes=0).where("not learned").agg(F.sum("score"), F.sum("base_score")).first()
+    assert got[0] > 1.3 * got[1]
+
+
 def test_model_learns_what_follows_and_windows_do_not_matter():
     # Made-up text in which each word has one successor.
     texts = [(" ".join("abcdefgh"[(i + s) % 8] for i in range(40))).encode() for s in range(8)] * 40
