@@ -127,7 +127,7 @@ def _send_rare(model: RecurrentModel, buckets: int):
                 found, first, n = np.unique(h[other], return_index=True, return_counts=True)
                 words.append(found)
                 times.append(n)
-                spelled.append(model.spelling.words(texts[i])[other][first].astype(np.float16))
+                spelled.append(model.spelling.words(texts[i])[other][first].astype(np.float32))
                 owners.append(np.full(len(found), i))
             words, times, spelled, owners = map(np.concatenate, (words, times, spelled, owners))
             to = (words % np.uint64(buckets)).astype(np.int64)
@@ -158,15 +158,17 @@ def _count_rare(all_other: float):
         def column(name: str, kind) -> np.ndarray:
             return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
-        words, times, spelled = column("words", np.uint64), column("times", np.uint32).astype(float), column("spelled", np.float16)
+        words, times, spelled = column("words", np.uint64), column("times", np.uint32).astype(float), column("spelled", np.float32)
         keys, lengths, learn = column("keys", np.int64), column("lengths", np.uint32).astype(np.int64), column("learn", bool)
         _, word = np.unique(words, return_inverse=True)
         counts = np.bincount(word, times * np.repeat(learn, lengths))
         starts = np.cumsum(lengths) - lengths
         logs = np.add.reduceat(np.log10(counts + 0.5)[word] * times, starts)
         known = np.add.reduceat((counts > 0)[word] * times, starts)
-        share = SEEN * counts[word] / max(all_other, 1.0) + (1 - SEEN) * 10.0 ** spelled.astype(float)
-        chosen = np.add.reduceat(np.log10(np.maximum(share, 1e-300)) * times, starts)
+        with np.errstate(divide="ignore"):  # a new word has no share by frequency
+            seen = np.log(SEEN * counts[word] / max(all_other, 1.0))
+        share = np.logaddexp(seen, np.log(1 - SEEN) + np.log(10) * spelled.astype(float)) / np.log(10)
+        chosen = np.add.reduceat(share * times, starts)
         out = np.stack([keys.view(float), logs, known, chosen], 1)
         texts = np.cumsum([len(k) // 8 for k in table.column("keys").to_pylist()])
         distinct = np.array([[np.nan, 0, (counts > 0).sum(), 0]])

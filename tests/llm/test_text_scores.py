@@ -37,6 +37,13 @@ def test_model_learns_from_texts_outside_the_sample(documents):
     assert got[0] > 1.3 * got[1]
 
 
+def test_long_unseen_words_cost_by_their_length(make_docs):
+    # Made-up words without white space.
+    docs = make_docs(["the cat sat on the mat"] * 5 + ["qz" * 1_000, "qz" * 100_000])
+    got = {r.doc_id: r.score for r in score_documents(docs, learn="doc_id < 5").collect()}
+    assert 90 < got[6] / got[5] < 101
+
+
 def test_model_learns_what_follows_and_windows_do_not_matter():
     # Made-up text in which each word has one successor.
     texts = [(" ".join("abcdefgh"[(i + s) % 8] for i in range(40))).encode() for s in range(8)] * 40
