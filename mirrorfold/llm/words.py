@@ -109,12 +109,23 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
+def _least(words: np.ndarray, reach: int = 4) -> np.ndarray:
+    """Whether each hash is below the ``reach`` before it and not above those after it."""
+    least = np.ones(len(words), bool)
+    for k in range(1, min(reach, len(words) - 1) + 1):
+        least[k:] &= words[k:] < words[:-k]
+        least[:-k] &= words[:-k] <= words[k:]
+    return least
+
+
 def sentence_units(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, word count and first byte of each sentence-like unit of a text.
 
-    A unit starts after a line break, after a word that ends in ``. ! ?``, and at
-    a capital letter, so that text pasted into the middle of a sentence still
-    starts a unit of its own. Case and white space do not count in the hash. A
+    A unit starts after a line break, after a word that ends in ``. ! ?``, at a
+    capital letter, and at words whose hash is the least among their neighbours,
+    about one in nine. So text pasted
+    into the middle of a sentence, or of a line without capitals and full stops,
+    soon starts a unit of its own. Case and white space do not count in the hash. A
     unit never spans more than ``CHUNK`` bytes.
     """
     hashes, counts, firsts = [], [], []
@@ -128,6 +139,7 @@ def sentence_units(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             breaks = np.cumsum(data == 10)[starts]
             last = np.flatnonzero(~_SPACE[data] & np.r_[_SPACE[data[1:]], True])
             opens[1:] |= (breaks[1:] != breaks[:-1]) | np.isin(data[last[:-1]], (33, 46, 63))
+            opens |= _least(words)
             opens[0] = True
             at = np.flatnonzero(opens)
             power, inverse = _power_tables(len(words))

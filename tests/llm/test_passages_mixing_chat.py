@@ -26,6 +26,16 @@ def test_later_passages_go_and_offsets_point_at_them(make_docs):
         assert (text is None and got[i].text is None) or rest + text[at:] == got[i].text
 
 
+def test_passage_inside_a_line_without_capitals_goes(make_docs):
+    # Made-up words without capitals or full stops.
+    passage = " ".join(f"w{i * i}" for i in range(80))
+    docs = make_docs([f"one two {passage} three four", f"five six seven {passage} eight nine"])
+    got = {r.doc_id: r.text.split() for r in remove_repeated_passages(docs).collect()}
+    assert len(got[0]) == 84
+    assert len(got[1]) < 45
+    assert {"five", "six", "seven", "eight", "nine"} <= set(got[1])
+
+
 def test_passages_repeated_rows_and_empty_table(spark, make_docs):
     rows = [(1, PASSAGE, None, None), (1, PASSAGE, None, None), (None, PASSAGE, None, None), (2, PASSAGE, None, None)]
     got = Counter((r.doc_id, r.text) for r in remove_repeated_passages(make_docs(rows)).collect())
