@@ -13,7 +13,8 @@ looks a shingle up in the other document's own sorted set.
 
 Equal sets are one node throughout, and nodes already connected are not compared
 again, so a group of copies costs a number of comparisons in proportion to its
-size. Nothing is capped or sampled, so no link is lost.
+size. Nothing is capped or sampled, so the components are those of all links. The
+links themselves are not listed or counted.
 """
 
 from __future__ import annotations
