@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirrorfold.llm.decontamination import find_leaks
 from mirrorfold.llm.language_id import identify_languages, train_languages
 from mirrorfold.llm.mixing import mix_sources
 from mirrorfold.llm.packing import pack_documents
@@ -67,3 +68,12 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A training mixture in which large sources weigh less than their size."""
     return mix_sources(read_documents(spark, sf_dir))
+
+
+def leaked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document is also in the benchmark, and in which of its items."""
+    leaks = find_leaks(read_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    ids = F.concat_ws(",", F.array_sort(F.transform("items", lambda i: i.cast("string"))))
+    return leaks.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.encode(ids, "utf-8"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
