@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mirrorfold.llm.decontamination import find_leaks
 from mirrorfold.llm.language_id import identify_languages, train_languages
+from mirrorfold.llm.lexical_search import best_documents
 from mirrorfold.llm.mixing import mix_sources
 from mirrorfold.llm.packing import pack_documents
 from mirrorfold.llm.passage_dedup import remove_repeated_passages
@@ -77,3 +78,8 @@ def leaked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     ids = F.concat_ws(",", F.array_sort(F.transform("items", lambda i: i.cast("string"))))
     return leaks.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.encode(ids, "utf-8"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def benchmark_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents closest to each benchmark item in their words."""
+    return best_documents(read_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
