@@ -27,3 +27,20 @@ def json_field(text: Column, key: str, kind: str = "string") -> Column:
     """
     entries = F.map_entries(F.from_json(text, f"map<string,{kind}>", _STRICT))
     return F.try_element_at(F.filter(entries, lambda e: e["key"] == F.lit(key)), F.lit(-1))["value"]
+
+
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = rf'\G([^"0-9-]*+(?:{_STRING}[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def json_texts(text: Column) -> Column:
+    """``key, value`` pairs of a JSON object, in order: strings as text, other values as JSON without white space.
+
+    Numbers keep the digits they are written with. Spark's parser would shorten
+    them, so they pass through it as marked strings.
+    """
+    pairs = F.map_entries(F.from_json(F.regexp_replace(text, _NUMBER, '$1"\\\\u0001#$2"'), "map<string,string>", _STRICT))
+    return F.transform(pairs, lambda p: F.struct(p["key"].alias("key"), F.when(
+        p["value"].startswith("\x01#"), F.substring(p["value"], 3, 1 << 30)).when(
+        p["value"].contains(r'"\u0001#'), F.regexp_replace(p["value"], r'"\\u0001#([^"]*)"', "$1"))
+        .otherwise(p["value"]).alias("value")))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from mirrorfold.operators.ranking import first_per_key
 from mirrorfold.sources.tables import FILE_PATH, ROW_INDEX
 
 PERSON_TEXT = ["first_name", "surname", "city", "email"]
+#: Most characters the raw person table holds in each text column.
+PERSON_LENGTHS = {"first_name": 100, "surname": 100, "city": 100, "email": 200}
 PERSON_COLUMNS = ["unique_id", "first_name", "surname", "dob", "city", "email", "cluster"]
 
 
@@ -47,8 +51,9 @@ def seed_person_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``raw`` carries the file-order columns. Text loses edge white space and
     blanks become NULL. Per ``unique_id`` only the first row in file order
     counts. ``dob`` must be '' (stored as NULL) or, once trimmed, a real
-    YYYY-MM-DD date. Rows that cannot be loaded go to quarantine with a reason:
-    a NULL id, a later repeat of an id, or an invalid date.
+    YYYY-MM-DD date, and other text, once stripped, must fit its column. Rows that
+    cannot be loaded go to quarantine with a reason: a NULL id, a later repeat of an
+    id, an invalid date, or text that is too long.
     """
     order = [F.col(FILE_PATH), F.col(ROW_INDEX)]
     cleaned = raw.select(
@@ -61,7 +66,8 @@ def seed_person_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = first.withColumn(
         "dob", F.when(F.col("dob_text") != "", iso_date(strip_space("dob_text"))))
     bad_dob = F.col("dob_text").isNotNull() & (F.col("dob_text") != "") & F.col("dob").isNull()
-    loaded = parsed.where(~bad_dob).select(*PERSON_COLUMNS)
+    too_long = reduce(or_, [F.coalesce(F.char_length(c) > n, F.lit(False)) for c, n in PERSON_LENGTHS.items()])
+    loaded = parsed.where(~bad_dob & ~too_long).select(*PERSON_COLUMNS)
 
     raw_cols = [F.col(c) for c in ["unique_id", "first_name", "surname"]] + \
         [F.col("dob_text").alias("dob")] + [F.col(c) for c in ["city", "email", "cluster"]]
@@ -70,7 +76,8 @@ def seed_person_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantine = (
         cleaned.where(F.col("unique_id").isNull()).select(*raw_cols, F.lit("unique_id_null").alias("reason"))
         .unionByName(repeats.select(*raw_cols, F.lit("unique_id_repeated").alias("reason")))
-        .unionByName(parsed.where(bad_dob).select(*raw_cols, F.lit("dob_invalid").alias("reason"))))
+        .unionByName(parsed.where(bad_dob | too_long).select(
+            *raw_cols, F.when(bad_dob, "dob_invalid").otherwise("text_too_long").alias("reason"))))
     return loaded, quarantine
 
 

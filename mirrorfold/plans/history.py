@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mirrorfold.functions.ddl import apply_actions, column_actions
 from mirrorfold.operators import changes as C
+from mirrorfold.operators import evolution
 from mirrorfold.operators import versions as V
 from mirrorfold.plans.changes import USERS, data_changes, mirror_tables, reloads
 from mirrorfold.sources.tables import read_input
@@ -106,3 +107,13 @@ def schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(commands, on="table_name", how="left")
             .mapInArrow(_schema_versions, "table_name string, version int, lsn long, "
                                           "column_names array<string>, column_types array<string>"))
+
+
+def evolved_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows of the second source's keyed tables, in their newest schema, one row per value."""
+    log = C.normalize_changes(read_input(spark, data_dir, "shop_changes"))
+    schemas = read_input(spark, data_dir, "table_schemas")
+    ddl = C.split_ddl(C.select_changes(log, mirror_tables(spark, data_dir)))
+    keyed = schemas.where(F.size("key_columns") > 0).select("table_name")
+    changes = log.where(F.col("change_type").isin(*C.CHANGE_TYPES)).join(keyed, on="table_name", how="left_semi")
+    return evolution.evolved_rows(C.one_per_lsn(changes), schemas, ddl)

@@ -45,6 +45,8 @@ def expected_seed(path: str) -> dict:
             ok, dob = _iso(_EDGE.sub("", r.dob))
             if not ok:
                 continue
+        if any(len(_strip(getattr(r, c)) or "") > n for c, n in [("first_name", 100), ("surname", 100), ("city", 100), ("email", 200)]):
+            continue
         loaded[int(r.unique_id)] = (_strip(r.first_name), _strip(r.surname), dob, _strip(r.city),
                                     _strip(r.email), None if r.cluster is None else int(r.cluster))
     return loaded
