@@ -14,7 +14,10 @@ storm of replays never lands in one task.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +43,8 @@ DDL_TABLE = "public.ddl_history"
 BATCH_SECONDS = 300
 #: Most changes one file may hold before a batch is cut into another chunk.
 MAX_BATCH_ROWS = 1_000_000
+#: Most bytes of row images one file may hold, unless a single change is larger.
+MAX_BATCH_BYTES = 500_000_000
 #: Prefix of a table comment that carries a reload marker.
 RELOAD_PREFIX = "CDC_RELOAD:"
 EXPORT_START = "EXPORT_START"
@@ -164,6 +169,70 @@ def cap_batches(changes: DataFrame, max_rows: int = MAX_BATCH_ROWS,
             .drop("_rank"))
 
 
+def image_bytes() -> Column:
+    """Size of a change: the UTF-8 bytes of its row images."""
+    return (F.coalesce(F.octet_length("data"), F.lit(0)) + F.coalesce(F.octet_length("old_data"), F.lit(0))).cast("long")
+
+
+def fill(sizes: np.ndarray, max_rows: int, max_bytes: int, rows: int = 0, size: int = 0) -> tuple[np.ndarray, int, int]:
+    """How many files are closed before each change, when files are filled in order up to both limits.
+
+    ``rows`` and ``size`` are those of the file that is open at the start; the same is
+    returned for the end. A change over ``max_bytes`` gets a file of its own.
+    """
+    total = np.cumsum(sizes)
+    closed = np.zeros(len(sizes), np.int64)
+    at = files = 0
+    while at < len(sizes):
+        before = int(total[at - 1]) if at else 0
+        end = min(at + max_rows - rows, int(np.searchsorted(total, before + max_bytes - size, side="right")))
+        if end <= at and not rows:
+            end = at + 1
+        closed[at:end] = files
+        rows, size = rows + max(0, end - at), size + (int(total[end - 1]) - before if end > at else 0)
+        at = max(at, end)
+        if at < len(sizes):
+            files, rows, size = files + 1, 0, 0
+    return closed, rows, size
+
+
+def fill_files(changes: DataFrame, max_rows: int = MAX_BATCH_ROWS, max_bytes: int = MAX_BATCH_BYTES,
+               seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Add ``batch_start``, ``size`` and ``chunk``: each change's file within its table and batch.
+
+    In LSN order, changes fill a file until the next one would take it over either
+    limit. Batches within both limits need no order. Of larger ones, only LSNs and sizes
+    are put in order, each batch as a stream through one task.
+    """
+    sized = with_batch_start(changes, seconds).withColumn("size", image_bytes())
+    groups = ["table_name", "batch_start"]
+    large = (sized.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("total"))
+             .where((F.col("n") > max_rows) | (F.col("total") > max_bytes)).select(*groups))
+    if large.isEmpty():
+        return sized.withColumn("chunk", F.lit(0))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, chunk, rows, size = None, 0, 0, 0
+        for batch in batches:
+            names, starts = batch.column("table_name").to_pylist(), batch.column("batch_start").cast(pa.int64()).to_pylist()
+            keys = list(zip(names, starts, strict=True))
+            sizes = batch.column("size").to_numpy()
+            edges = [i for i in range(len(keys)) if i == 0 or keys[i] != keys[i - 1]] + [len(keys)]
+            chunks = []
+            for start, end in zip(edges, edges[1:], strict=False):
+                if keys[start] != last:
+                    last, chunk, rows, size = keys[start], 0, 0, 0
+                closed, rows, size = fill(sizes[start:end], max_rows, max_bytes, rows, size)
+                chunks.append(closed + chunk)
+                chunk += int(closed[-1])
+            if chunks:
+                yield pa.record_batch({"lsn": batch.column("lsn"), "chunk": pa.array(np.concatenate(chunks), pa.int32())})
+
+    numbered = (sized.select(*groups, "lsn", "size").join(large, on=groups, how="left_semi")
+                .repartition(*groups).sortWithinPartitions(*groups, "lsn").mapInArrow(number, "lsn long, chunk int"))
+    return sized.join(numbered, on="lsn", how="left").withColumn("chunk", F.coalesce("chunk", F.lit(0)))
+
+
 #: Width of the arrival-time buckets the out-of-order check is split into.
 ARRIVAL_BUCKET_SECONDS = 3600
 

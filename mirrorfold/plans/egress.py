@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from mirrorfold.operators import changes as C
 from mirrorfold.operators import registry as R
 from mirrorfold.plans.changes import mirror_tables, newest_schema, reloads
+from mirrorfold.plans.registry import DEFAULT_EXPIRY_NOW
 from mirrorfold.session import new_run_dir
 from mirrorfold.sources.egress_files import file_facts, read_registry
 from mirrorfold.sources.files import read_csv_exact
@@ -37,11 +38,12 @@ def _source(data_dir: str) -> tuple[str, str]:
 
 
 def run_egress(spark: SparkSession, data_dir: str, base: str | None = None,
-               seed_file_log: bool = False, max_rows: int = C.MAX_BATCH_ROWS) -> tuple[str, DataFrame]:
+               seed_file_log: bool = False, max_rows: int = C.MAX_BATCH_ROWS, **settings) -> tuple[str, DataFrame]:
     """Run the streaming egress over ``change_log``; returns ``(base, registry)``.
 
     With ``seed_file_log`` the run starts from the registry as found
     (``file_log``) and resumes each table after its own registered position.
+    Other ``settings`` go to :func:`~mirrorfold.streaming.egress.run_change_egress`.
     """
     base = base or new_run_dir(spark, "egress", "stream")
     positions = None
@@ -51,7 +53,7 @@ def run_egress(spark: SparkSession, data_dir: str, base: str | None = None,
         positions = R.positions(fl)
     folder, name = _source(data_dir)
     registry = S.run_change_egress(spark, folder, name, mirror_tables(spark, data_dir), base,
-                                   positions=positions, max_rows=max_rows)
+                                   positions=positions, max_rows=max_rows, **settings)
     return base, registry
 
 
@@ -67,6 +69,23 @@ def egress_restart(spark: SparkSession, data_dir: str, base: str | None = None)
     return S.as_result(registry)
 
 
+def egress_with_reloads(spark: SparkSession, data_dir: str, base: str | None = None, delta_strategy: str = "discard",
+                        max_rows: int = C.MAX_BATCH_ROWS, max_bytes: int = C.MAX_BATCH_BYTES) -> DataFrame:
+    """Stream all changes outside reloads into files within both limits; the registry rows it adds."""
+    _, registry = run_egress(spark, data_dir, base, max_rows=max_rows, max_bytes=max_bytes, delta_strategy=delta_strategy)
+    return S.as_result(registry, "byte_count")
+
+
+def egress_with_cleanup(spark: SparkSession, data_dir: str, base: str | None = None, now=DEFAULT_EXPIRY_NOW,
+                        days: int = R.RETENTION_DAYS) -> DataFrame:
+    """Restart from the registry as found, then expire its old entries; the entries left, with ``added`` for new ones."""
+    base, _ = run_egress(spark, data_dir, base, seed_file_log=True, now=now)
+    S.ChangeEgress(spark, base, mirror_tables(spark, data_dir)).expire(now, days)
+    return read_registry(spark, base).select(
+        (F.col("epoch") >= 0).alias("added"), "table_name", "batch_timestamp", "file_type",
+        F.col("end_lsn_value").alias("end_lsn"), "row_count", "has_ddl", "file_path")
+
+
 def read_change_files(spark: SparkSession, data_dir: str, table_name: str = ORDERS, position: int = 0,
                       base: str | None = None) -> DataFrame:
     """Consumer read: the table's streaming files past ``position``, as typed change rows.

@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 
 from mirrorfold.functions.lsn import format_lsn
 from mirrorfold.functions.time import ntz_timestamp, to_utc_wall, utc_timestamp
-from mirrorfold.sources.files import csv_writer, path_exists
+from mirrorfold.sources.epoch_log import read_log
+from mirrorfold.sources.files import csv_writer
 
 #: Columns of a change file: change metadata, then the JSON row images.
 CHANGE_FILE_COLUMNS = ["lsn", "change_type", "commit_ts", "received_at", "data", "old_data"]
@@ -42,6 +43,7 @@ REGISTRY_SCHEMA = T.StructType([
     T.StructField("created_at", T.TimestampNTZType()),
     T.StructField("sha256", T.StringType()),
     T.StructField("size_bytes", T.LongType()),
+    T.StructField("byte_count", T.LongType()),
     T.StructField("epoch", T.LongType()),
 ])
 
@@ -58,10 +60,7 @@ def registry_path(base: str) -> str:
 
 
 def read_registry(spark: SparkSession, base: str) -> DataFrame:
-    path = registry_path(base)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], REGISTRY_SCHEMA)
-    return spark.read.schema(REGISTRY_SCHEMA).parquet(path)
+    return read_log(spark, registry_path(base), REGISTRY_SCHEMA)
 
 
 def file_facts(spark: SparkSession, folder: str, glob: str) -> DataFrame:
@@ -117,7 +116,7 @@ def register_snapshot_files(spark: SparkSession, base: str, folder: str, name: s
         F.lit(lsn).cast("bigint").alias("end_lsn_value"),
         F.coalesce("row_count", F.lit(0)).cast("int").alias("row_count"), F.lit(False).alias("has_ddl"),
         to_utc_wall(F.current_timestamp()).alias("created_at"), "sha256", "size_bytes",
-        F.lit(epoch).alias("epoch"))
+        F.lit(None).alias("byte_count"), F.lit(epoch).alias("epoch"))
     append_registry(rows, base, epoch)
 
 

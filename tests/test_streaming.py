@@ -7,11 +7,14 @@ import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from mirrorfold.functions.time import to_utc_wall
 from mirrorfold.operators import changes as C
 from mirrorfold.plans import changes as PC
+from mirrorfold.plans import egress as PE
 from mirrorfold.session import local_path
 from mirrorfold.sources.egress_files import read_registry, registry_path
 from mirrorfold.sources.files import read_csv_exact
@@ -136,3 +139,88 @@ def test_verify_finds_changed_missing_and_unregistered_files(spark, small_dir, s
               for r in verify_registry(spark, read_registry(spark, base), f"{base}/files").collect()}
     assert status[changed] == "partial" and status[missing] == "missing" and status[extra] == "unregistered"
     assert sum(1 for s in status.values() if s == "ok") == registry.count() - 2
+
+
+def files_by_loop(sizes, max_rows, max_bytes):
+    files, rows, size = [], 0, 0
+    for s in sizes:
+        if rows and (rows == max_rows or size + s > max_bytes):
+            rows, size = 0, 0
+        files.append(files[-1] + (rows == 0) if files else 0)
+        rows, size = rows + 1, size + s
+    return files
+
+
+def test_files_fill_up_to_both_limits():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        sizes = rng.integers(0, 12, rng.integers(1, 40))
+        max_rows, max_bytes, cut = int(rng.integers(1, 9)), int(rng.integers(1, 30)), int(rng.integers(0, len(sizes) + 1))
+        first, rows, size = C.fill(sizes[:cut], max_rows, max_bytes)
+        rest, _, _ = C.fill(sizes[cut:], max_rows, max_bytes, rows, size)
+        got = [*first, *(rest + (first[-1] if cut else 0))]
+        assert got == files_by_loop(sizes.tolist(), max_rows, max_bytes)
+
+
+def test_limits_and_discarded_reloads_equal_a_loop(spark, small_dir, scratch_dir):
+    max_rows, max_bytes = 5, 900
+    got = PE.egress_with_reloads(spark, small_dir, f"{scratch_dir}/egress", max_rows=max_rows, max_bytes=max_bytes).collect()
+    outside = C.fill_files(C.reconcile_deltas(PC.data_changes(spark, small_dir), PC.reloads(spark, small_dir)))
+    batches = {}
+    for r in outside.select("table_name", to_utc_wall("batch_start").alias("at"), "lsn", "size").orderBy("lsn").collect():
+        batches.setdefault((r["table_name"], r["at"]), []).append((r["lsn"], r["size"]))
+    want = {}
+    for key, changes in batches.items():
+        for (lsn, size), chunk in zip(changes, files_by_loop([s for _, s in changes], max_rows, max_bytes), strict=True):
+            _, n, total = want.get((*key, chunk), (0, 0, 0))
+            want[*key, chunk] = (lsn, n + 1, total + size)
+    assert {(r.table_name, r.batch_timestamp, r.chunk): (r.end_lsn, r.row_count, r.byte_count)
+            for r in got if r.file_type == "streaming"} == want
+    assert {r.byte_count for r in got if r.file_type == "ddl"} == {0}
+
+
+@pytest.mark.parametrize("strategy", ["discard", "validate"])
+def test_reload_markers_outlive_a_micro_batch(spark, small_dir, scratch_dir, strategy):
+    """START, changes, END and a change behind END that arrives before it: a made-up log in four files."""
+    def change(n, kind="insert"):
+        return (f"0/{n:X}", "public.users", kind, n, f'{{"id": {n}}}', None)
+
+    def marker(n, action):
+        text = f"COMMENT ON TABLE public.users IS 'CDC_RELOAD: {{\\\"action\\\": \\\"{action}\\\", \\\"export_id\\\": \\\"e\\\"}}'"
+        return (f"0/{n:X}", "public.ddl_history", "insert", n,
+                f'{{"id": {n}, "object_identity": "public.users", "schema_name": "public", "ddl_command": "{text}"}}', None)
+
+    parts = [[change(1), marker(2, "EXPORT_START")], [change(3), change(4)], [change(7)], [marker(5, "EXPORT_END"), change(8)]]
+    for i, rows in enumerate(parts):
+        frame = spark.createDataFrame(rows, "lsn string, table_name string, change_type string, n long, data string, old_data string")
+        at = F.timestamp_seconds(F.lit(1_741_000_000) + F.col("n"))
+        (frame.withColumn("commit_ts", at).withColumn("received_at", at).drop("n").select(*S.CHANGE_LOG_SCHEMA.fieldNames())
+         .coalesce(1).write.mode("append").parquet(f"{scratch_dir}/{i}"))
+        os.makedirs(f"{scratch_dir}/source", exist_ok=True)
+        written = next(f for f in os.listdir(f"{scratch_dir}/{i}") if f.endswith(".parquet") and f.startswith("part-"))
+        os.rename(f"{scratch_dir}/{i}/{written}", f"{scratch_dir}/source/part-{i}.parquet")
+        os.utime(f"{scratch_dir}/source/part-{i}.parquet", (1_741_000_000 + i, 1_741_000_000 + i))
+    tables = read_input(spark, small_dir, "mirror_tables")
+    base = f"{scratch_dir}/egress"
+    registry = _run(spark, f"{scratch_dir}/source", tables, base, delta_strategy=strategy)
+    paths = [r.file_path for r in registry.where("file_type = 'streaming'").collect()]
+    lsns = sorted(int(r.lsn) for r in read_csv_exact(spark, paths, S.CHANGE_FILE_COLUMNS).collect())
+    assert registry.select("epoch").distinct().count() == (2 if strategy == "discard" else 4)
+    assert lsns == ([1, 7, 8] if strategy == "discard" else [1, 3, 4, 7, 8])
+    if strategy == "validate":
+        report = S.ChangeEgress(spark, base, tables, delta_strategy=strategy).reload_report().first()
+        assert (report.export_id, report.status, report.changes, report.inserts) == ("e", "completed", 2, 2)
+
+
+def test_cleanup_keeps_positions_and_settles(spark, small_dir, scratch_dir):
+    base = f"{scratch_dir}/egress"
+    left = PE.egress_with_cleanup(spark, small_dir, base)
+    first = left.collect()
+    newest = {r[0]: r[1] for r in left.groupBy("table_name").agg(F.max("end_lsn")).collect()}
+    logged = {r.table_name: r.position for r in PE.R.positions(read_input(spark, small_dir, "file_log")).collect()}
+    assert logged.keys() <= newest.keys() and all(newest[t] >= p for t, p in logged.items())
+    assert len(first) < read_input(spark, small_dir, "file_log").count() + left.where("added").count()
+    again = S.run_change_egress(spark, small_dir, "change_log.parquet", read_input(spark, small_dir, "mirror_tables"), base)
+    assert again.count() == len(first)
+    S.ChangeEgress(spark, base, read_input(spark, small_dir, "mirror_tables")).expire(PE.DEFAULT_EXPIRY_NOW, 7)
+    assert read_registry(spark, base).count() == len(first)
