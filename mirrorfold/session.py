@@ -62,7 +62,17 @@ def materialize(df: DataFrame, name: str = "step") -> DataFrame:
     """
     path = f"{ensure_checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    written.step_path = path
+    return written
+
+
+def discard(*steps: DataFrame) -> None:
+    """Delete what :func:`materialize` wrote for these frames, once nothing reads them any more."""
+    for step in steps:
+        context = step.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(step.step_path)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def output_root(spark: SparkSession) -> str:
