@@ -12,7 +12,10 @@ sure to meet in one of these lists. The long lists are never built: a probe
 looks a shingle up in the other document's own sorted set.
 
 Equal sets are one node throughout, and nodes already connected are not compared
-again, so a group of copies costs a number of comparisons in proportion to its
+again. Near copies meet in many lists, so links are sought in steps: first each set is
+compared with the nearest of the sets that lead its lists, then sets still apart from
+the rest of their longest list with the nearest one there, and only what is left with all
+others. So a group of copies costs a number of comparisons in proportion to its
 size. Nothing is capped or sampled, so the components are those of all links. The
 links themselves are not listed or counted.
 """
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 
 from mirrorfold.llm.words import mix, small_batches, text_bytes, window_hashes, word_hashes
 from mirrorfold.operators.graph import connected_components
-from mirrorfold.session import materialize
+from mirrorfold.session import discard, materialize
 
 #: Bits of the outline that rules out most pairs before their sets are read.
 BINS = 1024
@@ -63,13 +66,14 @@ def outline_bits(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BINS // 64)
 
 
-def may_link(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sets of these outlines and sizes can reach the similarity.
+def apart(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """The fewest shingles that only one of two sets has: as many as differ in their outlines' bits and their sizes."""
+    return np.maximum(np.bitwise_count(a ^ b).sum(-1, dtype=np.int64), np.abs(n_a - n_b))
 
-    Sets differ in at least as many shingles as their outlines do in bits, and as their sizes do.
-    """
-    apart = np.maximum(np.bitwise_count(a ^ b).sum(-1, dtype=np.int64), np.abs(n_a - n_b))
-    return (100 + percent) * apart <= (100 - percent) * (n_a + n_b)
+
+def may_link(distance: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these sizes, this far apart, can reach the similarity."""
+    return (100 + percent) * distance <= (100 - percent) * (n_a + n_b)
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
@@ -146,22 +150,23 @@ def reaches(a: np.ndarray, b: np.ndarray, percent: int, step: int = 256) -> bool
 
 
 def _likely(percent: int):
-    """Pairs whose outlines differ by no more than linked sets can."""
+    """Pairs whose outlines differ by no more than linked sets can, and by how much."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keep = may_link(outline_bits(batch.column("outline_a")), outline_bits(batch.column("outline_b")),
-                            batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy(), percent)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            n_a, n_b = batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()
+            distance = apart(outline_bits(batch.column("outline_a")), outline_bits(batch.column("outline_b")), n_a, n_b)
+            found = pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "apart": pa.array(distance)})
+            yield found.filter(pa.array(may_link(distance, n_a, n_b, percent)))
     return run
 
 
-def _unconnected(percent: int):
+def _unconnected(percent: int, nearest: bool = False):
     """Pairs of one list (or one cell of a long one) that are not connected yet and may link.
 
     Rows come sorted by list. Members of the largest connected part are compared
-    with the others only.
+    with the others only. With ``nearest``, each of the others gets one pair at most.
     """
     def pairs(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         ids, part, n = (rows.column(c).to_numpy() for c in ("set_id", "part", "n_shingles"))
@@ -174,8 +179,11 @@ def _unconnected(percent: int):
             here = slice(start, end)
             values, counts = np.unique(part[here], return_counts=True)
             for i in start + np.flatnonzero(part[here] != values[counts.argmax()]):
-                near = may_link(bits[here], bits[i], n[here], n[i], percent)
-                found = ids[here][near & (part[here] != part[i])]
+                distance = apart(bits[here], bits[i], n[here], n[i])
+                near = np.flatnonzero(may_link(distance, n[here], n[i], percent) & (part[here] != part[i]))
+                if nearest and len(near):
+                    near = near[[distance[near].argmin()]]
+                found = ids[here][near]
                 if len(found):
                     yield np.minimum(found, ids[i]), np.maximum(found, ids[i])
 
@@ -207,20 +215,19 @@ def _probe(percent: int):
     return run
 
 
-def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets that reach the similarity."""
-    for side in "ab":
-        pairs = pairs.join(nodes.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                                        F.col("outline").alias(f"outline_{side}")), on=side)
-    likely = materialize(pairs.mapInArrow(_likely(percent), "a long, b long"), "pairs")
+def _links(docs: DataFrame, nodes: DataFrame, likely: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of ``likely`` that reach the similarity. ``likely`` is read for the last time."""
     wanted = likely.select(F.col("a").alias("set_id")).union(likely.select("b")).distinct()
     readers = nodes.join(wanted, on="set_id").select("doc_id")
     sets = materialize(docs.join(readers, on="doc_id", how="left_semi")
                        .mapInArrow(_full_sets(width), "set_id long, shingles binary")
                        .join(wanted, on="set_id", how="left_semi").dropDuplicates(["set_id"]), "sets")
+    pairs = likely.select("a", "b")
     for side in "ab":
-        likely = likely.join(sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"shingles_{side}")), on=side)
-    return materialize(likely.mapInArrow(_probe(percent), "a long, b long"), "links")
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"shingles_{side}")), on=side)
+    links = materialize(pairs.mapInArrow(_probe(percent), "a long, b long"), "links")
+    discard(likely, sets)
+    return links
 
 
 def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
@@ -253,27 +260,55 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
                 .mapInArrow(_postings(width, percent, keys[order], counts), "shingle long, set_id long"))
     lists = materialize(postings.groupBy("shingle").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"))
                         .where("pivot < last").drop("last"), "lists")  # written, so that the join can split a long list
-    members = materialize(postings.join(lists, on="shingle"), "members").distinct()
-
-    # First each list's members with one of them, then those not yet connected.
-    stars = members.where("set_id <> pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = _links(docs, nodes, stars, width, percent)
+    members_written = materialize(postings.join(lists, on="shingle"), "members")
+    members = members_written.distinct()
+    discard(lists)
+    facts = nodes.select("set_id", "n_shingles", "outline")
 
     def connected(edges: DataFrame) -> DataFrame:
         ends = edges.select(F.col("a").alias("set_id")).union(edges.select("b")).distinct()
         return connected_components(ends, edges.select(F.col("a").alias("src"), F.col("b").alias("dst")), "set_id")
 
-    labelled = materialize(members.join(connected(links), on="set_id", how="left")
-                           .select("shingle", "set_id", F.coalesce("cluster_id", "set_id").alias("part")), "labelled")
-    tiles = (labelled.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("k"))
-             .where("p < q and k > 2").select("shingle", F.ceil(F.col("k") / TILE).cast("int").alias("tiles")))
+    def divided(parts: DataFrame) -> DataFrame:
+        """Members of the lists of three or more that hold several parts, with the number of cells a list is cut into."""
+        labelled = materialize(members.join(parts, on="set_id", how="left").select(
+            "shingle", "set_id", F.coalesce("cluster_id", "set_id").alias("part")), "labelled")
+        several = (labelled.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("k"))
+                   .where("p < q and k > 2").select("shingle", "k", F.ceil(F.col("k") / TILE).cast("int").alias("tiles")))
+        rows = materialize(labelled.join(several, on="shingle"), "divided")
+        discard(labelled)
+        return rows
+
+    def compared(rows: DataFrame, nearest: bool) -> DataFrame:
+        cells = rows.join(facts, on="set_id").select("shingle", "set_id", "part", "cell", "n_shingles", "outline")
+        return (cells.repartition("shingle", "cell").sortWithinPartitions("shingle", "cell")
+                .mapInArrow(_unconnected(percent, nearest), "a long, b long").distinct())
+
+    stars = members.where("set_id <> pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
+    for side in "ab":
+        stars = stars.join(facts.withColumnsRenamed({"set_id": side, "n_shingles": f"n_{side}", "outline": f"outline_{side}"}), on=side)
+    stars = materialize(stars.mapInArrow(_likely(percent), "a long, b long, apart long"), "stars")
+    first = stars.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a"))
+    links = _links(docs, nodes, materialize(first, "pairs"), width, percent)
+
     own = F.pmod("set_id", "tiles")
-    cells = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: F.struct(F.least(own, t), F.greatest(own, t)))
-    left = (labelled.join(tiles, on="shingle").withColumn("cell", F.explode(cells))
-            .join(nodes.select("set_id", "n_shingles", "outline"), on="set_id").drop("tiles"))
-    rest = (left.repartition("shingle", "cell").sortWithinPartitions("shingle", "cell")
-            .mapInArrow(_unconnected(percent), "a long, b long").distinct())
-    links = links.union(_links(docs, nodes, rest, width, percent))
+    rows = divided(connected(links))
+    longest = rows.groupBy("set_id").agg(F.max_by(F.struct("shingle", "part", "tiles"), F.struct("k", "shingle")).alias("list"))
+    longest = longest.select("set_id", "list.*").withColumn("cell", F.struct(own.alias("i"), own.alias("j")))
+    links = links.union(_links(docs, nodes, materialize(compared(longest, nearest=True), "pairs"), width, percent))
+    discard(rows)
+
+    parts = materialize(connected(links), "parts")
+    rows = divided(parts)
+    cells = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1),
+                        lambda t: F.struct(F.least(own, t).alias("i"), F.greatest(own, t).alias("j")))
+    left = stars.select("a", "b")  # leaders that were not the nearest
+    for side in "ab":
+        left = left.join(parts.withColumnsRenamed({"set_id": side, "cluster_id": f"part_{side}"}), on=side, how="left")
+    left = left.where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b")
+    pairs = materialize(left.union(compared(rows.withColumn("cell", F.explode(cells)), nearest=False)).distinct(), "pairs")
+    links = links.union(_links(docs, nodes, pairs, width, percent))
+    discard(rows, stars, parts, members_written)
 
     parts = nodes.join(connected(links), on="set_id", how="left").select(
         "set_id", "doc_id", F.coalesce("cluster_id", "set_id").alias("part"))

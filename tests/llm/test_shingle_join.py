@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from mirrorfold.llm.shingle_join import may_link, outline, outline_bits, reaches, shingle_components
+from mirrorfold.llm.shingle_join import apart, may_link, outline, outline_bits, reaches, shingle_components
 from mirrorfold.llm.words import word_hashes
 
 
@@ -94,7 +94,8 @@ def test_outlines_rule_out_no_similar_pair_and_most_others(size):
         a = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
         b = np.unique(np.append(a[changed:], rng.integers(0, 2**64, changed + size // 50, dtype=np.uint64)))
         bits = outline_bits(pa.array([outline(a), outline(b)], pa.binary()))
-        likely = may_link(bits[:1], bits[1:], np.array([len(a)]), np.array([len(b)]), 80)[0]
+        n_a, n_b = np.array([len(a)]), np.array([len(b)])
+        likely = may_link(apart(bits[:1], bits[1:], n_a, n_b), n_a, n_b, 80)[0]
         if reaches(a, b, 80):
             assert likely
         else:
