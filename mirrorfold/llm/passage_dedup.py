@@ -1,9 +1,10 @@
 """Remove passages that already occur in an earlier document.
 
-Lines are cut into sentence-like units, and each unit's hash is grouped over the
-whole corpus. The occurrence in the smallest ``doc_id`` stays; later ones count
-as repeats. A short phrase such as "Thank you." repeats by chance, so repeats are
-removed only in unbroken runs of at least ``min_words`` words.
+Lines are cut into sentence-like units. A passage is a run of whole units that
+together have ``min_words`` words, and one starts at every unit. Their hashes are
+grouped over the whole corpus: the occurrence in the smallest ``doc_id`` stays, later
+ones are removed. So a text loses only words that follow each other elsewhere too,
+never a short phrase that repeats by chance.
 """
 
 from __future__ import annotations
@@ -15,40 +16,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorfold.llm.words import sentence_units, small_batches, text_bytes
+from mirrorfold.llm.words import sentence_units, small_batches, span_hashes, text_bytes
+from mirrorfold.session import materialize
 
+#: Words in the shortest passage that is removed. Cut into whole units, one of 50 still has as many.
+MIN_WORDS = 30
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
-        ids = batch.column("doc_id").to_numpy()
-        units = [sentence_units(t)[0] for t in text_bytes(batch.column("text"))]
-        sizes = [len(u) for u in units]
-        yield pa.record_batch({
-            "unit": np.concatenate(units).view(np.int64), "doc_id": np.repeat(ids, sizes),
-            "place": np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])})
 
+def passages(text: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and end of the passage that starts at each unit, and the first byte of every unit.
 
-def cut_repeats(text: bytes, repeats: list[tuple[int, int]], min_words: int) -> tuple[str, list[dict]]:
-    """The text without runs of repeated units, and the runs' offsets in characters.
-
-    ``repeats`` has the place and hash of units that occur earlier elsewhere.
+    Units too close to the text's end start none.
     """
     hashes, counts, firsts = sentence_units(text)
-    repeated = np.zeros(len(hashes) + 2, bool)
-    for place, unit in repeats:
-        if place < len(hashes) and hashes[place].view(np.int64) == unit:
-            repeated[place + 1] = True
-    edges = np.flatnonzero(repeated[1:] != repeated[:-1]).reshape(-1, 2)
     words = np.append(0, np.cumsum(counts))
-    edges = edges[words[edges[:, 1]] - words[edges[:, 0]] >= min_words]
+    ends = np.searchsorted(words, words[:-1] + min_words)
+    ends = ends[ends < len(words)]
+    return span_hashes(hashes, np.arange(len(ends)), ends), ends, firsts
+
+
+def _passages(min_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            found = [passages(t, min_words)[0] for t in text_bytes(batch.column("text"))]
+            sizes = [len(f) for f in found]
+            yield pa.record_batch({
+                "passage": np.concatenate(found).view(np.int64), "doc_id": np.repeat(batch.column("doc_id").to_numpy(), sizes),
+                "place": np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])})
+    return run
+
+
+def cut_repeats(text: bytes, repeats: list[tuple[int, int]], min_words: int) -> tuple[str, list[dict]]:
+    """The text without repeated passages, and the offsets of what was cut in characters.
+
+    ``repeats`` has the place and hash of passages that occur earlier elsewhere.
+    """
+    hashes, ends, firsts = passages(text, min_words)
+    change = np.zeros(len(firsts) + 1, np.int64)
+    for place, passage in repeats:
+        if place < len(hashes) and hashes[place].view(np.int64) == passage:
+            change[place] += 1
+            change[ends[place]] -= 1
+    gone = np.concatenate([[False], np.cumsum(change) > 0])
+    edges = np.flatnonzero(gone[1:] != gone[:-1]).reshape(-1, 2)
     kept, spans, at, chars = [], [], 0, 0
     bounds = np.append(firsts, len(text))
     for start, end in bounds[edges]:
         before = text[at:start].decode()
         kept.append(before)
-        gone = len(text[start:end].decode())
-        spans.append({"start": chars + len(before), "end": chars + len(before) + gone})
-        chars, at = chars + len(before) + gone, end
+        length = len(text[start:end].decode())
+        spans.append({"start": chars + len(before), "end": chars + len(before) + length})
+        chars, at = chars + len(before) + length, end
     return "".join([*kept, text[at:].decode()]), spans
 
 
@@ -60,7 +78,7 @@ def _cut(min_words: int):
             given = batch.column("text").to_pylist()
             for text, found in zip(given, batch.column("repeats").to_pylist(), strict=True):
                 new, gone = (text, []) if not found or text is None else cut_repeats(
-                    text.encode(), [(r["place"], r["unit"]) for r in found], min_words)
+                    text.encode(), [(r["place"], r["passage"]) for r in found], min_words)
                 texts.append(new)
                 spans.append(gone)
             rest = {c: batch.column(c) for c in batch.schema.names if c not in ("text", "repeats")}
@@ -68,20 +86,21 @@ def _cut(min_words: int):
     return run
 
 
-def cut_passages(docs: DataFrame, min_words: int = 10) -> DataFrame:
+def cut_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, text, removed`` as below, and ``row``: a struct of the other columns."""
-    units = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(_units, "unit long, doc_id long, place int")
-    first = (units.groupBy("unit").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("unit", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place")))
-    repeats = (units.join(first, on="unit").where("doc_id <> first_doc or place <> first_place")
-               .groupBy("doc_id").agg(F.collect_list(F.struct("place", "unit")).alias("repeats")))
+    found = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
+        _passages(min_words), "passage long, doc_id long, place int")
+    first = materialize(found.groupBy("passage").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
+                        .where("n > 1").select("passage", "first"), "first")  # written, so that the join can split a common one
+    repeats = (found.join(first, on="passage").where(F.struct("doc_id", "place") != F.col("first"))
+               .groupBy("doc_id").agg(F.collect_list(F.struct("place", "passage")).alias("repeats")))
     rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
     kind = rows.schema["row"].dataType.simpleString()
     return rows.join(repeats, on="doc_id", how="left").mapInArrow(
         _cut(min_words), f"doc_id long, row {kind}, text string, removed array<struct<start: long, end: long>>")
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 10) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Return ``doc_id, text, removed``: each text without what an earlier one already says.
 
     ``removed`` lists the cuts as ``start, end`` offsets (characters, end

@@ -109,6 +109,13 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of ``values`` from each start up to its end (exclusive)."""
+    power, inverse = _power_tables(len(values) + 1)
+    sums = np.append(np.zeros(1, np.uint64), np.cumsum(values * power[:len(values)]))
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def _least(words: np.ndarray, reach: int = 4) -> np.ndarray:
     """Whether each hash is below the ``reach`` before it and not above those after it."""
     least = np.ones(len(words), bool)

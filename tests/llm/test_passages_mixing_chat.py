@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ def test_later_passages_go_and_offsets_point_at_them(make_docs):
     texts = ["Çа va.\n" + PASSAGE + " So it began.", "when walking home " + PASSAGE + "\nOther words here.", PASSAGE,
              "Nobody hears them! Another text.", None, "", PASSAGE + " " + PASSAGE]
     docs = make_docs(texts).withColumn("removed", F.lit("clash")).withColumn("unit", F.lit(1))
-    got = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
+    got = {r.doc_id: r for r in remove_repeated_passages(docs, min_words=10).collect()}
     assert [got[i].text for i in range(7)] == [texts[0], "when walking home Other words here.", "", texts[3], None, "", ""]
     for i, text in enumerate(texts):
         rest, at = "", 0
@@ -36,9 +37,37 @@ def test_passage_inside_a_line_without_capitals_goes(make_docs):
     assert {"five", "six", "seven", "eight", "nine"} <= set(got[1])
 
 
+def test_phrases_from_different_documents_stay(make_docs):
+    # A made-up document that joins one sentence of each of two others.
+    one, two = "The old mill stands by the river.", "Nobody has seen the miller since spring."
+    texts = [one + " It is quiet there today.", two + " They say he went away.", one + " " + two]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(make_docs(texts), min_words=10).collect()}
+    assert got == dict(enumerate(texts))
+
+
+def test_cuts_are_runs_of_words_seen_before(make_docs):
+    rng = random.Random(8)
+    stock = [" ".join(rng.choice(["the", "Of", "in", "on", "ox"]) + str(rng.randint(0, 40)) for _ in range(rng.randint(5, 70))) for _ in range(25)]
+    texts = [" ".join(rng.choices(stock, k=rng.randint(1, 6))) for _ in range(60)]
+    n, cut = 12, 0
+    for r in remove_repeated_passages(make_docs(texts), min_words=n).collect():
+        words = texts[r.doc_id].lower().split()
+        for s in r.removed:
+            start, end = (len(texts[r.doc_id][:at].split()) for at in (s.start, s.end))
+            cut += end - start
+            earlier = [" ".join(t.lower().split()) for t in texts[:r.doc_id]]
+            covered = set()
+            for i in range(start, end - n + 1):
+                run = " ".join(words[i:i + n])
+                if any(run in t for t in earlier) or run in " ".join(words[:i + n - 1]):
+                    covered.update(range(i, i + n))
+            assert covered == set(range(start, end))
+    assert cut > 500
+
+
 def test_passages_repeated_rows_and_empty_table(spark, make_docs):
     rows = [(1, PASSAGE, None, None), (1, PASSAGE, None, None), (None, PASSAGE, None, None), (2, PASSAGE, None, None)]
-    got = Counter((r.doc_id, r.text) for r in remove_repeated_passages(make_docs(rows)).collect())
+    got = Counter((r.doc_id, r.text) for r in remove_repeated_passages(make_docs(rows), min_words=10).collect())
     assert got == {(1, PASSAGE): 2, (None, PASSAGE): 1, (2, ""): 1}
     assert remove_repeated_passages(make_docs([])).count() == 0
 
