@@ -186,15 +186,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose text has a language; all columns stay as they are.
+    """The rows of ``docs`` whose text has a language, with that language as ``lang``.
 
-    If ``model`` knows no language, every text with a letter stays.
+    All other columns stay as they are. If ``model`` knows no language, every text
+    with a letter stays, with its own ``lang``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 8 << 20):
             texts = batch.column("text").to_pylist()
             if model.languages:
-                keep = [f[0] != UNKNOWN for f in label_texts(texts, model)]
+                found = [f[0] for f in label_texts(texts, model)]
+                keep = [lang != UNKNOWN for lang in found]
+                if "lang" in batch.schema.names:
+                    place = batch.schema.get_field_index("lang")
+                    batch = batch.set_column(place, batch.schema.field(place), pa.array(found, batch.schema.field(place).type))
             else:
                 keep = [any(map(str.isalpha, t or "")) for t in texts]
             yield batch.filter(pa.array(keep, pa.bool_()))

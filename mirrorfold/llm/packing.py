@@ -99,6 +99,10 @@ def evolve(sizes: list[int], capacity: int, seed: int, migrant: list[list[int]]
     return max(people, key=lambda p: fitness(p, sizes, capacity))
 
 
+#: Islands that evolve one after the other in a task, in about a second.
+ISLANDS_PER_TASK = 8
+
+
 def _island(capacity: int):
     """Evolve each row's batch, starting from the migrant it carries, if any."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +137,7 @@ def _cut_tokens(ranks_file: str, capacity: int, end_id: int, keep_ids: bool):
             out: dict[str, list] = {c: [] for c in ("doc_id", "piece", "start", "length", "ids_crc32", "ids", "deal")}
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 ids = np.append(encoder.encode(text or ""), np.uint32(end_id)).astype("<u4")
-                edges = [*range(0, len(ids), capacity), len(ids)]
+                edges = sorted({0, *range(len(ids) % capacity, len(ids) + 1, capacity)})
                 for piece, (start, end) in enumerate(zip(edges, edges[1:], strict=False)):
                     data = ids[start:end].tobytes()
                     row = (doc_id, piece, start, end - start, zlib.crc32(data), data if keep_ids else None,
@@ -152,7 +156,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     """Place the token ids of every document in sequences of at most ``capacity``.
 
     A document is its text's ids and then ``end_id``. Only documents longer than
-    a sequence are cut, into full pieces and a rest. Returns one row per piece:
+    a sequence are cut, into full pieces after a first one that may be shorter. Returns one row per piece:
     ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``, and with
     ``keep_ids`` the ids as little-endian 32-bit numbers. NULL and empty texts
     are a lone ``end_id``. Repeated rows are packed as often as they come; other
@@ -171,8 +175,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     state = groups.select("batch", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"), "lengths",
                           F.lit(None).cast("array<int>").alias("bins"))
     packed = "batch long, island int, lengths array<int>, bins array<int>, places array<int>, used int"
+    tasks = -(-batches * islands // ISLANDS_PER_TASK)  # a fixed number, as the rows are few but take long
     for _ in range(epochs):
-        done = materialize(state.repartition("batch", "island").mapInArrow(_island(capacity), packed), "islands")
+        done = materialize(state.repartition(tasks, "batch", "island").mapInArrow(_island(capacity), packed), "islands")
         state = done.select("batch", F.pmod(F.col("island") + 1, F.lit(islands)).alias("island"), "lengths", "bins")
     best = done.groupBy("batch").agg(F.min_by(F.struct("bins", "places"), F.struct("used", "island")).alias("best"))
     first = Window.partitionBy("batch").orderBy("length", "deal", "doc_id", "piece")

@@ -35,12 +35,14 @@ def test_mixed_text_gets_spans(documents, model):
     assert 0.3 < score < 0.8
 
 
-def test_language_odd_rows(make_docs, model):
+def test_language_odd_rows(make_docs, documents, model):
     docs = make_docs([None, "", " 123 !?", "the and of", "the and of", "Ωμέγα"])
     got = [r.lang_pred for r in identify_languages(docs, model).orderBy("doc_id").collect()]
     assert got[:3] == ["und"] * 3
     assert got[3] == got[4] != "und"
     assert sorted(r.doc_id for r in keep_identified(docs, model).collect()) == [3, 4, 5]
+    labelled = documents.where("doc_id < 200").withColumn("known", F.col("lang")).withColumn("lang", F.lit(None).cast("string"))
+    assert keep_identified(labelled, model).where("lang = known").count() > 190
     empty = train_languages(make_docs([]))
     assert identify_languages(docs, empty).where("lang_pred = 'und'").count() == 6
 

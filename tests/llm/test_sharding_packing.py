@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import zlib
 from collections import defaultdict
@@ -42,7 +43,9 @@ def test_packing_matches_the_tokenizer(documents):
     want = []
     for r in docs.collect():
         ids = [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0]
-        want += [(r.doc_id, i // 2048, i, zlib.crc32(np.array(ids[i:i + 2048], "<u4").tobytes())) for i in range(0, len(ids), 2048)]
+        starts = [0, *range(len(ids) % 2048 or 2048, len(ids), 2048)]  # only the first piece may be short
+        want += [(r.doc_id, n, i, zlib.crc32(np.array(ids[i:j], "<u4").tobytes()))
+                 for n, (i, j) in enumerate(itertools.pairwise([*starts, len(ids)]))]
     packed = pack_documents(docs, keep_ids=True).cache()
     rows = packed.collect()
     assert sorted((r.doc_id, r.piece, r.start, r.ids_crc32) for r in rows) == sorted(want)
