@@ -202,7 +202,8 @@ def _unconnected(percent: int, nearest: bool = False):
             held = tail
             found = list(pairs(pa.Table.from_batches(ready))) if ready else []
             if found:
-                yield pa.record_batch({"a": np.concatenate([f[0] for f in found]), "b": np.concatenate([f[1] for f in found])})
+                a, b = np.unique(np.concatenate([np.stack(f) for f in found], axis=1), axis=1)
+                yield pa.record_batch({"a": a, "b": b})
     return run
 
 
@@ -270,11 +271,16 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
         return connected_components(ends, edges.select(F.col("a").alias("src"), F.col("b").alias("dst")), "set_id")
 
     def divided(parts: DataFrame) -> DataFrame:
-        """Members of the lists of three or more that hold several parts, with the number of cells a list is cut into."""
+        """Members of the lists of three or more that hold several parts, with the number of cells a list is cut into.
+
+        Near copies meet in hundreds of lists with the same members; one list stands for all of these.
+        """
         labelled = materialize(members.join(parts, on="set_id", how="left").select(
             "shingle", "set_id", F.coalesce("cluster_id", "set_id").alias("part")), "labelled")
-        several = (labelled.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("k"))
-                   .where("p < q and k > 2").select("shingle", "k", F.ceil(F.col("k") / TILE).cast("int").alias("tiles")))
+        several = (labelled.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("k"),
+                                                       F.bit_xor(F.xxhash64("set_id")).alias("members"))
+                   .where("p < q and k > 2").groupBy("k", "members").agg(F.min("shingle").alias("shingle"))
+                   .select("shingle", "k", F.ceil(F.col("k") / TILE).cast("int").alias("tiles")))
         rows = materialize(labelled.join(several, on="shingle"), "divided")
         discard(labelled)
         return rows
