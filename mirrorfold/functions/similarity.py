@@ -9,6 +9,8 @@ are passed as NULL and skipped, since their level is decided JVM-side.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,6 +30,8 @@ WINKLER_BOOST_THRESHOLD = 0.7
 #: Scores are rounded before comparing with a threshold, since short strings
 #: land exactly on 0.7, 0.8 or 0.9 and float noise would move them.
 SCORE_DECIMALS = 9
+#: Scores that a task keeps for each compared column.
+REMEMBERED = 100_000
 
 
 def jaro(a: str, b: str) -> float:
@@ -74,10 +78,17 @@ def jaro_winkler(a: str, b: str) -> float:
     return j + WINKLER_SCALE * prefix * (1.0 - j)
 
 
-def _score(fn, left: pd.Series, right: pd.Series) -> pd.Series:
-    out = [None if (x is None or y is None) else round(fn(x, y), SCORE_DECIMALS)
-           for x, y in zip(left.where(left.notna(), None), right.where(right.notna(), None))]
-    return pd.Series(out, dtype="float64")
+def scorer(similarity: Callable[[str, str], float]) -> Callable[[pd.Series, pd.Series], pd.Series]:
+    """Scores two columns row by row, computing each pair of values once.
+
+    Names repeat in most pairs of a block. The last ``REMEMBERED`` results are kept.
+    """
+    score = lru_cache(REMEMBERED)(lambda a, b: round(similarity(a, b), SCORE_DECIMALS))
+
+    def run(left: pd.Series, right: pd.Series) -> pd.Series:
+        missing = left.isna() | right.isna()
+        return pd.Series([None if skip else score(x, y) for x, y, skip in zip(left, right, missing)], dtype="float64")
+    return run
 
 
 SIMILARITY_SCHEMA = T.StructType([
@@ -89,15 +100,15 @@ SIMILARITY_SCHEMA = T.StructType([
 
 
 @F.pandas_udf(SIMILARITY_SCHEMA)
-def _pair_similarity(fn_l: pd.Series, fn_r: pd.Series, sn_l: pd.Series, sn_r: pd.Series,
-                     em_l: pd.Series, em_r: pd.Series, us_l: pd.Series,
-                     us_r: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame({
-        "jw_first_name": _score(jaro_winkler, fn_l, fn_r),
-        "jaro_surname": _score(jaro, sn_l, sn_r),
-        "jw_email": _score(jaro_winkler, em_l, em_r),
-        "jw_email_user": _score(jaro_winkler, us_l, us_r),
-    })
+def _pair_similarity(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    first_name, surname, email, email_user = map(scorer, (jaro_winkler, jaro, jaro_winkler, jaro_winkler))
+    for fn_l, fn_r, sn_l, sn_r, em_l, em_r, us_l, us_r in batches:
+        yield pd.DataFrame({
+            "jw_first_name": first_name(fn_l, fn_r),
+            "jaro_surname": surname(sn_l, sn_r),
+            "jw_email": email(em_l, em_r),
+            "jw_email_user": email_user(us_l, us_r),
+        })
 
 
 def _only_if_differs(left: Column, right: Column) -> tuple[Column, Column]:

@@ -12,13 +12,18 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def utc_timestamp(value: dt.datetime | str) -> Column:
-    """TIMESTAMP literal; naive values and strings are UTC wall time."""
+def utc_text(value: dt.datetime | str) -> str:
+    """A time with its offset, as SQL reads it; naive values and strings are UTC wall time."""
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         value = value.isoformat(sep=" ")
-    return F.lit(f"{value}+00:00").cast("timestamp")
+    return f"{value}+00:00"
+
+
+def utc_timestamp(value: dt.datetime | str) -> Column:
+    """TIMESTAMP literal; naive values and strings are UTC wall time."""
+    return F.lit(utc_text(value)).cast("timestamp")
 
 
 def ntz_timestamp(value: dt.datetime | str) -> Column:

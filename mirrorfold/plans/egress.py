@@ -119,7 +119,7 @@ def verify_registry(spark: SparkSession, registry: DataFrame, files_root: str) -
     """Compare registered files with the files on disk under ``files_root``.
 
     ``ok``: present with the registered size and checksum; ``partial``: present
-    but different; ``missing``: registered but absent; ``unregistered``: on disk
+    but different; ``missing``: registered but absent or empty; ``unregistered``: on disk
     but not in the registry.
     """
     on_disk = file_facts(spark, files_root, "*").select(

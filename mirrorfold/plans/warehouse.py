@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorfold.functions.text import is_iso_date, strip_space
+from mirrorfold.functions.time import utc_text
 from mirrorfold.operators import quality, warehouse
 from mirrorfold.operators.ranking import rank_in_order
 from mirrorfold.plans.common import DEFAULT_AS_OF, fail_if
@@ -23,6 +24,14 @@ from mirrorfold.sources.tables import FILE_PATH, ROW_INDEX, read_input
 #: Declared rules of the raw person table: key, and maximum text lengths.
 PERSON_CONTRACT_LENGTHS = {"first_name": 100, "surname": 100, "city": 100, "email": 200}
 
+#: What :func:`mirrorfold.operators.warehouse.stage_persons` computes, as a query that the catalog can keep.
+STAGED_PERSONS_VIEW = """
+    SELECT unique_id, lower(trim(first_name)) AS first_name, lower(trim(surname)) AS surname, dob,
+           lower(trim(city)) AS city, lower(trim(email)) AS email, cluster, TIMESTAMP '{as_of}' AS loaded_at
+    FROM raw.person_records
+    WHERE unique_id IS NOT NULL
+"""
+
 
 def raw_person_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """``(loaded, quarantine)`` of the raw person file, not yet published."""
@@ -44,10 +53,10 @@ def seed_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_person_records(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Staging model over the raw layer, published as the view ``staging_stg_person_records``."""
-    raw = seed_person_records(spark, data_dir)
-    staged = warehouse.stage_persons(raw, as_of)
-    return layers.materialize(staged, "staging", "stg_person_records", kind="view")
+    """Staging model over the raw layer, published as the view ``staging.stg_person_records``."""
+    seed_person_records(spark, data_dir)
+    return layers.create_view(spark, "staging", "stg_person_records",
+                              STAGED_PERSONS_VIEW.format(as_of=utc_text(as_of)))
 
 
 def _assert_key(df: DataFrame, col: str, model: str) -> None:
@@ -70,7 +79,7 @@ def build_dim_person(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                   .join(clusters.select("unique_id", F.col("cluster_id").alias("cluster")),
                         on="unique_id", how="left"))
     dim = warehouse.dim_person(staged, as_of, cluster_col=cluster_col)
-    table = layers.materialize(dim, "core", "dim_person", kind="table", sort_by=["person_id"])
+    table = layers.materialize(dim, "core", "dim_person", sort_by=["person_id"])
     _assert_key(table, "person_id", "dim_person")
     return table
 

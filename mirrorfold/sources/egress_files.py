@@ -9,14 +9,18 @@ Layout under a base folder::
     {base}/_registry/file_log/...            (Parquet, appended)
 
 Files are registered only after they are written, from what is on disk: each
-file's row count is read back from the file and its SHA-256 and size come from
-the ``binaryFile`` source, so the registry never describes a half-written file.
+file's row count, size and SHA-256 are read back from it, so the registry never describes a half-written file.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from collections.abc import Iterator
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,12 +67,39 @@ def read_registry(spark: SparkSession, base: str) -> DataFrame:
     return read_log(spark, registry_path(base), REGISTRY_SCHEMA)
 
 
-def file_facts(spark: SparkSession, folder: str, glob: str) -> DataFrame:
-    """``file_path``, ``size_bytes`` and ``sha256`` of every file under ``folder``."""
-    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", "true").load(folder)
-            .select(F.col("path").alias("file_path"), F.col("length").alias("size_bytes"),
-                    F.sha2("content", 256).alias("sha256")))
+def _block_checksums(block_bytes: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path in batch.column("file_path").to_pylist():
+                uri = quote(path, safe="/:@")
+                if uri.startswith("file:/") and not uri.startswith("file://"):
+                    uri = uri.replace("file:", "file://", 1)
+                system, name = FileSystem.from_uri(uri)
+                digest = hashlib.sha256()
+                with system.open_input_stream(name, compression=None) as stream:
+                    while block := stream.read(block_bytes):
+                        digest.update(block)
+                found.append(digest.hexdigest())
+            yield batch.append_column("sha256", pa.array(found, pa.string()))
+    return run
+
+
+def file_facts(spark: SparkSession, folder: str, glob: str, whole_bytes: int = 64 << 20,
+               block_bytes: int = 4 << 20) -> DataFrame:
+    """``file_path``, ``size_bytes`` and ``sha256`` of every file under ``folder`` that is not empty.
+
+    Files of up to ``whole_bytes`` are read by Spark, one row each. Larger ones
+    are read in blocks, so a file may be larger than a task's memory; their
+    path must be one that Arrow can open (local, HDFS, S3, GCS or ABFS).
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(folder))
+    facts = [F.col("path").alias("file_path"), F.col("length").alias("size_bytes")]
+    size = F.col("_metadata.file_size")  # decides before any file is opened
+    large = (files.where(size > whole_bytes).select(*facts)
+             .mapInArrow(_block_checksums(block_bytes), "file_path string, size_bytes long, sha256 string"))
+    return files.where(size <= whole_bytes).select(*facts, F.sha2("content", 256).alias("sha256")).union(large)
 
 
 def csv_row_counts(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:

@@ -4,7 +4,7 @@ Each layer (``raw``, ``staging``, ``core``, ``master_data``, ``egress``) is a
 catalog database. Tables are Parquet folders registered as external tables;
 every publish writes a new version folder and then repoints the table, so a
 reader never sees a half-written table and a table can be rebuilt from itself.
-Views are session views named ``{layer}_{name}``.
+Views are stored queries over these tables.
 """
 
 from __future__ import annotations
@@ -36,26 +36,25 @@ def ensure_layers(spark: SparkSession, layers=LAYERS) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
 
 
-def view_name(layer: str, name: str) -> str:
-    return f"{layer}_{name}"
+def create_view(spark: SparkSession, layer: str, name: str, query: str) -> DataFrame:
+    """Publish a query over catalog tables as the view ``{layer}.{name}``.
+
+    The catalog keeps the query, so every session that uses it can read the
+    view, and the view follows new versions of its tables.
+    """
+    ensure_layers(spark, [layer])
+    spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {query}")
+    return spark.table(f"`{layer}`.`{name}`")
 
 
-def materialize(df: DataFrame, layer: str, name: str, kind: str = "table",
-                root: str | None = None, partition_by: list[str] | None = None,
-                sort_by: list[str] | None = None) -> DataFrame:
-    """Publish a model as a view or as a table in a layer and return it.
+def materialize(df: DataFrame, layer: str, name: str, root: str | None = None,
+                partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> DataFrame:
+    """Write a model as a new Parquet version of the table ``{layer}.{name}`` and return a scan of it.
 
-    ``kind='view'`` registers a session view (the frame stays lazy);
-    ``kind='table'`` writes a new Parquet version of ``{layer}.{name}`` and
-    returns a scan of what was written. ``partition_by`` and ``sort_by`` give
-    readers partition pruning and tight row-group statistics instead of indexes.
+    ``partition_by`` and ``sort_by`` give readers partition pruning and tight
+    row-group statistics instead of indexes.
     """
     spark = df.sparkSession
-    if kind == "view":
-        df.createOrReplaceTempView(view_name(layer, name))
-        return spark.table(view_name(layer, name))
-    if kind != "table":
-        raise ValueError(f"unknown kind {kind!r}; use 'table' or 'view'")
     ensure_layers(spark, [layer])
     base = (root or output_root(spark)).rstrip("/")
     location = f"{base}/{layer}/{name}/v-{uuid.uuid4().hex}"
@@ -83,7 +82,7 @@ def replace_table(df: DataFrame, name: str, jdbc: Jdbc | None = None,
         df.write.jdbc(jdbc.url, name, mode="overwrite", properties=jdbc.properties)
         return None
     layer, table = name.split(".", 1)
-    return materialize(df, layer, table, "table", root=root)
+    return materialize(df, layer, table, root=root)
 
 
 def read_table(spark: SparkSession, name: str, jdbc: Jdbc | None = None) -> DataFrame:

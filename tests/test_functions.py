@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from mirrorfold.functions.lsn import format_lsn, parse_lsn
-from mirrorfold.functions.similarity import jaro, jaro_winkler, one_edit_apart
+from mirrorfold.functions.similarity import jaro, jaro_winkler, one_edit_apart, scorer
 from mirrorfold.functions.text import age_in_years, blank_to_null, full_name, iso_date, normalize_text
+from mirrorfold.sources.egress_files import file_facts
 from mirrorfold.sources.files import export_csv, read_csv_exact
 
 
@@ -35,6 +39,33 @@ def test_jaro_edge_cases():
     assert jaro_winkler("ab", "ax") == jaro("ab", "ax")
 
 
+def test_each_pair_of_values_is_scored_once():
+    seen = []
+
+    def similarity(a, b):
+        seen.append((a, b))
+        return len(a) / len(b)
+
+    score = scorer(similarity)
+    first = score(pd.Series(["ann", "ann", None, "bo"]), pd.Series(["anna", "anna", "x", None]))
+    second = score(pd.Series(["ann", "anna"]), pd.Series(["anna", "ann"]))
+    assert first[:2].tolist() == [0.75, 0.75] and first[2:].isna().all()
+    assert second.tolist() == [0.75, round(4 / 3, 9)]
+    assert seen == [("ann", "anna"), ("anna", "ann")]
+
+
+def test_files_read_whole_and_in_blocks_have_the_same_checksum(spark, scratch_dir):
+    contents = {"small.txt": b"abc", "batch=2025-01-01 10%3A05.csv.gz": bytes(range(256)) * 40,
+                "m\u00fcller #1.csv.gz": b"\x1f\x8b" + b"not really gzip" * 500}
+    for name, content in contents.items():
+        (Path(scratch_dir) / name).write_bytes(content)
+    want = {(len(c), hashlib.sha256(c).hexdigest()) for c in contents.values()}
+    whole = file_facts(spark, scratch_dir, "*").collect()
+    blocks = file_facts(spark, scratch_dir, "*", whole_bytes=3, block_bytes=1000).collect()
+    assert sorted(whole) == sorted(blocks) and len(blocks) == len(contents)
+    assert {(r["size_bytes"], r["sha256"]) for r in blocks} == want
+
+
 def test_parse_lsn_orders_numerically(spark):
     rows = [("0/F",), ("0/A0",), ("1/0",), ("FFFFFFFF/FFFFFFFF",), ("7FFFFFFF/FFFFFFFF",), ("0/a0",),
             ("bad",), ("1/2/3",), (None,), ("",), ("123456789/0",)]

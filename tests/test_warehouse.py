@@ -169,3 +169,12 @@ def test_read_typed_csv_by_header_name(spark, scratch_dir):
         f.write("name,unique_id\nann,one\n")
     with pytest.raises(Exception):
         read_typed_csv(spark, bad, schema).collect()
+
+
+def test_staging_view_is_readable_from_another_session(spark, odd_dir):
+    returned = W.stage_person_records(spark, odd_dir, dt.datetime(2025, 3, 1, 12, 30, 0, 5))
+    read = spark.newSession().table("staging.stg_person_records")
+    want = warehouse.stage_persons(spark.table("raw.person_records"), "2025-03-01 12:30:00.000005")
+    assert read.dtypes == returned.dtypes == want.dtypes
+    rows = sorted(map(repr, want.collect()))
+    assert rows and sorted(map(repr, read.collect())) == sorted(map(repr, returned.collect())) == rows
