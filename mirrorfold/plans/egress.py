@@ -14,7 +14,7 @@ from mirrorfold.plans.changes import mirror_tables, newest_schema, reloads
 from mirrorfold.plans.registry import DEFAULT_EXPIRY_NOW
 from mirrorfold.session import new_run_dir
 from mirrorfold.sources.egress_files import file_facts, read_registry
-from mirrorfold.sources.files import read_csv_exact
+from mirrorfold.sources.files import is_folder, path_exists, read_csv_exact
 from mirrorfold.sources.tables import read_input, table_path
 from mirrorfold.streaming import egress as S
 
@@ -31,8 +31,11 @@ ORDERS_SCHEMA = T.StructType([
 RECENT_FILE_WINDOW = dt.timedelta(hours=1)
 
 
-def _source(data_dir: str) -> tuple[str, str]:
+def _source(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Folder and file pattern of the change table, which is one file or a folder of files."""
     path = table_path(data_dir, "change_log")
+    if is_folder(spark, path):
+        return path, "*"
     folder, name = path.rsplit("/", 1)
     return folder, name
 
@@ -51,7 +54,7 @@ def run_egress(spark: SparkSession, data_dir: str, base: str | None = None,
         fl = read_input(spark, data_dir, "file_log")
         S.seed_registry(spark, base, fl)
         positions = R.positions(fl)
-    folder, name = _source(data_dir)
+    folder, name = _source(spark, data_dir)
     registry = S.run_change_egress(spark, folder, name, mirror_tables(spark, data_dir), base,
                                    positions=positions, max_rows=max_rows, **settings)
     return base, registry
@@ -122,8 +125,9 @@ def verify_registry(spark: SparkSession, registry: DataFrame, files_root: str) -
     but different; ``missing``: registered but absent or empty; ``unregistered``: on disk
     but not in the registry.
     """
-    on_disk = file_facts(spark, files_root, "*").select(
-        "file_path", F.col("size_bytes").alias("actual_size"), F.col("sha256").alias("actual_sha256"))
+    facts = (file_facts(spark, files_root, "*") if path_exists(spark, files_root)
+             else spark.createDataFrame([], "file_path string, size_bytes long, sha256 string"))
+    on_disk = facts.select("file_path", F.col("size_bytes").alias("actual_size"), F.col("sha256").alias("actual_sha256"))
     reg = registry.select("file_path", "table_name", "file_type", "row_count",
                           F.col("size_bytes").alias("registered_size"),
                           F.col("sha256").alias("registered_sha256"))

@@ -141,6 +141,23 @@ def test_verify_finds_changed_missing_and_unregistered_files(spark, small_dir, s
     assert sum(1 for s in status.values() if s == "ok") == registry.count() - 2
 
 
+def test_change_table_in_a_folder_is_exported_whole(spark, small_dir, scratch_dir):
+    data = f"{scratch_dir}/data"
+    _split_source(f"{small_dir}/change_log.parquet", f"{data}/change_log.parquet", 2)
+    for name in ("file_log", "mirror_tables"):
+        shutil.copy(f"{small_dir}/{name}.parquet", data)
+    kinds = [PE.verify_files(spark, folder).groupBy("file_type", "status").count().collect() for folder in (small_dir, data)]
+    assert sorted(kinds[0]) == sorted(kinds[1])
+    assert {r.status for r in kinds[1]} == {"ok", "missing"}
+
+
+def test_verify_without_any_written_file(spark, small_dir, scratch_dir):
+    S.seed_registry(spark, scratch_dir, read_input(spark, small_dir, "file_log"))
+    registry = read_registry(spark, scratch_dir)
+    checked = PE.verify_registry(spark, registry, f"{scratch_dir}/files")
+    assert [tuple(r) for r in checked.groupBy("status").count().collect()] == [("missing", registry.count())]
+
+
 def files_by_loop(sizes, max_rows, max_bytes):
     files, rows, size = [], 0, 0
     for s in sizes:
