@@ -1,18 +1,21 @@
 """String similarity for record comparison.
 
 Jaro and Jaro-Winkler (Winkler 1990) on Unicode code points. Spark has no
-built-in for either, so they run as one Arrow-batched pandas UDF that scores
-every fuzzy column of a pair in a single Python call; equal or missing values
-are passed as NULL and skipped, since their level is decided JVM-side.
+built-in for either, so they run as one Arrow UDF that scores every fuzzy
+column of many pairs at a time; equal or missing values are passed as NULL and
+skipped, since their level is decided JVM-side.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,8 +33,12 @@ WINKLER_BOOST_THRESHOLD = 0.7
 #: Scores are rounded before comparing with a threshold, since short strings
 #: land exactly on 0.7, 0.8 or 0.9 and float noise would move them.
 SCORE_DECIMALS = 9
-#: Scores that a task keeps for each compared column.
+#: Scores of long texts that are kept for each compared column.
 REMEMBERED = 100_000
+#: Longest text whose characters fit the bits of one machine word.
+WORD_BITS = 64
+#: Pairs scored together: their character tables stay within the processor's cache.
+BATCH_PAIRS = 2_000
 
 
 def jaro(a: str, b: str) -> float:
@@ -81,7 +88,7 @@ def jaro_winkler(a: str, b: str) -> float:
 def scorer(similarity: Callable[[str, str], float]) -> Callable[[pd.Series, pd.Series], pd.Series]:
     """Scores two columns row by row, computing each pair of values once.
 
-    Names repeat in most pairs of a block. The last ``REMEMBERED`` results are kept.
+    Values repeat in many pairs of a block. The last ``REMEMBERED`` results are kept.
     """
     score = lru_cache(REMEMBERED)(lambda a, b: round(similarity(a, b), SCORE_DECIMALS))
 
@@ -91,6 +98,86 @@ def scorer(similarity: Callable[[str, str], float]) -> Callable[[pd.Series, pd.S
     return run
 
 
+def _characters(texts: pa.Array, width: int) -> np.ndarray:
+    """Code points of each text as one column, filled up with zeros."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    starts = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    raw = np.frombuffer(data, np.uint8)[starts[0]:starts[-1]] if data else np.zeros(0, np.uint8)
+    starts, codes = starts - starts[0], raw
+    if len(raw) and raw.max() > 127:
+        starts = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])[starts]
+        codes = np.frombuffer(raw.tobytes().decode().encode("utf-32-le"), np.uint32)
+    inside = np.arange(width) < np.diff(starts)[:, None]
+    rows = np.zeros(inside.shape, codes.dtype)
+    rows[inside] = codes
+    return np.ascontiguousarray(rows.T)
+
+
+def _jaro_batch(left: pa.Array, right: pa.Array, winkler: bool) -> np.ndarray:
+    """:func:`jaro` or :func:`jaro_winkler` of many pairs of different texts of up to ``WORD_BITS`` characters.
+
+    Bit ``j`` of ``same[i]`` says whether character ``i`` on the left equals ``j`` on the right.
+    """
+    n_l, n_r = (pc.utf8_length(t).to_numpy(zero_copy_only=False).astype(np.int64) for t in (left, right))
+    steps, one = int(n_l.max()), np.uint64(1)
+    width = -(-int(n_r.max()) // 8) * 8
+    equal = (_characters(left, steps)[:, None] == _characters(right, width)).view(np.uint8)
+    octets = equal[:, ::8]
+    for bit in range(1, 8):
+        octets = octets | equal[:, bit::8] << bit
+    same = np.zeros((steps, len(n_l)), np.uint64)
+    for k in range(width // 8):
+        same |= octets[:, k].astype(np.uint64) << np.uint64(8 * k)
+    same &= ~np.uint64(0) >> (WORD_BITS - np.maximum(n_r, 1)).astype(np.uint64)
+    same[:, n_r == 0] = 0
+    same[np.arange(steps)[:, None] >= n_l] = 0
+
+    window = np.maximum(0, np.maximum(n_l, n_r) // 2 - 1)
+    reach = (one << (window + 1).astype(np.uint64)) - one
+    used = np.zeros(len(n_l), np.uint64)
+    matched = np.zeros(same.shape, bool)
+    for i in range(steps):
+        free = same[i] & reach & ~used
+        used |= free & (~free + one)
+        matched[i] = free != 0
+        reach = (reach << one) | (i < window)
+    moved = np.zeros(len(n_l), np.int64)
+    rest = used.copy()
+    for i in range(steps):
+        following = rest & (~rest + one)
+        moved += matched[i] & ((same[i] & following) == 0)
+        rest ^= np.where(matched[i], following, np.uint64(0))
+    c = np.bitwise_count(used).astype(np.int64)
+    some = np.maximum(c, 1)
+    score = np.where(c > 0, (c / np.maximum(n_l, 1) + c / np.maximum(n_r, 1) + (c - moved // 2) / some) / 3.0, 0.0)
+    if winkler:
+        prefix, going = np.zeros(len(n_l), np.int64), np.ones(len(n_l), bool)
+        for i in range(min(WINKLER_MAX_PREFIX, steps)):
+            going &= (same[i] >> np.uint64(i)) & one == one
+            prefix += going
+        score = np.where(score > WINKLER_BOOST_THRESHOLD, score + WINKLER_SCALE * prefix * (1.0 - score), score)
+    return score
+
+
+def similarities(left: pa.Array, right: pa.Array, winkler: bool) -> pa.Array:
+    """Rounded scores of two columns of texts row by row, NULL where either side is.
+
+    Texts of up to ``WORD_BITS`` characters are scored many at a time, longer ones singly.
+    """
+    scores = np.full(len(left), np.nan)
+    longest = pc.max_element_wise(pc.utf8_length(left), pc.utf8_length(right), skip_nulls=False)
+    short = np.flatnonzero(pc.fill_null(pc.less_equal(longest, WORD_BITS), False).to_numpy(zero_copy_only=False))
+    for start in range(0, len(short), BATCH_PAIRS):
+        rows = short[start:start + BATCH_PAIRS]
+        scores[rows] = _jaro_batch(left.take(pa.array(rows)), right.take(pa.array(rows)), winkler)
+    long = pa.array(np.flatnonzero(pc.fill_null(pc.greater(longest, WORD_BITS), False).to_numpy(zero_copy_only=False)))
+    if len(long):
+        single = scorer(jaro_winkler if winkler else jaro)
+        scores[long] = single(left.take(long).to_pandas(), right.take(long).to_pandas())
+    return pa.array(np.round(scores, SCORE_DECIMALS), from_pandas=True)
+
+
 SIMILARITY_SCHEMA = T.StructType([
     T.StructField("jw_first_name", T.DoubleType()),
     T.StructField("jaro_surname", T.DoubleType()),
@@ -99,16 +186,12 @@ SIMILARITY_SCHEMA = T.StructType([
 ])
 
 
-@F.pandas_udf(SIMILARITY_SCHEMA)
-def _pair_similarity(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-    first_name, surname, email, email_user = map(scorer, (jaro_winkler, jaro, jaro_winkler, jaro_winkler))
-    for fn_l, fn_r, sn_l, sn_r, em_l, em_r, us_l, us_r in batches:
-        yield pd.DataFrame({
-            "jw_first_name": first_name(fn_l, fn_r),
-            "jaro_surname": surname(sn_l, sn_r),
-            "jw_email": email(em_l, em_r),
-            "jw_email_user": email_user(us_l, us_r),
-        })
+@F.arrow_udf(SIMILARITY_SCHEMA)
+def _pair_similarity(fn_l: pa.Array, fn_r: pa.Array, sn_l: pa.Array, sn_r: pa.Array,
+                     em_l: pa.Array, em_r: pa.Array, us_l: pa.Array, us_r: pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays(
+        [similarities(fn_l, fn_r, True), similarities(sn_l, sn_r, False),
+         similarities(em_l, em_r, True), similarities(us_l, us_r, True)], names=SIMILARITY_SCHEMA.fieldNames())
 
 
 def _only_if_differs(left: Column, right: Column) -> tuple[Column, Column]:
@@ -127,9 +210,13 @@ def pair_similarity(first_l: Column, first_r: Column, sur_l: Column, sur_r: Colu
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
-    """True when the texts differ by one substitution, insertion, deletion or adjacent swap."""
+    """True when the texts differ by one substitution, insertion, deletion or adjacent swap.
+
+    Swaps are only sought in texts at most two edits apart, as any swap is.
+    """
     swapped = F.exists(
         F.sequence(F.lit(1), F.greatest(F.length(a) - 1, F.lit(1))),
         lambda i: F.concat(F.substr(a, F.lit(1), i - 1), F.substr(a, i + 1, F.lit(1)),
                            F.substr(a, i, F.lit(1)), F.substr(a, i + 2, F.length(a))) == b)
-    return (a != b) & ((F.levenshtein(a, b) <= 1) | ((F.length(a) == F.length(b)) & swapped))
+    edits = F.levenshtein(a, b, 2)  # -1 if more
+    return (a != b) & F.when(edits < 2, edits >= 0).otherwise((F.length(a) == F.length(b)) & swapped)

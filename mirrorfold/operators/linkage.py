@@ -57,7 +57,9 @@ PROBABILITY_FLOOR = 1e-6
 M_START_EXACT = 0.95
 
 #: Block size above which a block is split across several tasks.
-SALT_BLOCK_ROWS = 2000
+SALT_BLOCK_ROWS = 1000
+#: Tasks per core that make and compare pairs.
+TASKS_PER_CORE = 8
 
 
 def rule_name(rule) -> str:
@@ -105,33 +107,45 @@ def block_sizes(records: DataFrame, rule) -> DataFrame:
     return records.where(_both_present(rule)).groupBy(*rule).agg(F.count(F.lit(1)).alias("block_rows"))
 
 
+def _pairs_by_key(keyed: DataFrame, sizes: DataFrame, keys: list[str], columns: list[str], carry: list[str],
+                  salt_rows: int) -> DataFrame:
+    """Pairs ``{c}_l``, ``{c}_r`` of rows with equal ``keys``, left id below right id, beside the ``carry`` columns.
+
+    A key with more than ``salt_rows`` rows is cut into slices by a hash of the id,
+    and every left slice meets every right slice in a cell of its own: no cell
+    has more than about ``salt_rows`` squared pairs. Cells are dealt over a fixed
+    number of tasks, because adaptive execution would size them by the rows, not by
+    the far more numerous pairs; so later steps need no shuffle of the pairs.
+    """
+    spark = keyed.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    hot = (sizes.where(F.col("block_rows") > salt_rows)
+           .select(*keys, F.ceil(F.col("block_rows") / salt_rows).cast("int").alias("_fan")))
+    # At most one row per key and salt_rows records.
+    keyed = keyed.join(F.broadcast(hot), on=keys, how="left").withColumn("_fan", F.coalesce("_fan", F.lit(1)))
+    # Leading the join's keys, a hash spares the sort most comparisons of texts.
+    keyed, keys = keyed.withColumn("_hash", F.xxhash64(*keys)), ["_hash", *keys]
+    own = F.pmod(F.xxhash64(F.col(ID)), F.col("_fan")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_fan") - 1))
+    cell = [*keys, "_slice_l", "_slice_r"]
+    left = keyed.select(*[F.col(c).alias(f"{c}_l") for c in columns], *keys,
+                        own.alias("_slice_l"), every.alias("_slice_r"))
+    right = keyed.select(*[F.col(c).alias(f"{c}_r") for c in columns], *keys, every.alias("_slice_l"), own.alias("_slice_r"))
+    return (left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), on=cell)
+            .where(F.col(f"{ID}_l") < F.col(f"{ID}_r"))
+            .select(*[f"{c}_l" for c in columns], *[f"{c}_r" for c in columns], *carry))
+
+
 def block_pairs(records: DataFrame, rule, columns: list[str] | None = None,
                 salt_rows: int = SALT_BLOCK_ROWS) -> DataFrame:
     """Every unordered pair of distinct records agreeing exactly on ``rule``.
 
     Output has ``{c}_l`` and ``{c}_r`` for each of ``columns`` (default: all
-    record columns), with ``unique_id_l < unique_id_r``. A block of more than
-    ``salt_rows`` records is cut into ``ceil(n / salt_rows)`` slices by a hash
-    of the id; each left record joins only its slice while the right side is
-    copied to every slice, so each pair is made once and the quadratic work
-    of a hot block is shared by many tasks.
+    record columns), with ``unique_id_l < unique_id_r``. Large blocks are shared
+    by many tasks (see :func:`_pairs_by_key`).
     """
-    columns = columns or records.columns
-    keyed = records.where(_both_present(rule))
-    hot = (block_sizes(records, rule).where(F.col("block_rows") > salt_rows)
-           .select(*rule, F.ceil(F.col("block_rows") / salt_rows).cast("int").alias("_fan")))
-    keyed = (keyed.join(hot, on=list(rule), how="left")
-             .withColumn("_fan", F.coalesce("_fan", F.lit(1))))
-    left = keyed.select(*[F.col(c).alias(f"{c}_l") for c in columns],
-                        *[F.col(c).alias(f"_k{i}") for i, c in enumerate(rule)],
-                        F.pmod(F.xxhash64(F.col(ID)), F.col("_fan")).cast("int").alias("_slice"))
-    right = keyed.select(*[F.col(c).alias(f"{c}_r") for c in columns],
-                         *[F.col(c).alias(f"_k{i}") for i, c in enumerate(rule)],
-                         F.explode(F.sequence(F.lit(0), F.col("_fan") - 1)).alias("_slice"))
-    keys = [f"_k{i}" for i in range(len(rule))] + ["_slice"]
-    return (left.join(right, on=keys)
-            .where(F.col(f"{ID}_l") < F.col(f"{ID}_r"))
-            .drop(*keys))
+    return _pairs_by_key(records.where(_both_present(rule)), block_sizes(records, rule), list(rule),
+                         columns or records.columns, [], salt_rows)
 
 
 def stack_rules(records: DataFrame, rules=BLOCKING_RULES) -> DataFrame:
@@ -160,27 +174,15 @@ def candidate_pairs(records: DataFrame, rules=BLOCKING_RULES,
     All rules run as one equi-join on (rule, rule values) over the stacked
     records (an ``OR`` of rules would become a nested-loop join). A pair that
     also agrees on an earlier rule is dropped inside the join, so each pair
-    appears once without a de-duplication shuffle. Blocks larger than
-    ``salt_rows`` are sliced as in :func:`block_pairs`. Carries both records'
-    columns.
+    appears once without a de-duplication shuffle. Large blocks are shared by many
+    tasks as in :func:`block_pairs`. Carries both records' columns.
     """
-    columns = records.columns
     stacked = stack_rules(records, rules)
-    hot = (stacked_block_sizes(stacked).where(F.col("block_rows") > salt_rows)
-           .select("_rule", "_key", F.ceil(F.col("block_rows") / salt_rows).cast("int").alias("_fan")))
-    keyed = (stacked.join(hot, on=["_rule", "_key"], how="left")
-             .withColumn("_fan", F.coalesce("_fan", F.lit(1))))
-    left = keyed.select(*[F.col(c).alias(f"{c}_l") for c in columns], "_rule", "_key",
-                        F.pmod(F.xxhash64(F.col(ID)), F.col("_fan")).cast("int").alias("_slice"))
-    right = keyed.select(*[F.col(c).alias(f"{c}_r") for c in columns], "_rule", "_key",
-                         F.explode(F.sequence(F.lit(0), F.col("_fan") - 1)).alias("_slice"))
+    pairs = _pairs_by_key(stacked, stacked_block_sizes(stacked), ["_rule", "_key"], records.columns, ["_rule"], salt_rows)
     first_rule = F.lit(True)
     for j, earlier in enumerate(rules):
         first_rule = first_rule & ((F.col("_rule") <= j) | ~_agree(earlier))
-    return (left.join(right, on=["_rule", "_key", "_slice"])
-            .where((F.col(f"{ID}_l") < F.col(f"{ID}_r")) & first_rule)
-            .select(*[f"{c}_l" for c in columns], *[f"{c}_r" for c in columns],
-                    F.col("_rule").alias("match_key")))
+    return pairs.where(first_rule).withColumnRenamed("_rule", "match_key")
 
 
 def block_links(records: DataFrame, rules=BLOCKING_RULES) -> DataFrame:
@@ -245,20 +247,20 @@ def _level(conds: list[tuple[Column, int]], missing: Column) -> Column:
     return expr.otherwise(F.lit(0)).cast("int")
 
 
-def spread_pairs(pairs: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-partition pairs over a fixed number of tasks before CPU-heavy scoring.
+def with_parts(df: DataFrame, *sides: str) -> DataFrame:
+    """Add ``birth_date`` (``dob`` as a date) and ``email_user`` (text before the first '@') where missing.
 
-    A pair table is far larger than the records it came from, but adaptive
-    execution sizes the join's tasks by its input; an explicit partition count
-    is never coalesced, so the similarity UDF keeps every core busy.
+    On records, they are worked out once per record instead of once per pair.
     """
-    spark = pairs.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                          2 * spark.sparkContext.defaultParallelism)
-    return pairs.repartition(n, f"{ID}_l", f"{ID}_r")
+    parts = {}
+    for s in sides or ("",):
+        email = F.col(f"email{s}")
+        parts[f"birth_date{s}"] = iso_date(f"dob{s}")
+        parts[f"email_user{s}"] = F.when(F.instr(email, "@") > 0, F.substring_index(email, "@", 1))
+    return df.withColumns({name: part for name, part in parts.items() if name not in df.columns})
 
 
-def comparison_levels(pairs: DataFrame, spread: bool = True) -> DataFrame:
+def comparison_levels(pairs: DataFrame) -> DataFrame:
     """Add ``gamma_{column}`` for the five compared columns (first level that holds wins).
 
     first_name: 3 equal, 2 Jaro-Winkler >= 0.9, 1 >= 0.8. surname: 3 equal,
@@ -271,15 +273,12 @@ def comparison_levels(pairs: DataFrame, spread: bool = True) -> DataFrame:
         return F.col(f"{c}_{s}")
 
     def user(s):
-        e = side("email", s)
-        return F.when(F.instr(e, "@") > 0, F.substring_index(e, "@", 1))
+        return side("email_user", s)
 
-    if spread:
-        pairs = spread_pairs(pairs)
     sim = pair_similarity(side("first_name", "l"), side("first_name", "r"),
                           side("surname", "l"), side("surname", "r"),
                           side("email", "l"), side("email", "r"), user("l"), user("r"))
-    with_sim = pairs.withColumn("_sim", sim)
+    with_sim = with_parts(pairs, "_l", "_r").withColumn("_sim", sim)
 
     def missing(c):
         return side(c, "l").isNull() | side(c, "r").isNull()
@@ -287,7 +286,7 @@ def comparison_levels(pairs: DataFrame, spread: bool = True) -> DataFrame:
     def eq(c):
         return side(c, "l") == side(c, "r")
 
-    d_l, d_r = iso_date(side("dob", "l")), iso_date(side("dob", "r"))
+    d_l, d_r = side("birth_date", "l"), side("birth_date", "r")
     days = F.abs(F.datediff(d_l, d_r))
     return with_sim.select(
         *pairs.columns,
@@ -463,9 +462,9 @@ def u_from_frame(u_rows) -> dict:
 
 
 def pattern_histogram(levelled: DataFrame) -> list[tuple]:
-    """Counts of each comparison-level pattern: a few thousand rows at most."""
+    """Counts of each comparison-level pattern, in order: a few thousand rows at most."""
     rows = levelled.groupBy(*GAMMAS).agg(F.count(F.lit(1)).alias("n")).collect()
-    return [(tuple(int(r[g]) for g in GAMMAS), int(r["n"])) for r in rows]
+    return sorted((tuple(int(r[g]) for g in GAMMAS), int(r["n"])) for r in rows)
 
 
 def expectation_maximisation(histogram: list[tuple], learn: list[str], m: dict, u: dict,

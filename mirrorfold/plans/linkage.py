@@ -23,7 +23,7 @@ from mirrorfold.operators import linkage as L
 from mirrorfold.operators.graph import connected_components
 from mirrorfold.plans.common import fail_if
 from mirrorfold.plans.warehouse import build_dim_person, stage_person_records
-from mirrorfold.session import ensure_checkpoint_dir, new_run_dir
+from mirrorfold.session import discard, materialize, new_run_dir
 from mirrorfold.sources import files, layers
 from mirrorfold.sources.tables import input_version, read_input
 
@@ -75,7 +75,9 @@ def blocking_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparison_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparison level of every candidate pair on the five compared columns."""
-    levelled = L.comparison_levels(_candidates(spark, data_dir))
+    # Pairing reads the records several times, so they are cleaned and written once.
+    records = materialize(L.with_parts(person_records(spark, data_dir)), "records")
+    levelled = L.comparison_levels(L.candidate_pairs(records))
     return levelled.select("unique_id_l", "unique_id_r", *L.GAMMAS)
 
 
@@ -169,7 +171,7 @@ def train_model(spark: SparkSession, data_dir: str, sample_pairs: int = U_SAMPLE
     learned: dict = {c: [] for c in L.LINK_COLUMNS}
     sessions = []
     for rule in L.TRAINING_RULES:
-        hist = L.pattern_histogram(L.comparison_levels(L.block_pairs(records, rule)))
+        hist = L.pattern_histogram(L.comparison_levels(L.block_pairs(L.with_parts(records), rule)))
         learn = [c for c in L.LINK_COLUMNS if c not in rule]
         m_new, p_session, rounds = L.expectation_maximisation(hist, learn, m, u)
         for c in learn:
@@ -213,10 +215,11 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     key = _version(spark, data_dir)
     if key not in _SCORED:
         model, _ = train_model(spark, data_dir)
-        records = L.with_term_frequencies(person_records(spark, data_dir))
+        records = materialize(L.with_parts(L.with_term_frequencies(person_records(spark, data_dir))), "records")
         levelled = L.comparison_levels(L.candidate_pairs(records))
-        ensure_checkpoint_dir(spark)
-        _SCORED[key] = L.score_pairs(levelled, model, MIN_MATCH_WEIGHT).checkpoint(eager=True)
+        scored = L.score_pairs(levelled, model, MIN_MATCH_WEIGHT)
+        _SCORED[key] = materialize(scored.select(*SCORE_COLUMNS, *EXAMPLE_COLUMNS), "scored_pairs")
+        discard(records)
     return _SCORED[key]
 
 
@@ -224,6 +227,8 @@ SCORE_COLUMNS = (["unique_id_l", "unique_id_r", "match_key", "match_weight", "ma
                  + L.GAMMAS + [f"bf_{c}" for c in L.LINK_COLUMNS]
                  + [f"bf_tf_adj_{c}" for c in L.TF_COLUMNS]
                  + [f"tf_{c}_{s}" for c in L.TF_COLUMNS for s in ("l", "r")])
+#: Texts shown beside the examples of confident matches.
+EXAMPLE_COLUMNS = [f"{c}_{s}" for c in ("first_name", "surname", "email") for s in ("l", "r")]
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +249,7 @@ def confident_matches(spark: SparkSession, data_dir: str, examples: int = CONFID
     return (counted.join(listed, on="confident_pairs", how="left")
             .select(F.col("confident_pairs").cast("bigint").alias("confident_pairs"),
                     "unique_id_l", "unique_id_r", "match_probability", "match_weight",
-                    "first_name_l", "first_name_r", "surname_l", "surname_r", "email_l", "email_r"))
+                    *EXAMPLE_COLUMNS))
 
 
 def _edges(scored: DataFrame, threshold: float) -> DataFrame:

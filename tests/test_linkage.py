@@ -7,10 +7,11 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mirrorfold.functions.similarity import jaro, jaro_winkler
+from mirrorfold.functions.similarity import jaro, jaro_winkler, similarities
 from mirrorfold.operators import linkage as L
 from mirrorfold.operators.graph import connected_components
 from mirrorfold.plans import linkage as P
@@ -60,6 +61,18 @@ def test_hot_block_is_complete(spark):
     assert pairs.select("unique_id_l", "unique_id_r").distinct().count() == 300 * 299 // 2
 
 
+def test_pairs_are_compared_where_the_join_makes_them(spark):
+    # Made-up records: one block of 120 equal names with different e-mails.
+    rows = [(i, "ann", "lee", "1990-01-02", "x", f"a{i}@b.test") for i in range(120)]
+    records = spark.createDataFrame(rows, "unique_id long, first_name string, surname string, dob string, "
+                                          "city string, email string")
+    levelled = L.comparison_levels(L.candidate_pairs(records, salt_rows=20)).select("unique_id_l", *L.GAMMAS)
+    plan = levelled._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "hashpartitioning(unique_id_l" not in plan
+    per_task = [r["count"] for r in levelled.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 120 * 119 // 2 and max(per_task) < sum(per_task) / 4
+
+
 def _level(a, b, kind):
     if a is None or b is None:
         return -1
@@ -257,6 +270,17 @@ def test_jaro_on_unicode_text():
     assert jaro("sügölïö", "sugolio") == pytest.approx((3 / 7 + 3 / 7 + 1) / 3)
 
 
+@pytest.mark.parametrize("alphabet, longest", [("ab", 6), ("abcdefghij@.", 30), ("a\u00f6\u00fc\u6f22b", 20), ("abc", 70), ("\0\x01a", 8)])
+def test_batch_similarity_equals_single_pairs(alphabet, longest):
+    rng = random.Random(5)
+    left, right = (["".join(rng.choices(alphabet, k=rng.randint(0, longest))) for _ in range(3000)] for _ in range(2))
+    right[::2] = ["".join(rng.sample(t, len(t))) for t in left[::2]]
+    pairs = [(a, b) for a, b in zip(left, right) if a != b]
+    left, right = (pa.array([None, *side]) for side in zip(*pairs))
+    for winkler, single in ((True, jaro_winkler), (False, jaro)):
+        assert similarities(left, right, winkler).to_pylist() == [None, *(round(single(a, b), 9) for a, b in pairs)]
+
+
 def test_cluster_size_distribution_accounts_for_every_record(spark, small_dir):
     dist = P.cluster_size_distribution(spark, small_dir).collect()
     n = P.person_records(spark, small_dir).count()
