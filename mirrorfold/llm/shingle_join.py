@@ -62,6 +62,20 @@ def outline(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=BINS) & 1).tobytes()
 
 
+def fine_outline(shingles: np.ndarray) -> bytes:
+    """Like :func:`outline`, with about as many bins as shingles: in large sets, a fixed number tells nothing apart."""
+    bins = 1 << max(6, len(shingles).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1).tobytes()
+
+
+def finely_apart(a: bytes, b: bytes) -> int:
+    """The fewest shingles that only one of two sets has, by their fine outlines; the longer one is folded to fit."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
+
+
 def outline_bits(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BINS // 64)
 
@@ -94,6 +108,7 @@ def _outlines(width: int):
                 "n_shingles": pa.array([len(s) for s in sets] + [None] * m, pa.int64()),
                 "set_id": pa.array([_set_id(s) for s in sets] + [None] * m, pa.int64()),
                 "outline": pa.array([outline(s) for s in sets] + [None] * m, pa.binary()),
+                "fine": pa.array([fine_outline(s) for s in sets] + [None] * m, pa.binary()),
                 "shingle": pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(found[often].view(np.int64))]),
                 "met": pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(counts[often])])})
     return run
@@ -162,6 +177,16 @@ def _likely(percent: int):
     return run
 
 
+def _finely_likely(percent: int):
+    """Pairs whose fine outlines differ by no more than linked sets can."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distance = np.array([finely_apart(a.as_py(), b.as_py()) for a, b in zip(batch.column("fine_a"), batch.column("fine_b"), strict=True)], np.int64)
+            keep = may_link(distance, batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy(), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    return run
+
+
 def _unconnected(percent: int, nearest: bool = False):
     """Pairs of one list (or one cell of a long one) that are not connected yet and may link.
 
@@ -217,7 +242,16 @@ def _probe(percent: int):
 
 
 def _links(docs: DataFrame, nodes: DataFrame, likely: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of ``likely`` that reach the similarity. ``likely`` is read for the last time."""
+    """The pairs (a, b) of ``likely`` that reach the similarity. ``likely`` is read for the last time.
+
+    Whole sets are sent only for pairs that their fine outlines, 64 times smaller, do not rule out.
+    """
+    outlined = likely.select("a", "b")
+    for side in "ab":
+        outlined = outlined.join(nodes.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
+                                              F.col("fine").alias(f"fine_{side}")), on=side)
+    coarse, likely = likely, materialize(outlined.mapInArrow(_finely_likely(percent), "a long, b long"), "likely")
+    discard(coarse)
     wanted = likely.select(F.col("a").alias("set_id")).union(likely.select("b")).distinct()
     readers = nodes.join(wanted, on="set_id").select("doc_id")
     sets = materialize(docs.join(readers, on="doc_id", how="left_semi")
@@ -246,7 +280,7 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
     """
     docs = docs.select("doc_id", "text")
     seen = materialize(docs.mapInArrow(
-        _outlines(width), "doc_id long, n_shingles long, set_id long, outline binary, shingle long, met long"), "outlines")
+        _outlines(width), "doc_id long, n_shingles long, set_id long, outline binary, fine binary, shingle long, met long"), "outlines")
     known = seen.where(F.col("n_shingles").isNotNull())
     common = (seen.where(F.col("shingle").isNotNull()).groupBy("shingle").agg(F.sum("met").alias("met"))
               .where("met >= 32").orderBy(F.desc("met"), "shingle").limit(common_shingles).toArrow())
@@ -256,7 +290,7 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
 
     nodes = materialize(known.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
                         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                             F.first("outline").alias("outline")), "nodes")
+                             F.first("outline").alias("outline"), F.first("fine").alias("fine")), "nodes")
     postings = (docs.where("doc_id is not null")
                 .mapInArrow(_postings(width, percent, keys[order], counts), "shingle long, set_id long"))
     lists = materialize(postings.groupBy("shingle").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"))

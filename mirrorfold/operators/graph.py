@@ -4,7 +4,7 @@ The alternating large-star / small-star algorithm (Kiveris et al., "Connected
 Components in MapReduce and Beyond", 2014) converges in O(log^2 n) rounds
 whatever the graph's diameter, where plain minimum-label passing needs as many
 rounds as the longest path. Each round is a few aggregations and joins; the
-edge set is checkpointed every round to the shared checkpoint folder, so
+edge set is written every round to the shared checkpoint folder, so
 lineage stays short and a lost executor only repeats one round.
 
 Optional ``by`` columns run independent graphs side by side (for example one
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorfold.session import ensure_checkpoint_dir
+from mirrorfold.session import discard, materialize
 
 
 def _large_star(edges: DataFrame, by: list[str]) -> DataFrame:
@@ -49,21 +49,21 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "u
     edges is its own cluster. Raises if ``max_rounds`` is reached.
     """
     by = list(by or [])
-    if checkpoint:
-        ensure_checkpoint_dir(vertices.sparkSession)
     current = (edges.where(F.col("src") != F.col("dst"))
                .select(*by, F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
                .distinct())
-    current = current.checkpoint() if checkpoint else current.cache()
+    current = materialize(current, "edges") if checkpoint else current.cache()
     current_edges = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current, by), by)
-        nxt = nxt.checkpoint() if checkpoint else nxt.cache()
+        nxt = materialize(nxt, "edges") if checkpoint else nxt.cache()
         nxt_edges = nxt.count()
-        if nxt_edges == current_edges and nxt.exceptAll(current).isEmpty():
-            current = nxt
-            break
+        settled = nxt_edges == current_edges and nxt.exceptAll(current).isEmpty()
+        if checkpoint:
+            discard(current)
         current, current_edges = nxt, nxt_edges
+        if settled:
+            break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = (current.select(*by, F.col("src").alias("v"), F.col("dst").alias("c"))

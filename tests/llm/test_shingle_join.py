@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from mirrorfold.llm.shingle_join import apart, may_link, outline, outline_bits, reaches, shingle_components
+from mirrorfold.llm.shingle_join import apart, fine_outline, finely_apart, may_link, outline, outline_bits, reaches, shingle_components
 from mirrorfold.llm.words import word_hashes
 
 
@@ -102,3 +102,14 @@ def test_outlines_rule_out_no_similar_pair_and_most_others(size):
             ruled_out.append(not likely)
     if size <= 400:
         assert np.mean(ruled_out) > 0.9
+
+
+@pytest.mark.parametrize("size", [1, 40, 900, 5_000, 70_000])
+def test_fine_outlines_tell_large_sets_apart(size):
+    rng = np.random.default_rng(size)
+    a, other = (np.unique(rng.integers(0, 2**64, size, dtype=np.uint64)) for _ in range(2))
+    for b in [a, a[size // 10:], np.append(a[size // 12:], other[:size // 12]), np.append(a, other[:size // 5])]:
+        assert finely_apart(fine_outline(a), fine_outline(b)) <= len(np.setxor1d(a, b))
+    if size >= 900:
+        distance = np.array([finely_apart(fine_outline(a), fine_outline(other))])
+        assert not may_link(distance, np.array([len(a)]), np.array([len(other)]), 80)[0]
