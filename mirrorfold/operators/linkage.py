@@ -38,6 +38,10 @@ LINK_COLUMNS = ["first_name", "surname", "dob", "city", "email"]
 #: (its ``match_key``) whose columns it agrees on exactly.
 BLOCKING_RULES = [("first_name", "surname"), ("surname", "dob"), ("email",), ("first_name", "city")]
 
+#: The rule whose blocks grow with the square of the records, and the columns that spare most of its pairs a comparison.
+COMMON_RULE = ("first_name", "city")
+EVIDENCE = ["common_weight", "surname_letters", "birth_parts"]
+
 #: Highest comparison level of each column; ``-1`` is NULL or invalid, ``0`` no agreement.
 MAX_LEVEL = {"first_name": 3, "surname": 3, "dob": 5, "city": 1, "email": 4}
 #: Columns whose exact level is adjusted by the frequency of the shared value.
@@ -556,6 +560,63 @@ def score_pairs(levelled: DataFrame, model: LinkageModel, min_weight: float | No
     return scored
 
 
+def with_evidence(records: DataFrame, model: LinkageModel) -> DataFrame:
+    """Add per record what :func:`may_reach` compares, so that a pair costs a few operations on numbers.
+
+    ``common_weight`` is the weight of agreeing on this first name and city, prior included.
+    ``surname_letters`` has one bit for each of 32 classes of characters met once and
+    another for those met again, ``birth_parts`` year, month and day in bits of their own.
+    ``records`` have the columns of :func:`with_parts` and :func:`with_term_frequencies`.
+    """
+    weight = F.lit(math.log2(model.prior / (1 - model.prior)))
+    for c in COMMON_RULE:
+        top = MAX_LEVEL[c]
+        weight = weight + F.log2(F.lit(model.m[c][top]) / F.greatest(F.col(f"tf_{c}"), F.lit(PROBABILITY_FLOOR)))
+    bit = "shiftleft(1L, ascii(c) % 32)"
+    return records.withColumns({
+        "common_weight": weight,
+        "surname_letters": F.expr(f"aggregate(split(surname, ''), 0L, (seen, c) -> seen | if(seen & {bit} = 0, {bit}, shiftleft({bit}, 32)))"),
+        "birth_parts": F.year("birth_date") * 512 + F.month("birth_date") * 32 + F.day("birth_date")})
+
+
+def may_reach(model: LinkageModel, min_weight: float) -> Column:
+    """Whether a candidate pair can reach ``min_weight``, judged without its fuzzy scores.
+
+    Only pairs found by first name and city alone are judged: their blocks grow with the
+    square of the records, and most of their pairs are strangers. Every column counts
+    with the best level still possible. Jaro never matches letters that only one
+    surname has, and dates one edit apart differ in one of year, month and day.
+    """
+    def side(c: str) -> tuple[Column, Column]:
+        return F.col(f"{c}_l"), F.col(f"{c}_r")
+
+    def best(c: str, highest: int) -> Column:
+        return F.lit(max(model.weight(c, level) for level in range(highest + 1)))
+
+    (a, b), (n_a, n_b) = side("surname_letters"), [F.length(c) for c in side("surname")]
+    shared = F.least(n_a - F.bit_count(a.bitwiseAND(F.bitwise_not(b))), n_b - F.bit_count(b.bitwiseAND(F.bitwise_not(a))))
+    both = shared * (n_a + n_b) / (n_a * n_b) + 1e-6  # at most 3 * Jaro - 1
+    surname = F.when(both < 1.1, best("surname", 0)).when(both < 1.7, best("surname", 1)).when(both >= 1.7, best("surname", 2))
+    parts = F.expr("birth_parts_l ^ birth_parts_r")
+    near = (parts < 32) | (parts.bitwiseAND(511) == 0) | ((parts < 512) & (parts.bitwiseAND(31) == 0))
+    days = F.abs(F.datediff(*side("birth_date")))
+    dob = F.when(parts == 0, best("dob", 5)).when(near | (days <= 30), best("dob", 4)).when(days <= 365, best("dob", 2)) \
+        .when(days > 365, best("dob", 1))
+    user_l, user_r = side("email_user")
+    email = F.when(user_l == user_r, best("email", 3)).otherwise(F.greatest(best("email", 2), F.lit(0.0)))
+    weight = F.col("common_weight_l") + F.coalesce(surname, F.lit(0.0)) + F.coalesce(dob, F.lit(0.0)) + email
+    return (F.col("match_key") != BLOCKING_RULES.index(COMMON_RULE)) | (weight >= min_weight - 1e-6)
+
+
+def scored_candidates(records: DataFrame, model: LinkageModel, min_weight: float) -> DataFrame:
+    """Candidate pairs with at least ``min_weight``, scored; only pairs that may reach it are compared in full.
+
+    ``records`` come from :func:`with_evidence`.
+    """
+    likely = candidate_pairs(records).where(may_reach(model, min_weight))
+    return score_pairs(comparison_levels(likely.drop(*[f"{c}_{s}" for c in EVIDENCE for s in "lr"])), model, min_weight)
+
+
 # --------------------------------------------------------------------------- merging
 
 def merge_clusters(members: DataFrame, columns: list[str] | None = None) -> DataFrame:

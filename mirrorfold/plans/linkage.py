@@ -214,15 +214,19 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = _version(spark, data_dir)
     if key not in _SCORED:
-        model, _ = train_model(spark, data_dir)
-        records = materialize(L.with_parts(L.with_term_frequencies(person_records(spark, data_dir))), "records")
-        levelled = L.comparison_levels(L.candidate_pairs(records))
-        scored = L.score_pairs(levelled, model, MIN_MATCH_WEIGHT)
-        _SCORED[key] = materialize(scored.select(*SCORE_COLUMNS, *EXAMPLE_COLUMNS), "scored_pairs")
-        discard(records)
+        _SCORED[key] = _score(spark, data_dir, MIN_MATCH_WEIGHT, [*SCORE_COLUMNS, *EXAMPLE_COLUMNS])
     return _SCORED[key]
 
 
+def _score(spark: SparkSession, data_dir: str, min_weight: float, columns: list[str]) -> DataFrame:
+    model, _ = train_model(spark, data_dir)
+    records = L.with_term_frequencies(person_records(spark, data_dir))
+    records = materialize(L.with_evidence(L.with_parts(records), model), "records")
+    scored = materialize(L.scored_candidates(records, model, min_weight).select(*columns), "scored_pairs")
+    discard(records)
+    return scored
+
+
 SCORE_COLUMNS = (["unique_id_l", "unique_id_r", "match_key", "match_weight", "match_probability"]
                  + L.GAMMAS + [f"bf_{c}" for c in L.LINK_COLUMNS]
                  + [f"bf_tf_adj_{c}" for c in L.TF_COLUMNS]

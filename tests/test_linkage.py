@@ -289,3 +289,25 @@ def test_cluster_size_distribution_accounts_for_every_record(spark, small_dir):
         assert r.records == r.clusters * r.cluster_size
         by_threshold[r.threshold] = by_threshold.get(r.threshold, 0) + r.records
     assert set(by_threshold) == set(P.REPORT_THRESHOLDS) and all(v == n for v in by_threshold.values())
+
+
+@pytest.mark.parametrize("min_weight", [-10.0, 2.0])
+def test_pairs_that_cannot_reach_the_weight_are_not_compared(spark, mid_dir, min_weight):
+    model, _ = P.train_model(spark, mid_dir)
+    records = L.with_evidence(L.with_parts(L.with_term_frequencies(P.person_records(spark, mid_dir))), model).cache()
+    columns = ["unique_id_l", "unique_id_r", "match_weight"]
+    every = L.score_pairs(L.comparison_levels(L.candidate_pairs(records)), model, min_weight).select(columns)
+    assert sorted(map(tuple, L.scored_candidates(records, model, min_weight).select(columns).collect())) == \
+        sorted(map(tuple, every.collect()))
+
+
+def test_strangers_of_a_large_block_are_not_compared(spark, mid_dir):
+    model, _ = P.train_model(spark, mid_dir)
+    letters = "bcdfghjklmnpqrstvwxz"  # people made up for the test
+    rows = [(i, "Ana", 3 * a + "aeiou"[i % 5], f"{1920 + 4 * i}-0{1 + i % 9}-{10 + i}", "Rome", f"{3 * a}@{a}.test")
+            for i, a in enumerate(letters)]
+    records = spark.createDataFrame(rows, "unique_id long, first_name string, surname string, dob string, city string, email string")
+    records = L.with_evidence(L.with_parts(L.with_term_frequencies(records)), model)
+    pairs = L.candidate_pairs(records)
+    assert pairs.count() == 190
+    assert pairs.where(L.may_reach(model, 2.0)).count() == 0
