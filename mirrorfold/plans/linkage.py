@@ -44,6 +44,7 @@ U_SAMPLE_PAIRS = 300_000
 _MODELS: dict = {}
 _U_ROWS: dict = {}
 _SCORED: dict = {}
+_LINKABLE: dict = {}
 
 
 def _version(spark: SparkSession, data_dir: str) -> tuple:
@@ -227,6 +228,21 @@ def _score(spark: SparkSession, data_dir: str, min_weight: float, columns: list[
     return scored
 
 
+def _linkable(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:
+    """Scored pairs for clustering at ``threshold``: at least those that reach it.
+
+    Clusters need no weaker pairs, so most strangers of large blocks are never compared in full.
+    Pairs that are scored already for a report are used again.
+    """
+    key, least = _version(spark, data_dir), min(REPORT_THRESHOLDS)
+    if key in _SCORED or threshold < least:
+        return _scored(spark, data_dir)
+    if key not in _LINKABLE:
+        _LINKABLE[key] = _score(spark, data_dir, math.log2(least / (1 - least)) - 1e-6,
+                                ["unique_id_l", "unique_id_r", "match_probability"])
+    return _LINKABLE[key]
+
+
 SCORE_COLUMNS = (["unique_id_l", "unique_id_r", "match_key", "match_weight", "match_probability"]
                  + L.GAMMAS + [f"bf_{c}" for c in L.LINK_COLUMNS]
                  + [f"bf_tf_adj_{c}" for c in L.TF_COLUMNS]
@@ -264,7 +280,7 @@ def _edges(scored: DataFrame, threshold: float) -> DataFrame:
 def cluster_records(spark: SparkSession, data_dir: str, threshold: float = CLUSTER_THRESHOLD) -> DataFrame:
     """Each record with the smallest id of its component of pairs at probability >= threshold."""
     records = person_records(spark, data_dir)
-    return connected_components(records, _edges(_scored(spark, data_dir), threshold))
+    return connected_components(records, _edges(_linkable(spark, data_dir, threshold), threshold))
 
 
 def cluster_at_thresholds(spark: SparkSession, data_dir: str,
