@@ -290,7 +290,7 @@ def cluster_at_thresholds(spark: SparkSession, data_dir: str,
     Scores are computed once; each edge is tagged with every threshold it
     passes, and one connected-components run handles all thresholds.
     """
-    scored = _scored(spark, data_dir)
+    scored = _linkable(spark, data_dir, min(thresholds))
     ths = F.array(*[F.lit(float(t)) for t in thresholds])
     edges = (scored.select("unique_id_l", "unique_id_r", "match_probability")
              .withColumn("threshold", F.explode(F.filter(ths, lambda t: F.col("match_probability") >= t)))
