@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirrorfold.functions.similarity import one_edit_apart, pair_similarity
+from mirrorfold.functions.strangers import possible_pairs
 from mirrorfold.functions.text import blank_to_null, iso_date
 from mirrorfold.operators.ranking import first_per_key
 from mirrorfold.sources.tables import FILE_PATH, ROW_INDEX
@@ -111,6 +112,19 @@ def block_sizes(records: DataFrame, rule) -> DataFrame:
     return records.where(_both_present(rule)).groupBy(*rule).agg(F.count(F.lit(1)).alias("block_rows"))
 
 
+def _pairing_tasks(records: DataFrame) -> int:
+    spark = records.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def _with_fan(keyed: DataFrame, sizes: DataFrame, keys: list[str], salt_rows: int) -> DataFrame:
+    """Add ``_fan``, the number of slices that a key's rows are cut into."""
+    hot = (sizes.where(F.col("block_rows") > salt_rows)
+           .select(*keys, F.ceil(F.col("block_rows") / salt_rows).cast("int").alias("_fan")))
+    # At most one row per key and salt_rows records.
+    return keyed.join(F.broadcast(hot), on=keys, how="left").withColumn("_fan", F.coalesce("_fan", F.lit(1)))
+
+
 def _pairs_by_key(keyed: DataFrame, sizes: DataFrame, keys: list[str], columns: list[str], carry: list[str],
                   salt_rows: int) -> DataFrame:
     """Pairs ``{c}_l``, ``{c}_r`` of rows with equal ``keys``, left id below right id, beside the ``carry`` columns.
@@ -121,12 +135,7 @@ def _pairs_by_key(keyed: DataFrame, sizes: DataFrame, keys: list[str], columns:
     number of tasks, because adaptive execution would size them by the rows, not by
     the far more numerous pairs; so later steps need no shuffle of the pairs.
     """
-    spark = keyed.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    hot = (sizes.where(F.col("block_rows") > salt_rows)
-           .select(*keys, F.ceil(F.col("block_rows") / salt_rows).cast("int").alias("_fan")))
-    # At most one row per key and salt_rows records.
-    keyed = keyed.join(F.broadcast(hot), on=keys, how="left").withColumn("_fan", F.coalesce("_fan", F.lit(1)))
+    tasks, keyed = _pairing_tasks(keyed), _with_fan(keyed, sizes, keys, salt_rows)
     # Leading the join's keys, a hash spares the sort most comparisons of texts.
     keyed, keys = keyed.withColumn("_hash", F.xxhash64(*keys)), ["_hash", *keys]
     own = F.pmod(F.xxhash64(F.col(ID)), F.col("_fan")).cast("int")
@@ -608,12 +617,39 @@ def may_reach(model: LinkageModel, min_weight: float) -> Column:
     return (F.col("match_key") != BLOCKING_RULES.index(COMMON_RULE)) | (weight >= min_weight - 1e-6)
 
 
+def possible_common_pairs(records: DataFrame, model: LinkageModel, min_weight: float,
+                          salt_rows: int = SALT_BLOCK_ROWS) -> DataFrame:
+    """Candidate pairs found by first name and city alone, without most of those that cannot reach ``min_weight``.
+
+    The blocks grow with the square of the records, so their pairs are judged on numbers before
+    a row is made for any of them. ``records`` come from :func:`with_evidence`; columns are those
+    of :func:`candidate_pairs`.
+    """
+    rule = list(COMMON_RULE)
+    sliced = _with_fan(records.where(_both_present(rule)), block_sizes(records, rule), rule, salt_rows).withColumn(
+        "_own", F.pmod(F.xxhash64(ID), "_fan").cast("int"))
+    # Each slice meets every slice, itself too, in a cell of its own.
+    celled = (sliced.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_fan") - 1)))
+              .withColumn("_whole", F.col("_own") == F.col("_other"))
+              .withColumn("_cell", F.xxhash64(*rule, F.least("_own", "_other"), F.greatest("_own", "_other"))).drop("_fan", "_other"))
+    best = {c: [max(model.weight(c, level) for level in range(top + 1)) for top in range(MAX_LEVEL[c] + 1)] for c in LINK_COLUMNS}
+    schema = ", ".join(f"`{c}_{s}` {kind}" for s in "lr" for c, kind in records.dtypes)
+    pairs = (celled.repartition(_pairing_tasks(records), "_cell").sortWithinPartitions("_cell")
+             .mapInArrow(possible_pairs(records.columns, best, min_weight), schema))
+    k = BLOCKING_RULES.index(COMMON_RULE)
+    new = _agree(COMMON_RULE)  # cells are told apart by a hash
+    for earlier in BLOCKING_RULES[:k]:
+        new = new & ~_agree(earlier)
+    return pairs.where(new).withColumn("match_key", F.lit(k))
+
+
 def scored_candidates(records: DataFrame, model: LinkageModel, min_weight: float) -> DataFrame:
     """Candidate pairs with at least ``min_weight``, scored; only pairs that may reach it are compared in full.
 
     ``records`` come from :func:`with_evidence`.
     """
-    likely = candidate_pairs(records).where(may_reach(model, min_weight))
+    close = candidate_pairs(records, [rule for rule in BLOCKING_RULES if rule != COMMON_RULE])
+    likely = close.unionByName(possible_common_pairs(records, model, min_weight)).where(may_reach(model, min_weight))
     return score_pairs(comparison_levels(likely.drop(*[f"{c}_{s}" for c in EVIDENCE for s in "lr"])), model, min_weight)
 
 

@@ -311,3 +311,25 @@ def test_strangers_of_a_large_block_are_not_compared(spark, mid_dir):
     pairs = L.candidate_pairs(records)
     assert pairs.count() == 190
     assert pairs.where(L.may_reach(model, 2.0)).count() == 0
+
+
+@pytest.mark.parametrize("min_weight", [-10.0, 2.0])
+def test_strangers_make_no_rows_and_no_scored_pair_is_lost(spark, mid_dir, min_weight):
+    model, _ = P.train_model(spark, mid_dir)
+    rng = random.Random(5)  # people made up for the test
+    names = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(150)]
+    rows = []
+    for i in range(300):
+        name = names[i % 150] if i < 150 else names[i % 150][:-1] + "é"
+        born = dt.date(1930, 1, 1) + dt.timedelta(days=157 * (i % 150))
+        rows.append((i, "Ana", None if i % 17 == 0 else name, None if i % 13 == 0 else str(born), "Rome",
+                     None if i % 11 == 0 else f"{name}{i}" + ("" if i % 7 == 0 else f"@{name[::-1]}.test")))
+    records = spark.createDataFrame(rows, "unique_id long, first_name string, surname string, dob string, city string, email string")
+    records = L.with_evidence(L.with_parts(L.with_term_frequencies(records)), model).cache()
+    ids = ["unique_id_l", "unique_id_r", "match_key"]
+    every = L.score_pairs(L.comparison_levels(L.candidate_pairs(records)), model, min_weight).where("match_key = 3").select(ids)
+    for salt_rows in (1000, 40):
+        made = L.possible_common_pairs(records, model, min_weight, salt_rows).select(ids).cache()
+        assert made.distinct().count() == made.count() < 300 * 299 // 2 // 3
+        assert every.exceptAll(made).isEmpty()
+    assert every.count() > 100
