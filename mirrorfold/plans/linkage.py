@@ -316,7 +316,9 @@ def cluster_size_distribution(spark: SparkSession, data_dir: str,
 def match_weights_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per comparison level: trained m, u and weight, and the scored pairs at that level."""
     model, _ = train_model(spark, data_dir)
-    scored = _scored(spark, data_dir)
+    scored = _SCORED.get(_version(spark, data_dir))
+    if scored is None:  # only the levels are counted, so nothing else is written
+        scored = _score(spark, data_dir, MIN_MATCH_WEIGHT, L.GAMMAS)
     stacked = scored.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"gamma_{c}").alias("gamma")) for c in L.LINK_COLUMNS])))
     counts = stacked.groupBy("column_name", "gamma").agg(F.count(F.lit(1)).alias("pairs"))
