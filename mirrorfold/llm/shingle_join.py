@@ -38,6 +38,8 @@ from mirrorfold.session import discard, materialize
 BINS = 1024
 #: Members of a list compared in one task; longer lists are cut into cells.
 TILE = 4096
+#: Text whose shingles are made at once; these take several times its memory.
+BATCH_BYTES = 2 << 20
 
 
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
@@ -121,7 +123,7 @@ def _postings(width: int, percent: int, common: np.ndarray, counts: np.ndarray):
     one. This one puts the most common shingles last and others by hash.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             ids, keys, seen = [], [], set()
             for s in _sets(batch, width):
                 if not len(s) or (node := _set_id(s)) in seen:
@@ -141,7 +143,7 @@ def _postings(width: int, percent: int, common: np.ndarray, counts: np.ndarray):
 
 def _full_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             sets = _sets(batch, width)
             yield pa.record_batch({"set_id": pa.array([_set_id(s) for s in sets], pa.int64()),
                                    "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})

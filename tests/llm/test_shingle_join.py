@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from mirrorfold.llm import shingle_join
 from mirrorfold.llm.shingle_join import apart, fine_outline, finely_apart, may_link, outline, outline_bits, reaches, shingle_components
 from mirrorfold.llm.words import word_hashes
 
@@ -113,3 +114,11 @@ def test_fine_outlines_tell_large_sets_apart(size):
     if size >= 900:
         distance = np.array([finely_apart(fine_outline(a), fine_outline(other))])
         assert not may_link(distance, np.array([len(a)]), np.array([len(other)]), 80)[0]
+
+
+def test_sets_of_long_texts_are_made_a_few_at_a_time():
+    texts = [" ".join(f"w{i}x{j}" for j in range(60_000)) for i in range(24)]  # made up for the test
+    batch = pa.record_batch({"doc_id": range(24), "text": texts})
+    made = list(shingle_join._full_sets(5)(iter([batch])))
+    assert sum(b.num_rows for b in made) == 24
+    assert max(b.nbytes for b in made) < batch.nbytes / 3
