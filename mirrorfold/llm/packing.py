@@ -158,7 +158,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     A document is its text's ids and then ``end_id``. Only documents longer than
     a sequence are cut, into full pieces after a first one that may be shorter. Returns one row per piece:
     ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``, and with
-    ``keep_ids`` the ids as little-endian 32-bit numbers. NULL and empty texts
+    ``keep_ids`` the ids as little-endian 32-bit numbers and ``batch``, by which the rows
+    are dealt and which has its sequences to itself. NULL and empty texts
     are a lone ``end_id``. Repeated rows are packed as often as they come; other
     columns of ``docs`` are ignored. ``tokenizer_dir`` defaults to the
     environment variable TOKENIZER_DIR and must exist on every worker.
@@ -185,13 +186,16 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     return (pieces.withColumn("rank", F.row_number().over(first)).join(best, on="batch")
             .select("doc_id", "piece", "start", "length", "ids_crc32",
                     (F.col("batch") * (1 << 20) + F.element_at("best.bins", F.col("rank"))).alias("sequence_id"),
-                    place.cast("long").alias("offset"), *(["ids"] if keep_ids else [])))
+                    place.cast("long").alias("offset"), *(["ids", "batch"] if keep_ids else [])))
 
 
 def join_sequences(pieces: DataFrame) -> DataFrame:
-    """Training sequences, ``sequence_id, n_tokens, doc_ids, ids``, from packed pieces with ids."""
+    """Training sequences, ``sequence_id, n_tokens, doc_ids, ids``, from packed pieces with ids.
+
+    The pieces of a batch lie together already, so grouping by it too spares the ids another shuffle.
+    """
     part = F.struct("offset", "doc_id", "length", "ids")
-    rows = pieces.groupBy("sequence_id").agg(F.array_sort(F.collect_list(part)).alias("parts"))  # at most capacity tokens
+    rows = pieces.groupBy("batch", "sequence_id").agg(F.array_sort(F.collect_list(part)).alias("parts"))  # at most capacity tokens
     return rows.select("sequence_id", F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["length"]).alias("n_tokens"),
                        F.transform("parts", lambda p: p["doc_id"]).alias("doc_ids"),
                        F.aggregate("parts", F.lit(b""), lambda b, p: F.concat(b, p["ids"])).alias("ids"))

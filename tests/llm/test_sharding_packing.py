@@ -65,6 +65,13 @@ def test_packing_matches_the_tokenizer(documents):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_joining_sequences_moves_no_ids(make_docs):
+    packed = pack_documents(make_docs([(1, "a b", "en", "s"), (2, "c", "en", "s"), (3, None, None, None)]), keep_ids=True)
+    shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+                for df in (packed, join_sequences(packed))]
+    assert shuffles[0] == shuffles[1] > 0
+
+
 def test_crossover_keeps_every_item_once():
     rng = np.random.default_rng(3)
     sizes = rng.integers(20, 60, 80).tolist()
