@@ -41,6 +41,7 @@ MIN_MATCH_WEIGHT = -10.0
 U_SAMPLE_PAIRS = 300_000
 
 #: Results kept for later jobs of a session, by the version of the input files.
+_RECORDS: dict = {}
 _MODELS: dict = {}
 _U_ROWS: dict = {}
 _SCORED: dict = {}
@@ -57,6 +58,14 @@ def person_records(spark: SparkSession, data_dir: str, label: bool = False) -> D
     return L.linkage_records(raw, extra=["cluster"] if label else None)
 
 
+def _written_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records to match with their parts, cleaned and written once per session and folder: every step reads them several times."""
+    key = _version(spark, data_dir)
+    if key not in _RECORDS:
+        _RECORDS[key] = materialize(L.with_parts(person_records(spark, data_dir)), "records")
+    return _RECORDS[key]
+
+
 def _candidates(spark: SparkSession, data_dir: str, label: bool = False) -> DataFrame:
     return L.candidate_pairs(person_records(spark, data_dir, label))
 
@@ -76,9 +85,7 @@ def blocking_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparison_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparison level of every candidate pair on the five compared columns."""
-    # Pairing reads the records several times, so they are cleaned and written once.
-    records = materialize(L.with_parts(person_records(spark, data_dir)), "records")
-    levelled = L.comparison_levels(L.candidate_pairs(records))
+    levelled = L.comparison_levels(L.candidate_pairs(_written_records(spark, data_dir)))
     return levelled.select("unique_id_l", "unique_id_r", *L.GAMMAS)
 
 
@@ -97,7 +104,7 @@ def u_rows(spark: SparkSession, data_dir: str, sample_pairs: int = U_SAMPLE_PAIR
     """The u table (one row per column and level), computed once per session and folder."""
     key = (*_version(spark, data_dir), sample_pairs)
     if key not in _U_ROWS:
-        records = records if records is not None else person_records(spark, data_dir)
+        records = records if records is not None else _written_records(spark, data_dir)
         _U_ROWS[key] = L.estimate_u(records, target_pairs=sample_pairs).collect()
     return _U_ROWS[key]
 
@@ -165,14 +172,14 @@ def train_model(spark: SparkSession, data_dir: str, sample_pairs: int = U_SAMPLE
     key = (*_version(spark, data_dir), sample_pairs)
     if key in _MODELS:
         return _MODELS[key]
-    records = person_records(spark, data_dir).cache()
+    records = _written_records(spark, data_dir)
     prior = L.estimate_prior(records).first()["prior"]
     u = L.u_from_frame(u_rows(spark, data_dir, sample_pairs, records))
     m = L.initial_m()
     learned: dict = {c: [] for c in L.LINK_COLUMNS}
     sessions = []
     for rule in L.TRAINING_RULES:
-        hist = L.pattern_histogram(L.comparison_levels(L.block_pairs(L.with_parts(records), rule)))
+        hist = L.pattern_histogram(L.comparison_levels(L.block_pairs(records, rule)))
         learn = [c for c in L.LINK_COLUMNS if c not in rule]
         m_new, p_session, rounds = L.expectation_maximisation(hist, learn, m, u)
         for c in learn:
@@ -182,7 +189,6 @@ def train_model(spark: SparkSession, data_dir: str, sample_pairs: int = U_SAMPLE
                          "session_p": p_session, "patterns": len(hist)})
     final_m = {c: (list(np.mean(np.array(learned[c]), axis=0)) if learned[c] else m[c])
                for c in L.LINK_COLUMNS}
-    records.unpersist()
     model = L.LinkageModel(prior=prior, m=final_m, u=u)
     _MODELS[key] = (model, sessions)
     return model, sessions
@@ -221,8 +227,8 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _score(spark: SparkSession, data_dir: str, min_weight: float, columns: list[str]) -> DataFrame:
     model, _ = train_model(spark, data_dir)
-    records = L.with_term_frequencies(person_records(spark, data_dir))
-    records = materialize(L.with_evidence(L.with_parts(records), model), "records")
+    records = L.with_term_frequencies(_written_records(spark, data_dir))
+    records = materialize(L.with_evidence(records, model), "records")
     scored = materialize(L.scored_candidates(records, model, min_weight).select(*columns), "scored_pairs")
     discard(records)
     return scored
@@ -279,7 +285,7 @@ def _edges(scored: DataFrame, threshold: float) -> DataFrame:
 
 def cluster_records(spark: SparkSession, data_dir: str, threshold: float = CLUSTER_THRESHOLD) -> DataFrame:
     """Each record with the smallest id of its component of pairs at probability >= threshold."""
-    records = person_records(spark, data_dir)
+    records = _written_records(spark, data_dir)
     return connected_components(records, _edges(_linkable(spark, data_dir, threshold), threshold))
 
 
@@ -295,7 +301,7 @@ def cluster_at_thresholds(spark: SparkSession, data_dir: str,
     edges = (scored.select("unique_id_l", "unique_id_r", "match_probability")
              .withColumn("threshold", F.explode(F.filter(ths, lambda t: F.col("match_probability") >= t)))
              .select("threshold", F.col("unique_id_l").alias("src"), F.col("unique_id_r").alias("dst")))
-    vertices = person_records(spark, data_dir).select("unique_id").withColumn("threshold", F.explode(ths))
+    vertices = _written_records(spark, data_dir).select("unique_id").withColumn("threshold", F.explode(ths))
     return connected_components(vertices, edges, by=["threshold"]).select("threshold", "unique_id", "cluster_id")
 
 

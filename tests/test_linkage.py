@@ -333,3 +333,7 @@ def test_strangers_make_no_rows_and_no_scored_pair_is_lost(spark, mid_dir, min_w
         assert made.distinct().count() == made.count() < 300 * 299 // 2 // 3
         assert every.exceptAll(made).isEmpty()
     assert every.count() > 100
+
+
+def test_clustering_reads_records_that_are_cleaned_already(spark, small_dir):
+    assert not any("person_records.parquet" in f for f in P.cluster_records(spark, small_dir).inputFiles())
